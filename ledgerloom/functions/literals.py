@@ -1,0 +1,23 @@
+"""Python values as Spark SQL literals."""
+
+from collections.abc import Iterable
+from datetime import datetime, timezone
+
+# The dollar sign is escaped because Spark would read ``${name}`` as a variable.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def sql_text(value: str) -> str:
+    return f"'{value.translate(_ESCAPES)}'"
+
+
+def sql_list(values: Iterable[str]) -> str:
+    """A bracketed list for IN and LIKE ANY."""
+    return f"({', '.join(map(sql_text, values))})"
+
+
+def sql_time(value: datetime) -> str:
+    """A zoneless UTC timestamp. A time without a zone is taken to be in UTC already."""
+    if value.tzinfo is not None:
+        value = value.astimezone(timezone.utc).replace(tzinfo=None)
+    return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"

@@ -1,0 +1,6 @@
+"""Default run times of the ready-made queries. The jobs themselves take their time as an argument."""
+
+from datetime import datetime
+
+RUN_TIME = datetime(2025, 7, 1)
+INCREMENTAL_RUN_TIMES = (datetime(2025, 6, 1), datetime(2025, 6, 16), RUN_TIME)

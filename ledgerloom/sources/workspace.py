@@ -1,0 +1,53 @@
+"""Working storage that outlives any executor.
+
+Everything goes under the shared folder named by ``spark.checkpoint.dir``. Results are lazy and
+may still read these files, so nothing is removed here; give that folder a retention rule.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage.
+
+    A written table, unlike an RDD checkpoint, can be read column by column and tells the planner
+    its true size, on which the choice to broadcast it rests.
+    """
+    return store(rows, new_folder(rows.sparkSession, "step"))
+
+
+def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that none leaves the cluster idle for the next."""
+    session = SparkSession.active()
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(session)(action)) for action in actions]
+    return [action.result() for action in running]
