@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.strict_json import STRICT, envelope
+
 _ENTRIES = "array<struct<type:string,creditDebitIndicator:string,amount:struct<amount:string,currency:string>>>"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def balance_entries(column: str = "balance") -> Column:
@@ -24,15 +25,11 @@ def cleared_balance(column: str = "balance") -> Column:
 
 
 def _entries(column: str) -> str:
-    """Read by schema, which is twice as fast, and as a variant where an entry has another shape.
-
-    Both readers stop at the end of the first value. The text is therefore embedded in a document
-    whose own last field is reached only if nothing trails that value.
-    """
-    document = f"""concat('{{"body":', {column}, ',"is_whole":true}}')"""
+    """Read by schema, which is twice as fast, and as a variant where an entry has another shape."""
+    document = envelope(column)
     shape = f"struct<body:struct<balances:{_ENTRIES}>,is_whole:boolean>"
     readings = (
-        f"from_json({document}, '{shape}', {_STRICT})",
+        f"from_json({document}, '{shape}', {STRICT})",
         f"try_variant_get(try_parse_json({document}), '$', '{shape}')",
     )
     lists = (f"transform(array({parsed}), d -> IF(d.is_whole, d.body.balances, NULL))[0]" for parsed in readings)

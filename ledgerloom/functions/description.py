@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.kinds import BANK_NAME, of_type
-from ledgerloom.functions.literals import sql_text
+from ledgerloom.functions.expressions import sql_text
 
 # Types named after the other party: on both sides, or only when money comes in.
 _TRANSFERS = ("DOMESTIC_TRANSFER", "OWN_ACCOUNT_TRANSFER", "DIRECT_DEBIT", "CROSSBORDER_TRANSFER")

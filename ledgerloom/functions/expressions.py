@@ -1,4 +1,8 @@
-"""Python values as Spark SQL literals."""
+"""Building Spark SQL expression text from Python values.
+
+Rules are written as expression text because analysts can read it, and because Spark takes a whole
+rule in one call where a tree of Column objects costs one call per node.
+"""
 
 from collections.abc import Iterable
 from datetime import datetime, timezone
@@ -21,3 +25,9 @@ def sql_time(value: datetime) -> str:
     if value.tzinfo is not None:
         value = value.astimezone(timezone.utc).replace(tzinfo=None)
     return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+
+
+def first_that_holds(*rules: tuple[str, str], otherwise: str = "NULL") -> str:
+    """A SQL expression for the value of the first (condition, value) rule whose condition holds."""
+    arms = " ".join(f"WHEN {condition} THEN {value}" for condition, value in rules)
+    return f"CASE {arms} ELSE {otherwise} END"

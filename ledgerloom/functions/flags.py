@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import keywords
 from ledgerloom.functions.kinds import RECEIPT_TYPES, of_type
-from ledgerloom.functions.literals import sql_list
+from ledgerloom.functions.expressions import sql_list
 from ledgerloom.functions.matching import Keywords, holds_wildcard_term
 
 TEXT, PAYER = "_text", "_payer"

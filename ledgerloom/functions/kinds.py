@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.literals import sql_list, sql_text
+from ledgerloom.functions.expressions import first_that_holds, sql_list, sql_text
 
 # The bank's own name, as issuer (in upper case) and in statement texts.
 BANK_NAME = "House"
@@ -40,12 +40,6 @@ NAMED_CHANNEL = f"""(local_instrument IN ('PAYPOINT', 'LEDGER')
                      OR {AT_POST_OFFICE} AND card_auth_type IS DISTINCT FROM 'CHIP')"""
 
 
-def first_that_holds(*rules: tuple[str, str], otherwise: str = "NULL") -> str:
-    """A SQL expression for the value of the first (condition, value) rule whose condition holds."""
-    arms = " ".join(f"WHEN {condition} THEN {value}" for condition, value in rules)
-    return f"CASE {arms} ELSE {otherwise} END"
-
-
 def signed_amount() -> Column:
     """The exact amount, negative for money going out."""
     return F.expr("IF(credit_debit_indicator = 'DEBIT', -amount_amount, amount_amount)")

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from ledgerloom.functions.literals import sql_list, sql_text
+from ledgerloom.functions.expressions import sql_list, sql_text
 
 
 @dataclass(frozen=True)

@@ -3,16 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.kinds import (
-    AT_POST_OFFICE,
-    NAMED_CHANNEL,
-    PURCHASE,
-    SCHEME_TYPES,
-    TOP_UP,
-    first_that_holds,
-    of_type,
-)
-from ledgerloom.functions.literals import sql_text
+from ledgerloom.functions.kinds import AT_POST_OFFICE, NAMED_CHANNEL, PURCHASE, SCHEME_TYPES, TOP_UP, of_type
+from ledgerloom.functions.expressions import first_that_holds, sql_text
 
 # The tariff: rates are shares of the amount, fees are per transaction.
 ASSUMED_INTERCHANGE_RATE = "0.0158"

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.literals import sql_text, sql_time
+from ledgerloom.functions.expressions import sql_text, sql_time
 from ledgerloom.operators.columns import union_all
 
 

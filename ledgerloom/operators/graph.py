@@ -74,18 +74,18 @@ def nearest_origins(nodes: DataFrame) -> DataFrame:
 
 
 def _linked(nodes: DataFrame, value: str) -> DataFrame:
-    links = "transform(inputs, input -> struct(input AS input, 1L AS steps))"
+    links = "transform(coalesce(inputs, array()), input -> struct(input AS input, 1L AS steps))"
     return nodes.selectExpr("node", f"{value} AS value", f"{links} AS links")
 
 
 def _pull(state: DataFrame, *, extended: str, best: str, better: str) -> DataFrame:
     """One pass: every node takes in its inputs' values and shortens its links.
 
-    An input without links is final, so the link to it goes. An input with one link can only still
-    change through that link, so the node links past it. The number of links never grows.
+    An input that is unknown or has no links is final, so the link to it goes. An input with one link
+    can only still change through that link, so the node links past it. Links never grow in number.
     """
     inputs = state.selectExpr("node AS input", "struct(value, size(links) AS degree, get(links, 0) AS link) AS via")
-    onward = f"""CASE via.degree
+    onward = f"""CASE coalesce(via.degree, 0)
                      WHEN 0 THEN NULL
                      WHEN 1 THEN struct(via.link.input, least(steps + via.link.steps, {_LONGEST_LINK}) AS steps)
                      ELSE struct(input, steps) END"""

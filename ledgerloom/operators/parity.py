@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ledgerloom.functions.literals import sql_text
+from ledgerloom.functions.expressions import sql_text
 
 
 def compare_tables(

@@ -8,8 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.kinds import first_that_holds
-from ledgerloom.functions.literals import sql_text
+from ledgerloom.functions.expressions import first_that_holds, sql_text
 from ledgerloom.functions.matching import Keywords
 
 # How each text mode's term must stand in the description.

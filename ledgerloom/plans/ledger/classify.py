@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import flags, kinds, pricing
 from ledgerloom.functions.balances import cleared_balance
 from ledgerloom.functions.description import description
-from ledgerloom.functions.literals import sql_time
+from ledgerloom.functions.expressions import sql_time
 from ledgerloom.operators.lookup import widen
 from ledgerloom.plans.ledger import lookups
 from ledgerloom.plans.ledger.columns import CLASSIFIED, UNPUBLISHED

@@ -7,7 +7,7 @@ stopped or repeated freely. A row that turns up late, at or below the mark, is n
 
 from datetime import datetime, timedelta
 
-from ledgerloom.functions.literals import sql_time
+from ledgerloom.functions.expressions import sql_time
 from ledgerloom.plans.ledger.classify import classify, loaded_since, publish
 from ledgerloom.plans.ledger.enrich import enrich
 from ledgerloom.sources.stored import KeyedTable, Layout

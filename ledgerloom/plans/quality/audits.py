@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.balances import cleared_balance
 from ledgerloom.functions.kinds import CARD_DEBIT, signed_amount
-from ledgerloom.functions.literals import sql_time
+from ledgerloom.functions.expressions import sql_time
 from ledgerloom.functions.money import balance_after, total
 from ledgerloom.functions.times import hour_of
 from ledgerloom.operators.lookup import lookup

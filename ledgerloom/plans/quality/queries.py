@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.kinds import CLEARED
-from ledgerloom.functions.literals import sql_time
+from ledgerloom.functions.expressions import sql_time
 from ledgerloom.operators.checks import SteadyVolume, duplicates, null_counts
 from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.graph import chain_roots

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.literals import sql_time
+from ledgerloom.functions.expressions import sql_time
 from ledgerloom.operators.checks import Check, Freshness, NotNull, SteadyVolume, Unique, run_checks
 from ledgerloom.operators.columns import union_all
 from ledgerloom.sources.tables import Sources

@@ -63,7 +63,11 @@ class _Write:
 
 
 class StoredTable:
-    """A table that is written whole."""
+    """A table that is written whole.
+
+    A write may carry a ``batch`` number. One that is not above the last number applied is ignored,
+    which makes a replayed stream batch harmless.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
@@ -79,8 +83,8 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
         return self._combine(writes)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, is_whole_table=True)
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        self._write(rows, self._live_writes(), is_whole_table=True, batch=batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read uses. They can be deleted once running queries have ended."""
@@ -109,7 +113,12 @@ class StoredTable:
                     break
         return writes[::-1]
 
-    def _write(self, rows: DataFrame, *, is_whole_table: bool, batch: int | None = None) -> None:
+    def _write(self, rows: DataFrame, after: list[_Write], *, is_whole_table: bool, batch: int | None) -> None:
+        applied = after[-1].batch if after else None
+        if batch is None:
+            batch = applied
+        elif applied is not None and batch <= applied:
+            return
         name = f"{max(map(int, self._names()), default=0) + 1:010d}"
         rows = self.layout.arrange(rows, across_files=is_whole_table)
         rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=self.layout.folders)
@@ -147,23 +156,21 @@ class KeyedTable(StoredTable):
         """Add or replace ``rows``, which hold each key once, and tell how the table's columns changed.
 
         The table takes the columns of ``rows``: stored rows get null in a new column, lose a
-        vanished one and are cast to a new type. A ``batch`` number that is not above the last one
-        applied is ignored, which makes a replayed stream batch harmless.
+        vanished one and are cast to a new type.
         """
         writes = self._live_writes()
-        if not writes:
-            self._write(rows, is_whole_table=True, batch=batch)
-            return ColumnChanges()
-        applied = writes[-1].batch
-        if batch is not None and applied is not None and batch <= applied:
-            return ColumnChanges()
-        self._write(rows, is_whole_table=False, batch=applied if batch is None else batch)
+        self._write(rows, writes, is_whole_table=not writes, batch=batch)
         if len(writes) >= self.compact_after:
             self.compact()
-        return column_changes(writes[-1].schema, rows.schema, ignore=self.layout.folders)
+        return column_changes(writes[-1].schema if writes else rows.schema, rows.schema, self.layout.folders)
 
     def compact(self) -> None:
-        self._write(self.read(), is_whole_table=True, batch=self._live_writes()[-1].batch)
+        self.replace(self.read())
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``keys``. Other rows are dropped at the scan, before any shuffle."""
+        stacked = self._stacked(self._conformed(self._live_writes()))
+        return self._winners(self._by_keys(stacked, keys, "left_semi"))
 
     def high_water_mark(self, column: str) -> Any:
         """The greatest stored value of a column that upserts never lower; None without rows."""
@@ -171,22 +178,29 @@ class KeyedTable(StoredTable):
         return union_all(parts).agg(F.max(column)).first()[0] if parts else None
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
-        bulk, *upserts = (
-            reduce(conform, (later.schema for later in writes[index + 1 :]), self._rows(write))
-            for index, write in enumerate(writes)
-        )
+        bulk, *upserts = self._conformed(writes)
         if not upserts:
             return bulk
-        touched = union_all(rows.select(self.key) for rows in upserts).alias("touched")
-        same_key = F.expr(" AND ".join(f"bulk.`{name}` <=> touched.`{name}`" for name in self.key))
-        untouched = bulk.alias("bulk").join(touched, same_key, "left_anti")
-        if self.newest_by:
-            upserts.insert(0, bulk.alias("bulk").join(touched, same_key, "left_semi"))
-        return untouched.unionByName(self._winners(upserts))
-
-    def _winners(self, versions: list[DataFrame]) -> DataFrame:
-        if len(versions) == 1:
-            return versions[0]
-        stacked = union_all(rows.withColumn("_write", F.lit(index)) for index, rows in enumerate(versions))
+        touched = union_all(upserts)
+        contenders = [self._by_keys(bulk, touched, "left_semi"), *upserts] if self.newest_by else upserts
+        changed = self._winners(self._stacked(contenders)) if len(contenders) > 1 else contenders[0]
+        return self._by_keys(bulk, touched, "left_anti").unionByName(changed)
+
+    def _conformed(self, writes: list[_Write]) -> list[DataFrame]:
+        """Each write's rows, taken through every later change of columns."""
+        return [
+            reduce(conform, (later.schema for later in writes[index + 1 :]), self._rows(write))
+            for index, write in enumerate(writes)
+        ]
+
+    def _by_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        renamed = keys.selectExpr(*(f"`{name}` AS `_key_{name}`" for name in self.key))
+        return rows.join(renamed, F.expr(" AND ".join(f"`{name}` <=> `_key_{name}`" for name in self.key)), how)
+
+    @staticmethod
+    def _stacked(parts: list[DataFrame]) -> DataFrame:
+        return union_all(rows.selectExpr("*", f"{index} AS _write") for index, rows in enumerate(parts))
+
+    def _winners(self, stacked: DataFrame) -> DataFrame:
         order = [F.desc(name) for name in (*self.newest_by, "_write")]
         return first_per_key(stacked, self.key, order).drop("_write")
