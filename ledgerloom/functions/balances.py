@@ -3,9 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.strict_json import STRICT, envelope
-
-_ENTRIES = "array<struct<type:string,creditDebitIndicator:string,amount:struct<amount:string,currency:string>>>"
+from ledgerloom.functions.expressions import sql_text
+from ledgerloom.functions.strict_json import envelope
+
+_ENTRY = "struct<type:string,creditDebitIndicator:string,amount:struct<amount:string,currency:string>>"
+
+# Nearly every report is written alike: one cleared entry with a whole amount, and a booked one
+# before or after it. This pattern matches all of such a text, in a fraction of a JSON parser's time.
+_USUAL_ENTRY = (
+    r'\{{"type":"Interim{kind}","creditDebitIndicator":"(?:(?<debit{n}>DEBIT)|CREDIT)",'
+    r'"amount":\{{"amount":(?<quote{n}>"?)(?<minor{n}>0|[1-9]\d{{0,15}})\k<quote{n}>,"currency":"\w*"\}}\}}'
+)
+_USUAL_REPORT = (
+    r'\A\{"balances":\['
+    rf"(?:{_USUAL_ENTRY.format(kind='Booked', n=1)}, ?)?"
+    rf"{_USUAL_ENTRY.format(kind='Cleared', n='')}"
+    rf"(?:, ?{_USUAL_ENTRY.format(kind='Booked', n=2)})?"
+    r"\]\}\z"
+)
 
 
 def balance_entries(column: str = "balance") -> Column:
@@ -19,21 +34,22 @@ def entry_amount(entry: str) -> Column:
 
 
 def cleared_balance(column: str = "balance") -> Column:
-    """The signed amount of the first InterimCleared entry; 0 where it cannot be read."""
+    """The signed amount of the first InterimCleared entry; 0 where it cannot be read.
+
+    Only texts that are not in the usual form are parsed as JSON.
+    """
+    usual_or_other, side_and_digits = sql_text(f"{_USUAL_REPORT}|(?s).+"), sql_text("${debit}${minor}")
+    minor = f"nullif(replace(regexp_replace({column}, {usual_or_other}, {side_and_digits}), 'DEBIT', '-'), '')"
     cleared = f"filter({_entries(column)}, entry -> entry.type = 'InterimCleared')"
-    return F.expr(f"coalesce(get(transform({cleared}, entry -> {_signed_amount('entry')}), 0), 0)")
+    parsed = f"get(transform({cleared}, entry -> {_signed_amount('entry')}), 0)"
+    return F.expr(f"coalesce(bigint({minor}) * 0.01, {parsed}, 0)")
 
 
 def _entries(column: str) -> str:
-    """Read by schema, which is twice as fast, and as a variant where an entry has another shape."""
-    document = envelope(column)
-    shape = f"struct<body:struct<balances:{_ENTRIES}>,is_whole:boolean>"
-    readings = (
-        f"from_json({document}, '{shape}', {STRICT})",
-        f"try_variant_get(try_parse_json({document}), '$', '{shape}')",
-    )
-    lists = (f"transform(array({parsed}), d -> IF(d.is_whole, d.body.balances, NULL))[0]" for parsed in readings)
-    return f"coalesce({', '.join(lists)})"
+    """A variant, unlike ``from_json``, keeps every digit of a number and survives a misshapen entry."""
+    shape = f"struct<body:struct<balances:array<{_ENTRY}>>,is_whole:boolean>"
+    parsed = f"try_variant_get(try_parse_json({envelope(column)}), '$', '{shape}')"
+    return f"transform(array({parsed}), document -> IF(document.is_whole, document.body.balances, NULL))[0]"
 
 
 def _signed_amount(entry: str) -> str:

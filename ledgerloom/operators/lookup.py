@@ -17,8 +17,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """
     unmatchable = " OR ".join(f"`{name}` IS NULL" for name in on)
     scatter_by = next((name for name in rows.columns if name not in on), on[0])
-    left = rows.selectExpr("*", f"IF({unmatchable}, hash(`{scatter_by}`), 0) AS _lane")
-    right = table.selectExpr("*", f"IF({unmatchable}, 1, 0) AS _lane")
+    key_lane = f"hash({', '.join(f'`{name}`' for name in on)})"
+    left = rows.selectExpr("*", f"IF({unmatchable}, hash(`{scatter_by}`), {key_lane}) AS _lane")
+    right = table.selectExpr("*", f"{key_lane} AS _lane")
     return left.join(right, [*on, "_lane"], how).drop("_lane")
 
 

@@ -12,6 +12,7 @@ from ledgerloom.functions.expressions import sql_time
 from ledgerloom.operators.lookup import widen
 from ledgerloom.plans.ledger import lookups
 from ledgerloom.plans.ledger.columns import CLASSIFIED, UNPUBLISHED
+from ledgerloom.plans.ledger.enrich import with_account_details
 from ledgerloom.sources.tables import Sources
 
 _LOOKUP_KEYS = (
@@ -59,19 +60,25 @@ def classify(
     ``loaded_after`` limits the result to newer rows. ``debits_after`` limits the card debits that
     open a reference to the card network's records. A card's first purchase is always sought in the
     whole enriched table.
+
+    A full build need not store that table first: rows that have been through ``with_statement``
+    will do, and get their account details along with the other lookups.
     """
 
     def looked_up(keys: DataFrame) -> DataFrame:
+        """The lookups that add the fewest bytes go first, since later shuffles carry what they add."""
         keys = lookups.with_source_amount(keys, sources["exchange_rates"])
         keys = lookups.with_first_purchase(keys, enriched)
         keys = lookups.with_card_record(keys, sources["accounts"])
         keys = lookups.with_category(keys, sources["transaction_categories"])
         keys = lookups.with_plan(keys, sources["company_plans"])
         keys = lookups.with_owner(keys, sources["companies"], sources["members"])
-        return lookups.with_clearing(keys, loaded_since(enriched, debits_after), sources["card_clearings"])
+        keys = lookups.with_clearing(keys, loaded_since(enriched, debits_after), sources["card_clearings"])
+        return keys if "account_number" in enriched.columns else with_account_details(keys, sources)
 
     taken = loaded_since(enriched, loaded_after).where(kinds.CLEARED)
-    derived = widen(taken, "ledger_id", _LOOKUP_KEYS, looked_up).withColumns(
+    flagged = with_flags(widen(taken, "ledger_id", _LOOKUP_KEYS, looked_up), *flags.CONDITIONS, *flags.COMBINED)
+    priced = flagged.withColumns(
         {
             "amount": kinds.signed_amount(),
             "is_contactless": kinds.is_contactless(),
@@ -83,7 +90,7 @@ def classify(
             "inserted_at": F.expr(sql_time(run_time)),
         }
     )
-    return with_flags(derived, *flags.CONDITIONS, *flags.COMBINED).selectExpr(*CLASSIFIED)
+    return priced.selectExpr(*CLASSIFIED)
 
 
 def publish(classified: DataFrame) -> DataFrame:

@@ -19,16 +19,20 @@ def enrich(ledger: DataFrame, sources: Sources, run_time: datetime) -> DataFrame
 
     All ledger columns are kept but ``synced_at``, which describes the delivery and not the payment.
     """
-
-    def lookups(keys: DataFrame) -> DataFrame:
-        typed = with_service_type(keys, sources["service_transactions"])
-        return with_account_numbers(typed, sources["accounts"])
-
-    rows = widen(latest(ledger.drop("synced_at")), "ledger_id", ["transaction_id", "account_id"], lookups)
-    return rows.withColumns(
-        {
-            "description": description(),
-            "new_balance_amount": cleared_balance(),
-            "inserted_at": F.expr(sql_time(run_time)),
-        }
+    rows = widen(
+        latest(ledger.drop("synced_at")),
+        "ledger_id",
+        ["transaction_id", "account_id"],
+        lambda keys: with_account_details(keys, sources),
     )
+    return with_statement(rows).withColumn("inserted_at", F.expr(sql_time(run_time)))
+
+
+def with_account_details(rows: DataFrame, sources: Sources) -> DataFrame:
+    """The enrichment that takes lookups: the payment service's type and the account's numbers."""
+    return with_account_numbers(with_service_type(rows, sources["service_transactions"]), sources["accounts"])
+
+
+def with_statement(rows: DataFrame) -> DataFrame:
+    """The enrichment that follows from the row alone: its statement text and its cleared balance."""
+    return rows.withColumns({"description": description(), "new_balance_amount": cleared_balance()})

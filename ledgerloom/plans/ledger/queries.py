@@ -19,7 +19,7 @@ from ledgerloom.plans.calendar import INCREMENTAL_RUN_TIMES, RUN_TIME
 from ledgerloom.plans.ledger import lookups
 from ledgerloom.plans.ledger.classify import classify, publish, with_flags, with_turnover
 from ledgerloom.plans.ledger.current import cleared, latest
-from ledgerloom.plans.ledger.enrich import enrich
+from ledgerloom.plans.ledger.enrich import enrich, with_statement
 from ledgerloom.plans.ledger.refresh import refresh, summary
 from ledgerloom.plans.ledger.warehouse import Warehouse
 from ledgerloom.sources.stored import Layout, StoredTable
@@ -45,7 +45,8 @@ def enrich_ledger_full(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def classify_cleared_full(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole classified table: each cleared transaction with lookups, flags, revenue and cashback."""
-    return classify(enrich_ledger_full(spark, data_dir, run_time), Sources(spark, data_dir), run_time)
+    sources = Sources(spark, data_dir)
+    return classify(with_statement(latest(sources["ledger_transactions"])), sources, run_time)
 
 
 def publish_cleared_transactions(

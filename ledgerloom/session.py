@@ -6,9 +6,12 @@ from pyspark.sql import SparkSession
 
 # Settings that change speed only, never a result.
 TUNING = {
-    # Whole-stage code for a full ledger row is too long for the JVM to compile, and runs at
-    # half the speed of per-operator code. Narrow stages keep whole-stage code generation.
+    # The JVM does not compile a method of over 8000 bytes. Whole-stage code passes that size for
+    # a full ledger row or a long keyword list, and per-operator code is then up to twice as fast.
     "spark.sql.codegen.maxFields": "50",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Ledger rows compress well and cost much to process, so a small batch is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

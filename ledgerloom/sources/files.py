@@ -11,7 +11,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ BUILD_FOLDER_MARKS = ("target", ".dbt")
 
 FILE_NAME = "substring_index(file_path, '/', -1)"
 
+_FILES_PER_TASK = 1000
+
 
 def outside_build_folders(files: DataFrame) -> DataFrame:
     in_build_folder = f"(?s)(?:{'|'.join(map(re.escape, BUILD_FOLDER_MARKS))}).*/"
@@ -37,17 +39,21 @@ def outside_build_folders(files: DataFrame) -> DataFrame:
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The SQL and YAML files under a folder: relative ``file_path`` and ``file_text``, null unless UTF-8.
+    """The SQL and YAML files under a folder: relative ``file_path`` and ``file_text``, null if unreadable.
 
-    As everywhere in Spark, files and folders whose name starts with a dot or underscore are not seen.
+    Spark's own file sources skip empty files and every name that starts with an underscore, and
+    projects have both. So the paths are listed here, and the tasks read the files.
     """
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.{[sS][qQ][lL],[yY][mM][lL],[yY][aA][mM][lL]}"
-    )
-    prefix_length = len(Folder(spark, root).uri.rstrip("/")) + 1
-    return reader.load(str(root)).selectExpr(
-        f"substring(path, {prefix_length + 1}) AS file_path", "try_validate_utf8(string(content)) AS file_text"
-    )
+    root_uri = Folder(spark, root).uri
+    file_system, base = _file_system(root_uri)
+    paths = [
+        posixpath.relpath(entry.path, base)
+        for entry in file_system.get_file_info(FileSelector(base, recursive=True))
+        if entry.is_file and entry.path.lower().endswith((".sql", ".yml", ".yaml"))
+    ]
+    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_TASK)
+    listing = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())})).repartition(tasks)
+    return listing.mapInArrow(partial(_read_files, root_uri), declared_schema("project_files"))
 
 
 def read_sheet(spark: SparkSession, path: str, sheet: str) -> DataFrame:
@@ -83,8 +89,28 @@ def write_tree(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a Hadoop address. Python tasks cannot reach Hadoop's own."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+
+
+def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _file_system(root_uri)
+
+    def text_of(file_path: str) -> str | None:
+        try:
+            with file_system.open_input_stream(f"{root}/{file_path}") as stream:
+                return stream.read().decode()
+        except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+            return None
+
+    for batch in batches:
+        texts = [text_of(file_path) for file_path in batch["file_path"].to_pylist()]
+        yield batch.append_column("file_text", pa.array(texts, pa.string()))
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root_uri), safe=":/@"))
+    file_system, root = _file_system(root_uri)
     pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     written = 0
     for file_path, texts in groupby(pieces, key=itemgetter(0)):

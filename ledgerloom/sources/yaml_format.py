@@ -39,7 +39,7 @@ def restate(text: str, wanted: Any, *, tidy: bool = False) -> tuple[str, bool]:
     plain += "\n" if plain and not plain.endswith("\n") else ""
     root, present = _parse(plain)
     expected = _without_removed(wanted)
-    if _is_block(root) and type(present) is type(wanted):
+    if _is_editable(root, present, wanted):
         edited = _spliced(plain, _splices(plain, root, present, wanted))
     else:
         edited = plain + _dump(expected)
@@ -85,6 +85,13 @@ def _is_block(node: Any) -> bool:
     return isinstance(node, yaml.CollectionNode) and not node.flow_style
 
 
+def _is_editable(node: Any, present: Any, wanted: Any) -> bool:
+    """Whether a node is a block without repeated keys whose every entry has a counterpart in ``wanted``."""
+    if not _is_block(node) or type(present) is not type(wanted) or len(present) != len(node.value):
+        return False
+    return present.keys() <= wanted.keys() if isinstance(present, dict) else len(present) <= len(wanted)
+
+
 def _line_after(text: str, node: Any) -> int:
     """Where the line after a node's last value starts; comments and blank lines below lie beyond."""
     while _is_block(node):
@@ -99,7 +106,7 @@ def _splices(text: str, node: Any, present: Any, wanted: Any) -> Iterator[Splice
     """The edits, in text order, that turn a block mapping or list into ``wanted``."""
     is_mapping = isinstance(node, yaml.MappingNode)
     if is_mapping:
-        entries = [(key.value, key.start_mark.index, value) for key, value in node.value if key.value in present]
+        entries = [(key, name.start_mark.index, value) for key, (name, value) in zip(present, node.value)]
         new = {key: value for key, value in wanted.items() if key not in present}
     else:
         entries = [(at, text.rfind("-", 0, item.start_mark.index), item) for at, item in enumerate(node.value)]
@@ -112,7 +119,7 @@ def _splices(text: str, node: Any, present: Any, wanted: Any) -> Iterator[Splice
             yield start - indent, _line_after(text, child), ""
         elif value == old:
             continue
-        elif _is_block(child) and type(value) is type(old):
+        elif _is_editable(child, old, value):
             yield from _splices(text, child, old, value)
         else:
             entry = _without_removed({key: value} if is_mapping else [value])

@@ -100,7 +100,10 @@ def watch_loads(ledger: DataFrame, folder: str) -> StreamJob:
             F.expr("count_if(is_late) AS late_rows"),
         )
     )
-    return _upserting(hourly, KeyedTable(ledger.sparkSession, f"{folder}/table", ["hour_start"]), folder)
+    table = KeyedTable(ledger.sparkSession, f"{folder}/table", ["hour_start"])
+    # A replayed batch must run in full for Spark to rebuild its state. It upserts the same figures again.
+    writer = hourly.writeStream.outputMode("update").foreachBatch(lambda hours, _: table.upsert(hours))
+    return StreamJob(ledger.sparkSession, writer, folder, table.read)
 
 
 def net_daily_amounts(ledger: DataFrame, folder: str) -> StreamJob:
@@ -197,9 +200,9 @@ def match_clearings(
 
 
 def _upserting(
-    stream: DataFrame, table: KeyedTable, folder: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    stream: DataFrame, table: KeyedTable, folder: str, prepare: Callable[[DataFrame], DataFrame]
 ) -> StreamJob:
     def take(batch: DataFrame, number: int) -> None:
         table.upsert(prepare(batch), number)
 
-    return StreamJob(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(take), folder, table.read)
+    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(take), folder, table.read)

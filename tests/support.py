@@ -43,6 +43,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def files_under(folder: Path) -> dict[str, str]:
+    """The exact text of every file in a folder tree, by relative path."""
+    paths = filter(Path.is_file, folder.rglob("*"))
+    return {path.relative_to(folder).as_posix(): path.read_bytes().decode() for path in paths}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per source table."""
     database = duckdb.connect()
