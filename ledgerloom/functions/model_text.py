@@ -7,6 +7,7 @@ from ledgerloom.functions.expressions import sql_text
 
 _WORD = r"\p{L}\p{N}_"
 _MODEL_REFERENCE = r"""\{\{\s*ref\s*\(\s*(['"])(\w+)\1\s*\)\s*\}\}"""
+_SOURCE_REFERENCE = r"""\{\{\s*source\s*\(\s*(['"])([^'"]+)\1\s*,\s*(['"])([^'"]+)\3\s*\)\s*\}\}"""
 _SETTINGS_BLOCK = r"(?is)\{\{\s*config\s*\((.*?)\)\s*\}\}"
 _VIEW_SETTING = r"""(?i)materialized\s*=\s*['"]view['"]"""
 
@@ -17,6 +18,12 @@ def upstream_models(text: str) -> Column:
     return F.expr(f"sort_array(array_distinct(transform({names}, name -> lower(name))))")
 
 
+def source_references(text: str) -> Column:
+    """The distinct ``source_name`` and ``table_name`` pairs in the text's ``{{ source('a', 'b') }}`` calls."""
+    sources, tables = (f"regexp_extract_all({text}, {sql_text(_SOURCE_REFERENCE)}, {group})" for group in (2, 4))
+    return F.expr(f"array_distinct(zip_with({sources}, {tables}, (s, t) -> struct(s AS source_name, t AS table_name)))")
+
+
 def tokens(lowered: str) -> Column:
     """The distinct identifiers of a text, and its other characters but spaces, each by itself."""
     token = sql_text(f"[{_WORD}]+|[^ ]")

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` on equally named columns. A null key matches nothing.
+    """Join ``rows`` to ``table`` on equally named columns, appending its other columns. Null matches nothing.
 
     No broadcast is forced: Spark broadcasts ``table`` if it measures small and shuffles otherwise.
     For the shuffled case a lane is added to the key, with two effects. Rows with a null key scatter
@@ -15,12 +16,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     adaptive execution splits a hot key over many tasks. It would not split a plain join to a
     freshly aggregated table, nor two joins in a row on the same key.
     """
-    unmatchable = " OR ".join(f"`{name}` IS NULL" for name in on)
+    theirs = {name: f"_their_{name}" for name in on}
+    unmatchable = " OR ".join(f"{name} IS NULL" for name in on)
     scatter_by = next((name for name in rows.columns if name not in on), on[0])
-    key_lane = f"hash({', '.join(f'`{name}`' for name in on)})"
-    left = rows.selectExpr("*", f"IF({unmatchable}, hash(`{scatter_by}`), {key_lane}) AS _lane")
-    right = table.selectExpr("*", f"{key_lane} AS _lane")
-    return left.join(right, [*on, "_lane"], how).drop("_lane")
+    lane = f"IF({unmatchable}, hash(`{scatter_by}`), hash({', '.join(on)})) AS _lane"
+    equal = {**theirs, "_lane": f"hash({', '.join(theirs.values())})"}
+    condition = F.expr(" AND ".join(f"{ours} = {their}" for ours, their in equal.items()))
+    joined = rows.selectExpr("*", lane).join(table.withColumnsRenamed(theirs), condition, how)
+    return joined.drop("_lane", *theirs.values())
+
+
+def key_filter(
+    batch: DataFrame, keys: Sequence[str], max_hashes: int = 8_000_000
+) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that thins a table, as it is scanned, to the rows whose given column a batch may ask for.
+
+    A small batch then shuffles its own share of a lookup table instead of all of it. The batch is
+    counted, and its ``keys`` are broadcast as at most ``max_hashes`` 8-byte hashes. For a larger batch
+    the function leaves tables whole. A hash collision only lets a needless row through.
+    """
+    if batch.count() * len(keys) > max_hashes:
+        return lambda table, column: table
+    hashes = batch.selectExpr(f"explode(array({', '.join(f'xxhash64({key})' for key in keys)})) AS _hash")
+    return lambda table, column: table.join(F.broadcast(hashes), F.expr(f"xxhash64({column}) = _hash"), "left_semi")
 
 
 def widen(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.model_text import upstream_models
+from ledgerloom.functions.model_text import source_references, upstream_models
 from ledgerloom.operators.graph import longest_depths
 from ledgerloom.operators.lookup import lookup
 from ledgerloom.sources.files import FILE_NAME, outside_build_folders
@@ -26,6 +26,26 @@ def model_index(project_files: DataFrame) -> DataFrame:
     )
 
 
+def source_usage(index: DataFrame, declared_tables: DataFrame) -> DataFrame:
+    """Each outside table that a model reads, with the place that the declarations give it. Names ignore case.
+
+    The status is resolved, undeclared, or conflicting if declarations disagree; only the first has a place.
+    """
+    key = F.expr("struct(lower(source_name), lower(table_name)) AS source_key")
+    place = "struct(database_name, schema_name)"
+    places = declared_tables.groupBy(key).agg(
+        F.expr(f"IF(min({place}) = max({place}), min({place}), NULL) AS place"), F.count("*").alias("declarations")
+    )
+    reads = index.select("model", F.inline(source_references("sql_text"))).select("*", key)
+    return lookup(reads, places, ["source_key"]).selectExpr(
+        "model",
+        "source_name",
+        "table_name",
+        "nvl2(declarations, nvl2(place, 'resolved', 'conflicting'), 'undeclared') AS status",
+        "place.*",
+    )
+
+
 def migration_waves(index: DataFrame) -> DataFrame:
     """The first wave in which each model can move, once all the known models that it reads have moved.
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.plans.catalog.documents import catalog_documents, source_tables
 from ledgerloom.plans.layout.assign import assign_layouts, write_updated_models
-from ledgerloom.plans.layout.models import migration_waves, model_index
+from ledgerloom.plans.layout.models import migration_waves, model_index, source_usage
 from ledgerloom.plans.layout.requests import candidates, parse_requests
 from ledgerloom.sources.tables import Sources
 from ledgerloom.sources.workspace import new_folder
@@ -19,6 +20,12 @@ def model_migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration_waves(model_index(Sources(spark, data_dir)["project_files"]))
 
 
+def model_source_usage(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
+    """Where each model's outside tables lie in one environment, and which of them are not properly declared."""
+    files = Sources(spark, data_dir)["project_files"]
+    return source_usage(model_index(files), source_tables(catalog_documents(files), environment))
+
+
 def layout_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout sheet as requests: partition column and type, cluster columns and a specificity score."""
     return parse_requests(Sources(spark, data_dir)["sheet_rows"])

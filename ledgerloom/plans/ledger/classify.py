@@ -64,6 +64,9 @@ def classify(
     A full build need not store that table first: rows that have been through ``with_statement``
     will do, and get their account details along with the other lookups.
     """
+    taken = loaded_since(enriched, loaded_after).where(kinds.CLEARED)
+    if loaded_after is not None:
+        sources = lookups.sources_for_batch(sources, taken)
 
     def looked_up(keys: DataFrame) -> DataFrame:
         """The lookups that add the fewest bytes go first, since later shuffles carry what they add."""
@@ -76,7 +79,6 @@ def classify(
         keys = lookups.with_clearing(keys, loaded_since(enriched, debits_after), sources["card_clearings"])
         return keys if "account_number" in enriched.columns else with_account_details(keys, sources)
 
-    taken = loaded_since(enriched, loaded_after).where(kinds.CLEARED)
     flagged = with_flags(widen(taken, "ledger_id", _LOOKUP_KEYS, looked_up), *flags.CONDITIONS, *flags.COMBINED)
     priced = flagged.withColumns(
         {

@@ -1,4 +1,10 @@
-"""The columns of the classified and published tables, on which their readers rely."""
+"""The columns of the ledger tables, on which their readers rely."""
+
+# The enriched columns that the ready-made queries show of a stored table.
+MAIN_ENRICHED = (
+    "ledger_id", "transaction_loaded_at", "status", "amount_amount", "service_transaction_type",
+    "account_number", "description", "new_balance_amount",
+)
 
 # The classified table, by subject. "x AS y" publishes x under the name y.
 CLASSIFIED = (

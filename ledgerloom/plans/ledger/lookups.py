@@ -7,9 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.kinds import CARD_DEBIT, PURCHASE
-from ledgerloom.operators.lookup import lookup
+from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.operators.periods import period_at
 from ledgerloom.operators.versions import first_per_key
+from ledgerloom.sources.tables import Sources
+
+# The lookup tables that grow with the number of transactions: their key in the ledger, and in the table.
+_PER_TRANSACTION = {
+    "service_transactions": ("transaction_id", "transaction_id"),
+    "transaction_categories": ("transaction_id", "transaction_id"),
+    "exchange_rates": ("exchange_id", "exchange_id"),
+    "card_clearings": ("transaction_reference", "txn_id"),
+}
+
+
+def sources_for_batch(sources: Sources, batch: DataFrame) -> Sources:
+    """The sources with their per-transaction tables thinned to what a batch of ledger rows can look up."""
+    used = {table: keys for table, keys in _PER_TRANSACTION.items() if keys[0] in batch.columns}
+    thin = key_filter(batch, sorted({ledger_key for ledger_key, _ in used.values()}))
+    return sources.with_tables({table: thin(sources[table], key) for table, (_, key) in used.items()})
 
 
 def with_service_type(rows: DataFrame, service_transactions: DataFrame) -> DataFrame:

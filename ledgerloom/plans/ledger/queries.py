@@ -18,6 +18,7 @@ from ledgerloom.operators.rules import apply_rules, read_rules
 from ledgerloom.plans.calendar import INCREMENTAL_RUN_TIMES, RUN_TIME
 from ledgerloom.plans.ledger import lookups
 from ledgerloom.plans.ledger.classify import classify, publish, with_flags, with_turnover
+from ledgerloom.plans.ledger.columns import MAIN_ENRICHED
 from ledgerloom.plans.ledger.current import cleared, latest
 from ledgerloom.plans.ledger.enrich import enrich, with_statement
 from ledgerloom.plans.ledger.refresh import refresh, summary
@@ -37,6 +38,13 @@ def _flags(rows: DataFrame, *names: str) -> DataFrame:
     return with_flags(rows, *names).select("ledger_id", *names)
 
 
+def _enriched_by_runs(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Warehouse:
+    warehouse = Warehouse(Sources(spark, data_dir), new_folder(spark, "warehouse"))
+    for run_time in run_times:
+        warehouse.as_of(run_time).update_enriched(run_time)
+    return warehouse
+
+
 def enrich_ledger_full(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole enriched table: each transaction with account numbers, statement text and balance."""
     sources = Sources(spark, data_dir)
@@ -224,13 +232,16 @@ def enrich_ledger_incremental(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES
 ) -> DataFrame:
     """Fill a new enriched table by one incremental run per run time, and show its main columns."""
-    warehouse = Warehouse(Sources(spark, data_dir), new_folder(spark, "warehouse"))
-    for run_time in run_times:
-        warehouse.update_enriched(run_time)
-    return warehouse.enriched.read().select(
-        "ledger_id", "transaction_loaded_at", "status", "amount_amount", "service_transaction_type",
-        "account_number", "description", "new_balance_amount", "inserted_at",
-    )
+    return _enriched_by_runs(spark, data_dir, run_times).enriched.read().select(*MAIN_ENRICHED, "inserted_at")
+
+
+def enrich_ledger_backfill(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES
+) -> DataFrame:
+    """Follow the incremental runs with a backfill of the rows that turned up late, and show the mended table."""
+    warehouse = _enriched_by_runs(spark, data_dir, run_times)
+    warehouse.backfill_enriched(run_times[-1])
+    return warehouse.enriched.read().select(*MAIN_ENRICHED)
 
 
 def classify_cleared_incremental(
@@ -239,7 +250,7 @@ def classify_cleared_incremental(
     """Fill a new classified table by a run after each enrichment run, and show its main columns."""
     warehouse = Warehouse(Sources(spark, data_dir), new_folder(spark, "warehouse"))
     for run_time in run_times:
-        warehouse.update_enriched(run_time)
+        warehouse.as_of(run_time).update_enriched(run_time)
         warehouse.update_classified(run_time)
     return warehouse.classified.read().select(
         "cleared_transaction_id", "loaded_at", "amount", "description", "direction", "plan_name",

@@ -2,16 +2,19 @@
 
 A run takes the rows loaded after the greatest load time in its table, or all rows if the table is
 absent or empty, and upserts them. The mark and the rows are stored by one write, so a run can be
-stopped or repeated freely. A row that turns up late, at or below the mark, is not taken.
+stopped or repeated freely. A row that turns up late, at or below the mark, waits for a backfill.
 """
 
 from datetime import datetime, timedelta
 
 from ledgerloom.functions.expressions import sql_time
 from ledgerloom.plans.ledger.classify import classify, loaded_since, publish
+from ledgerloom.plans.ledger.current import latest
 from ledgerloom.plans.ledger.enrich import enrich
+from ledgerloom.plans.ledger.lookups import sources_for_batch
 from ledgerloom.sources.stored import KeyedTable, Layout
 from ledgerloom.sources.tables import Sources
+from ledgerloom.sources.workspace import materialize
 
 # How long after a card debit its clearing record is still looked for.
 CLEARING_LOOK_BACK = timedelta(days=7)
@@ -20,6 +23,8 @@ CLASSIFIED_LAYOUT = Layout(cluster_by=("transaction_at", "scheme_code", "transac
 
 
 class Warehouse:
+    """The enriched, classified and published tables under ``root``, and the sources that feed them."""
+
     def __init__(self, sources: Sources, root: str):
         self.sources = sources
         self.root = root
@@ -28,11 +33,26 @@ class Warehouse:
         self.classified = KeyedTable(spark, f"{root}/classified", key, layout=CLASSIFIED_LAYOUT)
         self.published = KeyedTable(spark, f"{root}/published", key)
 
+    def as_of(self, moment: datetime) -> "Warehouse":
+        """The same tables fed only by the ledger rows that were readable at ``moment``, to redo a past run."""
+        readable = self.sources["ledger_transactions"].where(f"synced_at <= {sql_time(moment)}")
+        return Warehouse(self.sources.with_tables({"ledger_transactions": readable}), self.root)
+
     def update_enriched(self, run_time: datetime) -> None:
-        """Enrich the new ledger rows among those that were readable at ``run_time``."""
-        readable = self.sources["ledger_transactions"].where(f"synced_at <= {sql_time(run_time)}")
-        new_rows = loaded_since(readable, self.enriched.high_water_mark("transaction_loaded_at"))
-        self.enriched.upsert(enrich(new_rows, self.sources, run_time))
+        mark = self.enriched.high_water_mark("transaction_loaded_at")
+        new_rows = loaded_since(self.sources["ledger_transactions"], mark)
+        sources = self.sources if mark is None else sources_for_batch(self.sources, new_rows)
+        self.enriched.upsert(enrich(new_rows, sources, run_time))
+
+    def backfill_enriched(self, run_time: datetime) -> None:
+        """Upsert the transactions that the table lacks or holds in an older version, whenever they were loaded.
+
+        They are found by comparing ids and load times alone; only their own rows are read in full.
+        """
+        ledger, version = self.sources["ledger_transactions"], ["ledger_id", "transaction_loaded_at"]
+        behind = materialize(latest(ledger.select(version)).join(self.enriched.read(), version, "left_anti"))
+        rows = ledger.join(behind, version, "left_semi")
+        self.enriched.upsert(enrich(rows, sources_for_batch(self.sources, rows), run_time))
 
     def update_classified(self, run_time: datetime) -> None:
         """Classify the newly enriched rows. A stored row stays even if it is no longer cleared."""

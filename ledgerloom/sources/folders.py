@@ -34,6 +34,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._entry()))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         if self.exists(new_name):
             raise FileExistsError(f"{self.path}/{new_name}")

@@ -58,7 +58,7 @@ class Layout:
 class _Write:
     name: str
     schema: StructType
-    is_whole_table: bool
+    follows: str | None
     batch: int | None
 
 
@@ -84,12 +84,13 @@ class StoredTable:
         return self._combine(writes)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._write(rows, self._live_writes(), is_whole_table=True, batch=batch)
+        self._write(rows, self._live_writes(), keep=0, batch=batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read uses. They can be deleted once running queries have ended."""
-        live = self._live_writes()
-        return [f"{self._folder.path}/{name}" for name in self._names() if live and name < live[0].name]
+        live = [write.name for write in self._live_writes()]
+        earlier = (name for name in self._names() if live and name < live[-1])
+        return [f"{self._folder.path}/{name}" for name in earlier if name not in live]
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
         if len(writes) > 1:
@@ -103,26 +104,26 @@ class StoredTable:
         return [name for name in self._folder.names() if name.isdigit()]
 
     def _live_writes(self) -> list[_Write]:
-        """The last finished write of the whole table and the finished writes after it, oldest first."""
+        """The last finished write and those that it builds on, oldest first."""
         writes = []
-        for name in reversed(self._names()):
-            if self._folder.exists(f"{name}/{_NOTE}"):
-                note = json.loads(self._folder.read_note(f"{name}/{_NOTE}"))
-                writes.append(_Write(name, StructType.fromJson(note.pop("schema")), **note))
-                if writes[-1].is_whole_table:
-                    break
+        name = next((name for name in reversed(self._names()) if self._folder.exists(f"{name}/{_NOTE}")), None)
+        while name:
+            note = json.loads(self._folder.read_note(f"{name}/{_NOTE}"))
+            writes.append(_Write(name, StructType.fromJson(note.pop("schema")), **note))
+            name = note["follows"]
         return writes[::-1]
 
-    def _write(self, rows: DataFrame, after: list[_Write], *, is_whole_table: bool, batch: int | None) -> None:
-        applied = after[-1].batch if after else None
+    def _write(self, rows: DataFrame, live: list[_Write], *, keep: int, batch: int | None = None) -> None:
+        """Put ``rows`` on top of the first ``keep`` of the ``live`` writes, in place of the others."""
+        applied = live[-1].batch if live else None
         if batch is None:
             batch = applied
         elif applied is not None and batch <= applied:
             return
         name = f"{max(map(int, self._names()), default=0) + 1:010d}"
-        rows = self.layout.arrange(rows, across_files=is_whole_table)
+        rows = self.layout.arrange(rows, across_files=keep == 0)
         rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=self.layout.folders)
-        note = {"schema": rows.schema.jsonValue(), "is_whole_table": is_whole_table, "batch": batch}
+        note = {"schema": rows.schema.jsonValue(), "follows": live[keep - 1].name if keep else None, "batch": batch}
         self._folder.write_note(f"{name}/{_NOTE}", json.dumps(note))
 
 
@@ -130,8 +131,8 @@ class KeyedTable(StoredTable):
     """A table with one row per ``key`` that takes upserts. A null is a key value like any other.
 
     An upsert writes only its own rows. Reading drops the replaced rows with an anti join, which
-    leaves the bulk of the table unshuffled while the upserts are small. After ``compact_after``
-    upserts the table is written whole again.
+    leaves the bulk of the table unshuffled while the upserts are small. Beyond ``compact_after``
+    writes, the most recent ones are merged.
 
     The last upsert of a key wins, unless ``newest_by`` names columns: then the row that is
     greatest in them wins, in whatever order rows arrive.
@@ -159,13 +160,24 @@ class KeyedTable(StoredTable):
         vanished one and are cast to a new type.
         """
         writes = self._live_writes()
-        self._write(rows, writes, is_whole_table=not writes, batch=batch)
+        self._write(rows, writes, keep=len(writes), batch=batch)
         if len(writes) >= self.compact_after:
             self.compact()
         return column_changes(writes[-1].schema if writes else rows.schema, rows.schema, self.layout.folders)
 
     def compact(self) -> None:
-        self.replace(self.read())
+        """Merge the last writes into one, as far back as they amount to a quarter of the write before them.
+
+        A large table is thus rewritten only when it has changed much, or its columns have.
+        """
+        writes = self._live_writes()
+        if len(writes) < 2:
+            return
+        sizes = [self._folder.size(write.name) for write in writes]
+        keep = next((at for at, size in enumerate(sizes) if size <= 4 * sum(sizes[at + 1 :])), len(writes) - 2)
+        if len({write.schema.simpleString() for write in writes}) > 1:
+            keep = 0
+        self._write(self._combine(writes[keep:]), writes, keep=keep)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys in ``keys``. Other rows are dropped at the scan, before any shuffle."""

@@ -1,6 +1,7 @@
 """Finding, checking and reading the source tables."""
 
 from collections.abc import Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -25,15 +26,24 @@ class Sources:
         self.spark = tune(spark)
         self._root = str(root).rstrip("/")
         self._locations = dict(locations or {})
+        self._given: dict[str, DataFrame] = {}
+
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Sources":
+        """These sources with some tables given as DataFrames, from a metastore or another format, say."""
+        changed = copy(self)
+        changed._given = self._given | dict(tables)
+        return changed
 
     def path(self, table: str) -> str:
         return self._locations.get(table, f"{self._root}/{table}.parquet")
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self._given:
+            return self._given[table]
         return self.spark.read.schema(declared_schema(table)).parquet(self.path(table))
 
     def verify(self, tables: Iterable[str]) -> None:
-        """Raise one ``SourceError`` that names every missing table and column."""
+        """Raise one ``SourceError`` that names every table and column missing from the stored sources."""
         found = side_by_side(*(lambda table=table: self._problem(table) for table in tables))
         if problems := [problem for problem in found if problem]:
             raise SourceError("; ".join(problems))

@@ -17,7 +17,7 @@ from ledgerloom.functions.times import as_instant, hour_of
 from ledgerloom.plans.ledger.classify import with_turnover
 from ledgerloom.plans.ledger.current import latest
 from ledgerloom.plans.ledger.enrich import enrich
-from ledgerloom.plans.ledger.lookups import with_plan
+from ledgerloom.plans.ledger.lookups import sources_for_batch, with_plan
 from ledgerloom.plans.ledger.warehouse import CLEARING_LOOK_BACK
 from ledgerloom.sources.stored import KeyedTable, StoredTable
 from ledgerloom.sources.tables import Sources
@@ -38,15 +38,20 @@ CLASSIFY_COLUMNS = (
 
 def enrich_arrivals(ledger: DataFrame, sources: Sources, folder: str) -> StreamJob:
     """Keep the whole enriched table. An older version that arrives late never replaces a newer one."""
+
+    def enriched(batch: DataFrame) -> DataFrame:
+        return enrich(batch, sources_for_batch(sources, batch), datetime.now(timezone.utc))
+
     table = KeyedTable(sources.spark, f"{folder}/table", ["ledger_id"], newest_by=["transaction_loaded_at"])
-    return _upserting(ledger, table, folder, lambda batch: enrich(batch, sources, datetime.now(timezone.utc)))
+    return _upserting(ledger, table, folder, enriched)
 
 
 def classify_arrivals(ledger: DataFrame, sources: Sources, folder: str) -> StreamJob:
     """Keep direction, plan, category, turnover flag and cashback of each transaction's last cleared version."""
 
     def classified(batch: DataFrame) -> DataFrame:
-        return with_turnover(with_plan(latest(batch), sources["company_plans"]), sources).select(
+        planned = with_plan(latest(batch), sources["company_plans"])
+        return with_turnover(planned, sources_for_batch(sources, batch)).select(
             "ledger_id",
             F.col("transaction_loaded_at").alias("loaded_at"),
             kinds.signed_amount().cast("double").alias("amount"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.plans.ledger.columns import MAIN_ENRICHED
 from ledgerloom.sources.tables import Sources
 from ledgerloom.streaming import jobs
 from ledgerloom.streaming.replay import Replay
@@ -11,10 +12,7 @@ def stream_enrich_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich ledger rows as they arrive, late ones included, and show the table's main columns."""
     replay = Replay(Sources(spark, data_dir))
     ledger = replay.feed("ledger_transactions", "synced_at")
-    return replay.run(jobs.enrich_arrivals(ledger, replay.sources, replay.job_folder)).select(
-        "ledger_id", "transaction_loaded_at", "status", "amount_amount", "service_transaction_type",
-        "account_number", "description", "new_balance_amount",
-    )
+    return replay.run(jobs.enrich_arrivals(ledger, replay.sources, replay.job_folder)).select(*MAIN_ENRICHED)
 
 
 def stream_classify_cleared(spark: SparkSession, data_dir: str) -> DataFrame:

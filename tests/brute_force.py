@@ -1,5 +1,6 @@
 """The queries that read YAML, which SQL cannot state, worked out by plain loops over one table at a time."""
 
+import ast
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -114,6 +115,16 @@ class BruteForce:
                         seconds(source, "error_after"),
                     )
 
+    def model_source_usage(self):
+        places = defaultdict(set)
+        for _, source, table, *place in (row[:5] for row in self.source_declarations()):
+            places[source.lower(), table.lower()].add(tuple(place))
+        for row in self._sql("model_texts"):
+            for source, table in set(map(ast.literal_eval, re.findall(r"{{\s*source(\(.*?\))\s*}}", row["sql_text"]))):
+                found = list(places[source.lower(), table.lower()])
+                status = {0: "undeclared", 1: "resolved"}.get(len(found), "conflicting")
+                yield row["model"], source, table, status, *(found[0] if len(found) == 1 else (None, None))
+
     def declared_tests(self):
         for path, _, model in self.models:
             for column_name, owner in [(None, model), *((each["name"], each) for each in named(model, "columns"))]:

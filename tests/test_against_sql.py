@@ -20,6 +20,7 @@ QUERIES = [
     ledger.turnover_flags, ledger.card_takings_flags, ledger.invoice_flag, ledger.online_revenue_flag,
     ledger.energy_and_software_flags, ledger.insurance_flag, ledger.telephone_flag, ledger.custom_rule_pack,
     ledger.enrich_ledger_incremental, ledger.classify_cleared_incremental, ledger.ledger_refresh_run,
+    ledger.enrich_ledger_backfill,
     quality.recent_null_keys, quality.duplicate_keys, quality.volume_anomalies, quality.source_freshness,
     quality.declared_test_suite, quality.build_parity, quality.watermark_missed_rows,
     quality.lookup_fanout_audit, quality.plan_period_conflicts, quality.clearing_reconciliation,

@@ -40,7 +40,7 @@ def apart_from_columns(document: dict) -> dict:
     [
         catalog.catalog_files_scan, catalog.catalog_columns, catalog.source_declarations, catalog.declared_tests,
         catalog.catalog_change_log, catalog.catalog_skip_report, catalog.catalog_drift,
-        catalog.misspelt_catalog_columns, layout.layout_assign,
+        catalog.misspelt_catalog_columns, layout.layout_assign, layout.model_source_usage,
     ],
 )
 def test_query_matches_brute_force(spark, data_dir, expected, query):

@@ -32,9 +32,11 @@ def version(ledger_id: int, status: str, loaded_day: int, synced_day: int) -> di
 
 def test_refreshes_start_empty_catch_up_and_can_be_repeated(spark, tmp_path):
     ledger = [version(1, "CLEARED", 3, 3), version(1, "REVERSED", 6, 6), version(2, "CLEARED", 2, 6)]
-    data_dir = write_tables(tmp_path / "lake-prod", ledger_transactions=[*ledger, version(3, "CLEARED", 6, 6)])
+    ledger.append(version(3, "CLEARED", 6, 6))
     places = ("--env", "prod", "--sources", tmp_path / "lake-{env}", "--warehouse", tmp_path / "built-{env}")
     for day in (1, 4, 7, 7):
+        arrived = [row for row in ledger if row["synced_at"].day <= day]
+        data_dir = write_tables(tmp_path / "lake-prod", ledger_transactions=arrived)
         run("refresh", *places, "--run-time", f"2025-01-0{day}")
 
     warehouse = Warehouse(Sources(spark, data_dir), str(tmp_path / "built-prod"))

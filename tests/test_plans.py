@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lookup import lookup
+from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.plans.layout import queries as layout
 from ledgerloom.plans.ledger import queries as ledger
 from ledgerloom.plans.ledger.classify import loaded_since
@@ -32,17 +32,24 @@ def test_a_hot_key_is_split_in_every_lookup_of_a_chain(spark, configure):
     joined = rows.join(first, "key", "left").join(second, "key", "left")
     assert final_plan(looked_up).count("skew=true") == 2
     assert "skew=true" not in final_plan(joined)
-    assert_same_rows(looked_up, tuples(joined))
+    assert_same_rows(looked_up, tuples(joined.select(*rows.columns, "min(id)", "max(id)")))
 
 
 def test_null_keys_scatter(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(8000).selectExpr("id", "IF(id % 10 = 0, id, NULL) AS key")
+    rows = spark.range(8000).selectExpr("id", "IF(id % 10 = 0, id, NULL) AS key", "id % 2 AS kind")
+    rows = lookup(rows, spark.range(2).selectExpr("id AS kind", "id AS label"), ["kind"])
     looked_up = lookup(rows, spark.range(500).selectExpr("id AS key", "id AS value"), ["key"])
     sizes = [size for _, size in tuples(looked_up.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 8000 and max(sizes) < 1500
 
 
+def test_only_a_batch_within_the_bound_thins_a_lookup_table(spark):
+    batch, table = spark.range(10).selectExpr("id * 3 AS key"), spark.range(20)
+    assert tuples(key_filter(batch, ["key"], max_hashes=10)(table, "id")) == [(n,) for n in range(0, 20, 3)]
+    assert key_filter(batch, ["key"], max_hashes=9)(table, "id") is table
+
+
 def test_a_narrow_query_reads_few_columns_and_thins_versions_before_its_one_shuffle(spark, configure, usual):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     plan = final_plan(ledger.cleared_balance(spark, usual))

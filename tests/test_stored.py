@@ -31,9 +31,19 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path, ne
     assert len(table.superseded_folders()) == 4
 
 
+def test_small_upserts_are_merged_without_rewriting_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], newest_by=["version"], compact_after=2)
+    table.upsert(spark.range(20000).selectExpr("int(id) AS id", "5 AS version", "md5(string(id)) AS text"))
+    for row in [(1, 6, "newer"), (2, 4, "older"), (1, 7, "newest")]:
+        table.upsert(spark.createDataFrame([row], SCHEMA))
+    assert tuples(table.read().where("id < 3").select("id", "version")) == [(0, 5), (1, 7), (2, 5)]
+    assert [int(folder[-10:]) for folder in table.superseded_folders()] == [2, 3, 4, 5]
+
+
 def test_a_replayed_batch_is_ignored_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.upsert(spark.createDataFrame([(1, 1, "first")], SCHEMA), batch=0)
+    table.upsert(spark.createDataFrame([], SCHEMA))
     table.compact()
     table.upsert(spark.createDataFrame([(1, 1, "again")], SCHEMA), batch=0)
     assert tuples(table.read()) == [(1, 1, "first")]
