@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.ddl import DEFAULT_POLICIES
 from ledgerloom.plans.catalog import jobs as catalog_jobs
 from ledgerloom.plans.catalog import queries as catalog
+from ledgerloom.plans.catalog.documents import catalog_documents
 from ledgerloom.plans.catalog.project import Project
 from ledgerloom.plans.layout import queries as layout
 from ledgerloom.plans.layout.assign import assign_layouts, plan_summary, write_updated_models
@@ -18,6 +19,7 @@ from ledgerloom.plans.learning import queries as learning
 from ledgerloom.plans.ledger import queries as ledger
 from ledgerloom.plans.ledger.refresh import MODELS, refresh
 from ledgerloom.plans.quality import queries as quality
+from ledgerloom.plans.quality.declared import check_declared_freshness, run_declared_tests
 from ledgerloom.plans.reports import queries as reports
 from ledgerloom.session import build_session
 from ledgerloom.sources.deliveries import ingest, read_lines
@@ -27,6 +29,7 @@ from ledgerloom.sources.tables import Environment, SourceError, Sources
 from ledgerloom.streaming import jobs as stream_jobs
 from ledgerloom.streaming import queries as streams
 from ledgerloom.streaming.running import read_feed
+from ledgerloom.workspace import materialize
 
 _CATALOG_JOBS = {
     "generate-from-ddl": catalog_jobs.generate_from_ddl,
@@ -61,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the sources, update the enriched, classified and published tables, and test them."""
     environment = Environment(options.env, options.sources, options.warehouse, dict(options.location))
-    refresh(spark, environment, options.run_time or datetime.now(timezone.utc), options.stop_after)
+    refresh(spark, environment, options.run_time, stop_after=options.stop_after, backfill=options.backfill)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,6 +108,15 @@ def _layout(spark: SparkSession, options: argparse.Namespace) -> None:
     plan_summary(plan).show()
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the tests and freshness limits that a project's documents declare on Parquet tables."""
+    documents = materialize(catalog_documents(read_tree(spark, options.project)))
+    tables = {name: spark.read.parquet(path) for name, path in options.table}
+    run_declared_tests(documents, tables, options.loaded_at).write.parquet(f"{options.out}/test_results")
+    if (freshness := check_declared_freshness(documents, tables, options.run_time)) is not None:
+        freshness.write.parquet(f"{options.out}/source_freshness")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
     result = _ready_made()[options.name](spark, options.sources)
@@ -140,13 +152,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     pairs = {"type": _pair, "action": "append", "default": []}
+    run_time = {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "in UTC; by default now"}
 
     option = command("refresh", _refresh)
     option("--env", required=True, help="the environment's name, which replaces {env} in all paths")
     option("--sources", required=True, help="the folder of the source tables")
     option("--location", metavar="TABLE=PATH", help="a source table that lies elsewhere", **pairs)
     option("--warehouse", required=True, help="the folder of the built tables")
-    option("--run-time", type=datetime.fromisoformat, help="in ISO form and UTC; by default now")
+    option("--run-time", **run_time)
+    option("--backfill", action="store_true", help="also load the rows that earlier runs missed for being late")
     option("--stop-after", choices=MODELS, help="the last model to update")
 
     option = command("ingest", _ingest)
@@ -175,6 +189,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--requests", required=True, help="a CSV file with partition_by_column and clustered_by_column")
     option("--out", required=True, help="a new folder")
 
+    option = command("check", _check)
+    option("--project", required=True, help="the folder tree of models and catalog documents")
+    option("--table", required=True, metavar="NAME=PATH", help="a model or source table to check", **pairs)
+    option("--loaded-at", default="loaded_at", help="the column by which daily volumes are counted")
+    option("--run-time", **run_time)
+    option("--out", required=True, help="a new folder")
+
     option = command("query", _query)
     option("name", choices=sorted(_ready_made()), metavar="NAME", help="one of: %(choices)s")
     option("--sources", required=True, help="the folder of the source tables")

@@ -26,29 +26,29 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return totals.selectExpr("inline(cells) AS (column_name, checked_rows, null_rows)")
 
 
-def daily_volumes(rows: DataFrame, loaded_at: str) -> DataFrame:
-    """``row_count`` for every ``load_day`` from the first to the last, 0 on days without rows.
+def daily_volumes(rows: DataFrame, loaded_at: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, ``row_count`` for every ``load_day`` from its first to its last, 0 on days without rows.
 
     The window sees one row per day, so the calendar bounds it, whatever the size of the table.
     """
-    counts = rows.where(f"{loaded_at} IS NOT NULL").groupBy(F.to_date(loaded_at).alias("day")).count()
+    counts = rows.where(f"{loaded_at} IS NOT NULL").groupBy(*by, F.to_date(loaded_at).alias("day")).count()
     return (
-        counts.selectExpr("*", "coalesce(lead(day) OVER (ORDER BY day) - 1, day) AS quiet_until")
-        .selectExpr("*", "explode(sequence(0, datediff(quiet_until, day))) AS later")
-        .selectExpr("day + later AS load_day", "IF(later = 0, count, 0) AS row_count")
+        counts.withColumn("next_day", F.lead("day").over(Window.partitionBy(*by).orderBy("day")))
+        .selectExpr("*", "explode(sequence(0, coalesce(datediff(next_day, day) - 1, 0))) AS later")
+        .selectExpr(*by, "day + later AS load_day", "IF(later = 0, count, 0) AS row_count")
     )
 
 
 @dataclass(frozen=True)
 class NotNull:
-    """Fails once for each row that meets ``where`` and holds null in ``column``."""
+    """Fails once for each row that holds null in ``column``."""
 
     name: ClassVar[str] = "not_null"
     column: str
     where: str = "true"
 
     def failures(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.where).where(f"`{self.column}` IS NULL")
+        return rows.where(f"`{self.column}` IS NULL")
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class Unique:
 
     name: ClassVar[str] = "unique"
     column: str
+    where: str = "true"
 
     def failures(self, rows: DataFrame) -> DataFrame:
         return duplicates(rows, self.column)
@@ -69,16 +70,17 @@ class SteadyVolume:
     name: ClassVar[str] = "volume_anomalies"
     column: ClassVar[str] = ""
     loaded_at: str
+    where: str = "true"
     baseline_days: int = 14
     least_baseline_days: int = 7
     threshold: float = 3.0
 
-    def scores(self, rows: DataFrame) -> DataFrame:
+    def scores(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Every day's volume, baseline and z-score. A short or perfectly even baseline gives no score."""
-        before = Window.orderBy("load_day").rowsBetween(-self.baseline_days, -1)
+        before = Window.partitionBy(*by).orderBy("load_day").rowsBetween(-self.baseline_days, -1)
         has_baseline = F.count("*").over(before) >= self.least_baseline_days
         return (
-            daily_volumes(rows, self.loaded_at)
+            daily_volumes(rows, self.loaded_at, by)
             .withColumns(
                 {
                     "baseline_mean": F.when(has_baseline, F.avg("row_count").over(before)),
@@ -99,14 +101,15 @@ Check = NotNull | Unique | SteadyVolume
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of ``failures`` and the ``status`` pass or fail.
 
-    A check that cannot run, for want of its column say, gets the status error and stops no other.
+    A check sees the rows that meet its ``where``. One that cannot run, for want of its column say,
+    gets the status error and stops no other.
     """
     return union_all(_outcome(model, rows, check) for check in checks)
 
 
 def _outcome(model: str, rows: DataFrame, check: Check) -> DataFrame:
     try:
-        counted = check.failures(rows).selectExpr("count(*) AS failures")
+        counted = check.failures(rows.where(check.where)).selectExpr("count(*) AS failures")
     except AnalysisException:
         counted = rows.sparkSession.sql("SELECT bigint(NULL) AS failures")
     return counted.selectExpr(

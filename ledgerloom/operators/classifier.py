@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import sql_text
-from ledgerloom.sources.workspace import materialize, side_by_side, store
+from ledgerloom.workspace import materialize, side_by_side, store
 
 _LETTERS = r"\p{L}+"
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.lookup import lookup
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.workspace import materialize
 
 # Skipping around a loop doubles a link's length with every pass; this stops it from overflowing.
 _LONGEST_LINK = 2**31

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.workspace import materialize
 
 
 def with_previous_row(

@@ -11,7 +11,7 @@ from ledgerloom.operators.spelling import near_pairs
 from ledgerloom.plans.catalog.definitions import defined_columns
 from ledgerloom.plans.catalog.documents import MODEL_KEY
 from ledgerloom.plans.catalog.merge import both_sides
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.workspace import materialize
 
 
 def drift(models: DataFrame, definitions: DataFrame, policies: Mapping[str, str]) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerloom.plans.catalog.documents import catalog_files, unreadable
 from ledgerloom.plans.catalog.project import Project
 from ledgerloom.sources.catalog_yaml import MORE_MODELS, edit_documents
 from ledgerloom.sources.files import write_tree
-from ledgerloom.sources.workspace import materialize, side_by_side, store
+from ledgerloom.workspace import materialize, side_by_side, store
 
 log = logging.getLogger(__name__)
 

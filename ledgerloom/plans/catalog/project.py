@@ -9,7 +9,7 @@ from ledgerloom.functions.ddl import DEFAULT_POLICIES
 from ledgerloom.plans.catalog import documents
 from ledgerloom.plans.catalog.definitions import inventoried_definitions, resolve_inventory
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import materialize, side_by_side
+from ledgerloom.workspace import materialize, side_by_side
 
 
 @dataclass(frozen=True)

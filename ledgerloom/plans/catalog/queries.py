@@ -10,7 +10,7 @@ from ledgerloom.plans.catalog.definitions import defined_columns, inventoried_de
 from ledgerloom.plans.catalog.project import Project
 from ledgerloom.plans.layout.models import model_index
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import materialize, new_folder, store
+from ledgerloom.workspace import materialize, new_folder, store
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerloom.plans.catalog.documents import catalog_documents, unreadable
 from ledgerloom.plans.layout.models import model_index
 from ledgerloom.plans.layout.requests import best_requests, parse_requests
 from ledgerloom.sources.files import write_tree
-from ledgerloom.sources.workspace import materialize, side_by_side, store
+from ledgerloom.workspace import materialize, side_by_side, store
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from ledgerloom.functions.model_text import source_references, upstream_models
 from ledgerloom.operators.graph import longest_depths
 from ledgerloom.operators.lookup import lookup
 from ledgerloom.sources.files import FILE_NAME, outside_build_folders
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.workspace import materialize
 
 
 def model_index(project_files: DataFrame) -> DataFrame:

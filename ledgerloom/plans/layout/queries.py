@@ -7,7 +7,7 @@ from ledgerloom.plans.layout.assign import assign_layouts, write_updated_models
 from ledgerloom.plans.layout.models import migration_waves, model_index, source_usage
 from ledgerloom.plans.layout.requests import candidates, parse_requests
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import new_folder
+from ledgerloom.workspace import new_folder
 
 
 def model_sql_index(spark: SparkSession, data_dir: str) -> DataFrame:

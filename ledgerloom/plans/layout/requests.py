@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.model_text import partition_type, tokens, with_boundaries
 from ledgerloom.operators.lookup import lookup
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.workspace import materialize
 
 
 def parse_requests(sheet_rows: DataFrame) -> DataFrame:

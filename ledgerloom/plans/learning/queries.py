@@ -15,7 +15,7 @@ from ledgerloom.plans.learning.forecast import forecast_errors, forecast_volumes
 from ledgerloom.plans.ledger.current import cleared
 from ledgerloom.plans.ledger.lookups import with_category
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import new_folder, store
+from ledgerloom.workspace import new_folder, store
 
 
 def category_prediction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

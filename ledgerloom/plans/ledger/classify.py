@@ -52,20 +52,20 @@ def classify(
     sources: Sources,
     run_time: datetime,
     *,
-    loaded_after: datetime | None = None,
+    batch: DataFrame | None = None,
     debits_after: datetime | None = None,
 ) -> DataFrame:
     """One row per cleared transaction of the enriched table.
 
-    ``loaded_after`` limits the result to newer rows. ``debits_after`` limits the card debits that
+    ``batch`` limits the result to some of its rows. ``debits_after`` limits the card debits that
     open a reference to the card network's records. A card's first purchase is always sought in the
     whole enriched table.
 
     A full build need not store that table first: rows that have been through ``with_statement``
     will do, and get their account details along with the other lookups.
     """
-    taken = loaded_since(enriched, loaded_after).where(kinds.CLEARED)
-    if loaded_after is not None:
+    taken = (enriched if batch is None else batch).where(kinds.CLEARED)
+    if batch is not None:
         sources = lookups.sources_for_batch(sources, taken)
 
     def looked_up(keys: DataFrame) -> DataFrame:

@@ -6,53 +6,41 @@ MAIN_ENRICHED = (
     "account_number", "description", "new_balance_amount",
 )
 
-# The classified table, by subject. "x AS y" publishes x under the name y.
+# The columns of the classified table, in order. "x AS y" gives x under the name y. The constant ones
+# are no longer filled, but older reports still read them.
 CLASSIFIED = (
-    # Identity
-    "string(ledger_id) AS cleared_transaction_id", "transaction_reference AS txn_ref", "transaction_id",
-    "transaction_link_id", "balance_transaction_id", "reference_transaction_id",
-    "original_transaction_reference", "external_transaction_tracking_id",
-    # Owner and accounts
-    "company_id", "plan_id", "plan_name", "issuer", "issuer_institution", "account_id", "wallet_account_id",
-    "account_number AS bank_account_number", "sort_code AS bank_sort_code", "external_account_number",
-    "other_account_id", "other_account_type", "other_wallet_account_id",
-    # Kind
-    "txn_type AS transaction_type", "txn_type AS external_txn_type", "service_transaction_type",
-    "credit_debit_indicator", "status", "status_reason", "local_instrument AS scheme_code",
-    "instrument_sub_type", "direction", "transaction_category", "category", "description",
-    "transaction_information AS payment_reference",
-    # Money
-    "double(amount) AS amount", "amount_currency AS amount_currency_code", "amount_lc_amount",
-    "amount_lc_currency", "exchange_id", "src_amount", "src_amount_currency_code", "fee_amount_amount",
-    "fee_amount_currency", "house_fee_amount_amount", "house_fee_amount_currency",
-    "house_fee_external_tracking_id", "new_balance_amount", "reservation_balance",
-    "double(house_revenue) AS house_revenue", "revenue_category",
-    "double(actual_cashback) AS actual_cashback", "double(potential_cashback) AS potential_cashback",
-    # Payee and payer
-    "creditor_name AS payee_name", "creditor_name", "creditor_account_id", "creditor_account_identification",
-    "creditor_scheme_name", "creditor_agent_identification", "creditor_agent_scheme_name",
-    "debtor_name AS payer_name", "debtor_name", "debtor_account_id", "debtor_account_identification",
-    "debtor_scheme_name", "debtor_agent_identification",
-    # Card and merchant
-    "card_id", "card_identification AS card_pan", "card_serial_no AS card_serial_number", "card_status",
-    "card_activation_date", "actual_card_activation_date", "card_auth_type AS acceptance_method",
-    "is_contactless", "wallet_service_provider", "merchant_name AS card_acceptor",
-    "mcc AS merchant_category_code", "merchant_identifier", "merchant_location", "merchant_country",
-    "merchant_number", "merchant_post_code",
-    # Times
-    "booking_date_time AS transaction_at", "booking_date_time AS local_at", "value_date_time AS cleared_at",
-    "creation_datetime AS created_at", "updation_datetime AS updated_at", "modification_completed_on",
-    "balance_changed_on", "migration_date_time", "transaction_loaded_at AS loaded_at", "inserted_at",
-    # Flags
-    "tax", "credit", "bounced", "deposit", "fin_transfer", "is_description_include_last_name", "is_turnover",
-    "is_pos", "mca", "pos", "pos1", "pos2", "invoice", "valid_psp_revenue_terms", "energy", "insurance",
-    "telephone", "xero", "sage", "quickbooks", "freeagent",
-    # Audit trail and JSON that is only passed on
-    "updated_by_id", "updated_by_type", "txn_alert_seq_number", "balance", "event_json", "additional_data",
-    "approval_info", "initiation_info",
-    # No longer filled, but still read by older reports
-    "string(NULL) AS authorization_code", "string(NULL) AS bank_reference",
-    "string(NULL) AS card_form_factor", "string(NULL) AS gl_items_json", "'' AS notification_reference",
+    "string(ledger_id) AS cleared_transaction_id", "transaction_reference AS txn_ref",
+    "creation_datetime AS created_at", "updation_datetime AS updated_at", "card_auth_type AS acceptance_method",
+    "account_id", "company_id", "plan_id", "plan_name", "double(amount) AS amount",
+    "amount_currency AS amount_currency_code", "string(NULL) AS authorization_code",
+    "account_number AS bank_account_number", "string(NULL) AS bank_reference", "sort_code AS bank_sort_code",
+    "merchant_name AS card_acceptor", "string(NULL) AS card_form_factor", "card_identification AS card_pan",
+    "card_serial_no AS card_serial_number", "value_date_time AS cleared_at", "is_contactless", "description",
+    "external_account_number", "txn_type AS external_txn_type", "string(NULL) AS gl_items_json",
+    "booking_date_time AS local_at", "mcc AS merchant_category_code", "merchant_country", "merchant_number",
+    "merchant_post_code", "new_balance_amount", "'' AS notification_reference", "creditor_name AS payee_name",
+    "debtor_name AS payer_name", "transaction_information AS payment_reference",
+    "local_instrument AS scheme_code", "src_amount", "src_amount_currency_code",
+    "booking_date_time AS transaction_at", "txn_type AS transaction_type", "card_activation_date",
+    "actual_card_activation_date", "card_status", "category", "wallet_service_provider",
+    "transaction_loaded_at AS loaded_at", "issuer", "updated_by_id", "updated_by_type",
+    "creditor_account_identification", "creditor_name", "debtor_name", "debtor_account_identification",
+    "balance_transaction_id", "reference_transaction_id", "amount_lc_currency", "amount_lc_amount",
+    "status_reason", "other_account_id", "other_account_type", "wallet_account_id", "other_wallet_account_id",
+    "exchange_id", "debtor_account_id", "creditor_account_id", "external_transaction_tracking_id",
+    "transaction_id", "transaction_link_id", "status", "migration_date_time", "merchant_identifier",
+    "additional_data", "creditor_agent_identification", "creditor_agent_scheme_name", "creditor_scheme_name",
+    "debtor_agent_identification", "debtor_scheme_name", "fee_amount_amount", "fee_amount_currency",
+    "instrument_sub_type", "modification_completed_on", "original_transaction_reference",
+    "txn_alert_seq_number", "credit_debit_indicator", "approval_info", "initiation_info", "balance",
+    "balance_changed_on", "direction", "tax", "credit", "bounced", "deposit", "fin_transfer",
+    "is_description_include_last_name", "is_pos", "transaction_category",
+    "double(house_revenue) AS house_revenue", "revenue_category", "is_turnover", "xero", "sage", "quickbooks",
+    "freeagent", "mca", "invoice", "pos", "pos1", "pos2", "energy", "insurance", "telephone",
+    "valid_psp_revenue_terms", "double(actual_cashback) AS actual_cashback",
+    "double(potential_cashback) AS potential_cashback", "inserted_at", "service_transaction_type", "card_id",
+    "issuer_institution", "merchant_location", "reservation_balance", "house_fee_amount_amount",
+    "house_fee_amount_currency", "house_fee_external_tracking_id", "event_json",
 )
 
 # Classified columns that the published table leaves out.

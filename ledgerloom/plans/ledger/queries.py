@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import balances, kinds, pricing
 from ledgerloom.functions.description import description
 from ledgerloom.operators.rules import apply_rules, read_rules
-from ledgerloom.plans.calendar import INCREMENTAL_RUN_TIMES, RUN_TIME
 from ledgerloom.plans.ledger import lookups
 from ledgerloom.plans.ledger.classify import classify, publish, with_flags, with_turnover
 from ledgerloom.plans.ledger.columns import MAIN_ENRICHED
@@ -23,9 +22,10 @@ from ledgerloom.plans.ledger.current import cleared, latest
 from ledgerloom.plans.ledger.enrich import enrich, with_statement
 from ledgerloom.plans.ledger.refresh import refresh, summary
 from ledgerloom.plans.ledger.warehouse import Warehouse
+from ledgerloom.plans.run_times import INCREMENTAL_RUN_TIMES, RUN_TIME
 from ledgerloom.sources.stored import Layout, StoredTable
 from ledgerloom.sources.tables import Environment, Sources
-from ledgerloom.sources.workspace import new_folder
+from ledgerloom.workspace import new_folder
 
 EXAMPLE_RULES = Path(__file__).with_name("example_rules.csv")
 

@@ -27,13 +27,19 @@ MODELS = {
 
 
 def refresh(
-    spark: SparkSession, environment: Environment, run_time: datetime, stop_after: str | None = None
+    spark: SparkSession,
+    environment: Environment,
+    run_time: datetime,
+    *,
+    stop_after: str | None = None,
+    backfill: bool = False,
 ) -> Warehouse:
     """Bring an environment's tables up to ``run_time``, or only as far as the model ``stop_after``.
 
     A missing source or column raises ``SourceError`` before anything is written. Stale sources and
     failed tests are logged and stored as ``source_freshness`` and ``test_results`` beside the
-    tables, and do not stop the run. After a stop, simply run again.
+    tables, and do not stop the run. After a stop, simply run again. With ``backfill``, the rows that
+    earlier runs missed for being late are loaded as well.
     """
     if stop_after is not None and stop_after not in MODELS:
         raise ValueError(f"stop_after must be one of {', '.join(MODELS)}")
@@ -52,6 +58,8 @@ def refresh(
         log.info("%s is up to date", model)
         if model == stop_after:
             return warehouse
+    if backfill:
+        warehouse.backfill(run_time)
 
     tested = {**_stored_models(warehouse), "service_transactions": sources["service_transactions"]}
     _keep_report(suite_report(tested, run_time), f"{warehouse.root}/test_results")

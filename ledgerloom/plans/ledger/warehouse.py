@@ -7,14 +7,17 @@ stopped or repeated freely. A row that turns up late, at or below the mark, wait
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 from ledgerloom.functions.expressions import sql_time
+from ledgerloom.functions.kinds import CLEARED
 from ledgerloom.plans.ledger.classify import classify, loaded_since, publish
 from ledgerloom.plans.ledger.current import latest
 from ledgerloom.plans.ledger.enrich import enrich
 from ledgerloom.plans.ledger.lookups import sources_for_batch
 from ledgerloom.sources.stored import KeyedTable, Layout
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.workspace import materialize
 
 # How long after a card debit its clearing record is still looked for.
 CLEARING_LOOK_BACK = timedelta(days=7)
@@ -44,24 +47,41 @@ class Warehouse:
         sources = self.sources if mark is None else sources_for_batch(self.sources, new_rows)
         self.enriched.upsert(enrich(new_rows, sources, run_time))
 
-    def backfill_enriched(self, run_time: datetime) -> None:
-        """Upsert the transactions that the table lacks or holds in an older version, whenever they were loaded.
-
-        They are found by comparing ids and load times alone; only their own rows are read in full.
-        """
-        ledger, version = self.sources["ledger_transactions"], ["ledger_id", "transaction_loaded_at"]
-        behind = materialize(latest(ledger.select(version)).join(self.enriched.read(), version, "left_anti"))
-        rows = ledger.join(behind, version, "left_semi")
-        self.enriched.upsert(enrich(rows, sources_for_batch(self.sources, rows), run_time))
-
     def update_classified(self, run_time: datetime) -> None:
         """Classify the newly enriched rows. A stored row stays even if it is no longer cleared."""
-        mark = self.classified.high_water_mark("loaded_at")
-        look_back = None if mark is None else run_time - CLEARING_LOOK_BACK
-        self.classified.upsert(
-            classify(self.enriched.read(), self.sources, run_time, loaded_after=mark, debits_after=look_back)
-        )
+        enriched, mark = self.enriched.read(), self.classified.high_water_mark("loaded_at")
+        if mark is None:
+            self.classified.upsert(classify(enriched, self.sources, run_time))
+            return
+        batch, look_back = loaded_since(enriched, mark), run_time - CLEARING_LOOK_BACK
+        self.classified.upsert(classify(enriched, self.sources, run_time, batch=batch, debits_after=look_back))
 
     def update_published(self) -> None:
         mark = self.published.high_water_mark("loaded_at")
         self.published.upsert(publish(loaded_since(self.classified.read(), mark, "loaded_at")))
+
+    def backfill_enriched(self, run_time: datetime) -> None:
+        """Upsert the transactions that the table lacks or holds in an older version, whenever they were loaded."""
+        ledger, version = self.sources["ledger_transactions"], ["ledger_id", "transaction_loaded_at"]
+        late = _not_yet_in(self.enriched.read(), ledger, latest(ledger.select(version)))
+        self.enriched.upsert(enrich(late, sources_for_batch(self.sources, late), run_time))
+
+    def backfill(self, run_time: datetime) -> None:
+        """Carry the rows that turned up late through all three tables."""
+        self.backfill_enriched(run_time)
+        enriched = self.enriched.read()
+        classified_versions = self.classified.read().selectExpr(
+            "bigint(cleared_transaction_id) AS ledger_id", "loaded_at AS transaction_loaded_at"
+        )
+        cleared = enriched.where(CLEARED)
+        late = _not_yet_in(classified_versions, cleared, cleared.select(classified_versions.columns))
+        self.classified.upsert(classify(enriched, self.sources, run_time, batch=late))
+        classified = self.classified.read()
+        versions = classified.select("cleared_transaction_id", "loaded_at")
+        self.published.upsert(publish(_not_yet_in(self.published.read(), classified, versions)))
+
+
+def _not_yet_in(table: DataFrame, rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``rows`` of those ``versions`` that a table lacks. Whole tables meet in these few columns only."""
+    lacking = materialize(versions.join(table, versions.columns, "left_anti"))
+    return materialize(rows.join(lacking, versions.columns, "left_semi").select(rows.columns))

@@ -5,18 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.kinds import CLEARED
 from ledgerloom.functions.expressions import sql_time
+from ledgerloom.functions.kinds import CLEARED
 from ledgerloom.operators.checks import SteadyVolume, duplicates, null_counts
 from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.graph import chain_roots
 from ledgerloom.operators.parity import compare_tables
-from ledgerloom.plans.calendar import INCREMENTAL_RUN_TIMES, RUN_TIME
 from ledgerloom.plans.ledger.current import cleared, latest
 from ledgerloom.plans.ledger.queries import classify_cleared_full, classify_cleared_incremental
 from ledgerloom.plans.quality import audits, suite
+from ledgerloom.plans.run_times import INCREMENTAL_RUN_TIMES, RUN_TIME
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import new_folder, store
+from ledgerloom.workspace import materialize, new_folder, store
 
 PARITY_COLUMNS = (
     "loaded_at", "amount", "description", "direction", "plan_name", "merchant_country",
@@ -53,14 +53,10 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's rows per load day, scored against the two weeks before, with unusual days marked."""
     sources = Sources(spark, data_dir)
-    current = latest(sources["ledger_transactions"])
-    models = {
-        "enriched": current,
-        "classified": current.where(CLEARED),
-        "service_transactions": sources["service_transactions"],
-    }
-    check = SteadyVolume("transaction_loaded_at")
-    return union_all(check.scores(rows).selectExpr(f"'{name}' AS model", "*") for name, rows in models.items())
+    models = f"IF({CLEARED}, array('enriched', 'classified'), array('enriched'))"
+    built = latest(sources["ledger_transactions"]).selectExpr(f"explode({models}) AS model", "transaction_loaded_at")
+    services = sources["service_transactions"].selectExpr("'service_transactions' AS model", "transaction_loaded_at")
+    return SteadyVolume("transaction_loaded_at").scores(built.unionByName(services), by=["model"])
 
 
 def source_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -74,8 +70,16 @@ def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime =
     The tested columns all come straight from the ledger, so the models' lookups are left out.
     """
     sources = Sources(spark, data_dir)
-    enriched = latest(sources["ledger_transactions"]).selectExpr("*", f"{sql_time(run_time)} AS inserted_at")
-    classified = enriched.where(CLEARED).selectExpr(
+    enriched = materialize(
+        latest(sources["ledger_transactions"]).selectExpr(
+            "ledger_id",
+            "transaction_reference",
+            "transaction_loaded_at",
+            f"{sql_time(run_time)} AS inserted_at",
+            f"{CLEARED} AS is_cleared",
+        )
+    )
+    classified = enriched.where("is_cleared").selectExpr(
         "ledger_id AS cleared_transaction_id",
         "transaction_reference AS txn_ref",
         "transaction_loaded_at AS loaded_at",

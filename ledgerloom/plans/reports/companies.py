@@ -9,7 +9,7 @@ from ledgerloom.functions.times import month_of
 from ledgerloom.plans.ledger.classify import with_flags, with_turnover
 from ledgerloom.plans.ledger.lookups import with_category, with_plan
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.workspace import materialize
 
 # The parts of a company's income, each with the flag that marks it.
 _INCOME_FLAGS = {

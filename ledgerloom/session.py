@@ -1,6 +1,7 @@
 """Spark session set-up."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,22 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def build_session(app_name: str = "ledgerloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a tuned session. Master and resources come from ``settings`` or spark-submit."""
     return tune(SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate())

@@ -35,6 +35,10 @@ class Layout:
     grain: str = "day"
     partition_name: str = "partition_date"
 
+    def __post_init__(self) -> None:
+        if self.grain not in ("day", "week", "month", "quarter", "year"):
+            raise ValueError(f"cannot partition by {self.grain!r}")
+
     @property
     def folders(self) -> list[str]:
         return [self.partition_name] if self.partition_by else []
@@ -135,7 +139,7 @@ class KeyedTable(StoredTable):
     writes, the most recent ones are merged.
 
     The last upsert of a key wins, unless ``newest_by`` names columns: then the row that is
-    greatest in them wins, in whatever order rows arrive.
+    greatest in them wins, in whatever order rows arrive, and a row that comes again changes nothing.
     """
 
     def __init__(
@@ -214,5 +218,5 @@ class KeyedTable(StoredTable):
         return union_all(rows.selectExpr("*", f"{index} AS _write") for index, rows in enumerate(parts))
 
     def _winners(self, stacked: DataFrame) -> DataFrame:
-        order = [F.desc(name) for name in (*self.newest_by, "_write")]
+        order = [*map(F.desc, self.newest_by), F.asc("_write") if self.newest_by else F.desc("_write")]
         return first_per_key(stacked, self.key, order).drop("_write")

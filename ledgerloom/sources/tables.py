@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import tune
 from ledgerloom.sources.schemas import TABLES, declared_schema
-from ledgerloom.sources.workspace import side_by_side
+from ledgerloom.workspace import side_by_side
 
 
 class SourceError(ValueError):

@@ -52,8 +52,10 @@ def _parse(text: str) -> tuple[Any, Any]:
     """The node tree of a text, which knows where everything stands, and its data."""
     if yaml is None:
         raise ImportError("catalog documents need the PyYAML package on all executors")
+    # The fast C parser would crash its process on a text nested tens of thousands deep.
+    may_nest_deeply = len(re.findall(r"[\[{](?![\]}])|[-?:](?= +[-?])", text)) > 5000
     try:
-        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)(text)
+        loader = (yaml.SafeLoader if may_nest_deeply else getattr(yaml, "CSafeLoader", yaml.SafeLoader))(text)
         root = loader.get_single_node()
         return root, root and loader.construct_document(root)
     except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError) as error:

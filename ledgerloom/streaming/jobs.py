@@ -1,7 +1,7 @@
 """The stream jobs. Each takes streams of source rows and a folder for its table and checkpoint.
 
-Only the clearing match has a watermark. The others count a row however late it comes. Tables record
-the number of the last batch they took, so a batch that is replayed after a failure changes nothing.
+Only the clearing match has a watermark. The others count a row however late it comes. In all of
+them, a batch that is replayed after a failure changes nothing.
 """
 
 from collections.abc import Callable
@@ -173,7 +173,8 @@ def match_clearings(
     """
     debits = (
         ledger.where(f"{kinds.CARD_DEBIT} AND transaction_reference IS NOT NULL")
-        .select(*_VERSION, "transaction_reference", "amount_amount", as_instant("transaction_loaded_at").alias("debited"))
+        .select(*_VERSION, "transaction_reference", "amount_amount")
+        .withColumn("debited", as_instant("transaction_loaded_at"))
         .withWatermark("debited", lateness)
         .dropDuplicates(["ledger_id", "debited"])
         .withColumn("debit_lane", F.expr(f"int(pmod(xxhash64(ledger_id), {lanes}))"))
@@ -207,7 +208,6 @@ def match_clearings(
 def _upserting(
     stream: DataFrame, table: KeyedTable, folder: str, prepare: Callable[[DataFrame], DataFrame]
 ) -> StreamJob:
-    def take(batch: DataFrame, number: int) -> None:
-        table.upsert(prepare(batch), number)
-
-    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(take), folder, table.read)
+    """The table keeps the newest row of each key, so batches need no state and never read the table."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: table.upsert(prepare(batch)))
+    return StreamJob(stream.sparkSession, writer, folder, table.read)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.times import epoch_micros
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import new_folder
 from ledgerloom.streaming.running import StreamJob, read_feed
+from ledgerloom.workspace import new_folder
+
+_BYTES_PER_PARTITION = 32 << 20
 
 
 class Replay:
@@ -39,8 +41,12 @@ class Replay:
         return read_feed(spark, table, f"{root}/inbox/{table}")
 
     def run(self, job: StreamJob) -> DataFrame:
-        """Release the batches of all feeds one by one to the running job, and give its final table."""
-        query = job.start()
+        """Release the batches of all feeds one by one to the running job, and give its final table.
+
+        Spark cannot adapt the partitions of a stream's state, so they are sized from the history.
+        """
+        by_size = self._folder.size("waiting") // _BYTES_PER_PARTITION
+        query = job.start(partitions=max(by_size, self.sources.spark.sparkContext.defaultParallelism))
         try:
             for batch in range(self.batches):
                 for name in (f"{table}/batch={batch}" for table in self._tables):

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerloom.session import tune
+from ledgerloom.session import configured, tune
 from ledgerloom.sources.schemas import declared_schema
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
@@ -39,15 +39,17 @@ class StreamJob:
     folder: str
     read_result: Callable[[], DataFrame]
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start with the arguments of ``DataStreamWriter.trigger``; without any, batches run back to back."""
+    def start(self, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start with the arguments of ``DataStreamWriter.trigger``; without any, batches run back to back.
+
+        ``partitions`` replaces the session's number of shuffle partitions, which a job's first start
+        fixes for good.
+        """
+        chosen = self.spark.conf.getAll
+        settings = {name: value for name, value in STREAM_SETTINGS.items() if name not in chosen}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         # A query copies the session's settings as it starts, so the session can be put back at once.
-        unset = [name for name in STREAM_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, STREAM_SETTINGS[name])
-        try:
+        with configured(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)

@@ -4,6 +4,7 @@ Everything goes under the shared folder named by ``spark.checkpoint.dir``. Resul
 may still read these files, so nothing is removed here; give that folder a retention rule.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -26,8 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used. It is logged, so that a job's output can be found."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing to %s", path)
+    return path
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -42,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike an RDD checkpoint, can be read column by column and tells the planner
     its true size, on which the choice to broadcast it rests.
     """
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    return store(rows, f"{shared_folder(rows.sparkSession)}/steps/{uuid.uuid4().hex}")
 
 
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:

@@ -163,12 +163,16 @@ def awkward_ledger(transactions: int = 2500, seed: int = 7) -> dict[str, list[di
     }
 
 
-COLUMN_NAMES = ["ID", "id", "AMOUNT", "AMOUNTS", "DUE_DATE", "LOADED_TS", "UNIQUE_REF", "Unit Price", "NET-VALUE", "Nº"]
+COLUMN_NAMES = [
+    "ID", "id", "AMOUNT", "AMOUNTS", "DUE_DATE", "LOADED_TS", "UNIQUE_REF", "Unit Price", "NET-VALUE", "Nº",
+]
+TAG_ENDINGS = ["='AMBER'", " = 'Red'", "='RED'", "=''", "='red '", "='a: \x85'"]
 DOCUMENT_ODDITIES = [
     None, "", "# nothing yet\n", "models: pending\n", "- a\n- list\n", "models: [\n", "a: 1\n---\nb: 2\n",
     "models:\n  - 7\n  - name: 12\n  - name: ''\n", "when: 2025-13-45\n",
     "models: [{name: t1, columns: [{name: id}, 5]}]  # flow style\n",
-    "shared: &columns\n  - name: amount\nmodels:\n  - name: t2\n    columns: *columns\n  - name: t3\n    columns: *columns\n",
+    "shared: &columns\n  - name: amount\n"
+    "models:\n  - name: t2\n    columns: *columns\n  - name: t3\n    columns: *columns\n",
     "\ufeffmodels:\n- name: T4\n  columns: none yet",
 ]
 SOURCES = """\
@@ -198,7 +202,7 @@ def awkward_project(tables: int = 60, seed: int = 11) -> dict[str, list[dict]]:
 
     def column_line() -> str:
         column = pick(COLUMN_NAMES)
-        tags = ", ".join(some(lambda: "G.T" + pick(["='AMBER'", " = 'Red'", "='RED'", "=''", "='red '", "='a: \x85'"]), 2))
+        tags = ", ".join(some(lambda: "G.T" + pick(TAG_ENDINGS), 2))
         comment = pick(["", "it''s: #1", "once WITH TAG (G.T=''RED'')", 'a "b" \\ \u2028 🙂', "yes"])
         return "".join(
             [
@@ -213,11 +217,14 @@ def awkward_project(tables: int = 60, seed: int = 11) -> dict[str, list[dict]]:
 
     def column_entry() -> list[str]:
         spelling = pick([str, str.lower])(pick([*COLUMN_NAMES, "AMUONT", "DUE_DAT", "LOADED__TSx", "I"]))
+        long_description = ["  description: |", "    two", "", "", "    parts"]
+        tests = ["  tests:", "    - unique", "    - not_null: {where: x > 1}", "    - 5"]
+        policy = ["  meta:", "    policy_tags: policy/red"]
         return [
             f"- name: {spelling}",
-            *pick([[], ["  description:"], ["  description: ''  # to do"], ["  description: |", "    two", "", "", "    parts"]]),
-            *pick([[], [], [""], ["  # a remark"], ["  tests:", "    - unique", "    - not_null: {where: x > 1}", "    - 5"]]),
-            *pick([[], [], ["  meta: {}"], ["  meta:"], ["  meta: {steward: me}"], ["  meta:", "    policy_tags: policy/red"]]),
+            *pick([[], ["  description:"], ["  description: ''  # to do"], long_description]),
+            *pick([[], [], [""], ["  # a remark"], tests]),
+            *pick([[], [], ["  meta: {}"], ["  meta:"], ["  meta: {steward: me}"], policy]),
         ]
 
     def model_entry() -> list[str]:

@@ -49,6 +49,10 @@ def test_refreshes_start_empty_catch_up_and_can_be_repeated(spark, tmp_path):
     assert tuples(failed) == [("published", "txn_ref", "not_null", 1, "fail")]
     assert StoredTable(spark, f"{warehouse.root}/source_freshness").read().where("status = 'error'").count() == 3
 
+    run("refresh", *places, "--run-time", "2025-01-08", "--backfill")
+    published = warehouse.published.read().selectExpr("cleared_transaction_id", "day(inserted_at)")
+    assert tuples(published) == [("1", 4), ("2", 8), ("3", 7)]
+
 
 def test_refresh_names_every_missing_source_and_writes_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path / "lake")
@@ -71,18 +75,44 @@ def test_catalog_and_layout_work_on_a_folder_tree(spark, tmp_path):
     (tmp_path / "requests.csv").write_text("partition_by_column,clustered_by_column\ndue_date,\n")
 
     inputs = ("--inventory", tmp_path / "inventory.csv", "--tables", tmp_path / "lake/warehouse_tables.parquet")
-    run("catalog", "sync", *inputs, "--project", tmp_path / "project", "--policy", "secret=p/1", "--out", tmp_path / "a")
+    project = ("--project", tmp_path / "project")
+    run("catalog", "sync", *inputs, *project, "--policy", "secret=p/1", "--out", tmp_path / "a")
     columns = yaml.safe_load((tmp_path / "a/documents/sales/schema.yml").read_text())["models"][0]["columns"]
     assert columns == [{"name": "ID", "description": "the key", "meta": {"policy_tags": "p/1"}}]
 
     run("catalog", "generate-from-ddl", *inputs, "--out", tmp_path / "b")
     assert list(files_under(tmp_path / "b/documents")) == ["D/S/schema.yml"]
 
-    run("layout", "--project", tmp_path / "project", "--requests", tmp_path / "requests.csv", "--out", tmp_path / "c")
+    run("layout", *project, "--requests", tmp_path / "requests.csv", "--out", tmp_path / "c")
     block = "{{ config(\n    partition_by = {'field': 'due_date', 'data_type': 'DATE'}\n) }}"
     assert files_under(tmp_path / "c/models") == {"sales/Orders.sql": f"{block} select id, due_date"}
 
 
+def test_declared_tests_and_freshness_run_on_tables(spark, tmp_path):
+    column = {"name": "ledger_id", "tests": ["unique", {"unique": {"where": "status = 'CLEARED'"}}, "is_prime"]}
+    other = {"name": "mcc", "tests": [{"not_null": {"where": "no such ( filter"}}]}
+    source = {"name": "bank", "loaded_at_field": "synced_at", "tables": [{"name": "LEDGER"}, {"name": "absent"}]}
+    document = {
+        "models": [{"name": "Ledger", "tests": ["monitor.volume_anomalies"], "columns": [column, other]}],
+        "sources": [source | {"freshness": {"warn_after": {"count": 6, "period": "hour"}}}],
+    }
+    (tmp_path / "project").mkdir()
+    (tmp_path / "project/schema.yml").write_text(yaml.safe_dump(document))
+    write_tables(tmp_path / "lake", ledger_transactions=[version(1, "PENDING", 2, 2), version(1, "CLEARED", 3, 3)])
+    table = ("--table", f"ledger={tmp_path}/lake/ledger_transactions.parquet", "--loaded-at", "synced_at")
+    run("check", "--project", tmp_path / "project", *table, "--run-time", "2025-02-03", "--out", tmp_path / "out")
+
+    assert tuples(spark.read.parquet(str(tmp_path / "out/test_results")).drop("model")) == [
+        ("", "volume_anomalies", 0, "pass"),
+        ("ledger_id", "is_prime", None, "skipped"),
+        ("ledger_id", "unique", 0, "pass"),
+        ("ledger_id", "unique", 1, "fail"),
+        ("mcc", "not_null", None, "error"),
+    ]
+    freshness = spark.read.parquet(str(tmp_path / "out/source_freshness"))
+    assert tuples(freshness) == [("ledger", datetime(2025, 1, 3), 31 * 86400, "warn")]
+
+
 def test_stream_and_query(spark, tmp_path):
     data_dir = write_tables(tmp_path / "lake", ledger_transactions=[version(1, "CLEARED", 3, 3)])
     (tmp_path / "inbox").mkdir()

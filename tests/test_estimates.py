@@ -43,8 +43,8 @@ def test_percentiles_are_values_near_their_place(spark, data_dir):
 def test_categories_beat_the_commonest_label_by_far(spark, usual, tmp_path):
     predictions = learning.category_prediction(spark, usual, str(tmp_path))
     labelled = [
-        (row["ledger_id"], split_of(row["category"], row["transaction_id"]), row["category"] and row["category"].lower())
-        for row in sql_records(statement("flagged_cleared"), usual)
+        (row["ledger_id"], split_of(row["label"], row["transaction_id"]), row["label"])
+        for row in sql_records(f"SELECT *, lower(category) AS label FROM ({statement('flagged_cleared')})", usual)
     ]
     assert_same_rows(predictions.drop("predicted_category"), labelled)
 
@@ -54,7 +54,8 @@ def test_categories_beat_the_commonest_label_by_far(spark, usual, tmp_path):
     accuracy = sum(row.label == row.predicted_category for row in held_out) / len(held_out)
     assert {row.predicted_category for row in rows} <= set(known)
     assert accuracy >= 0.5 + sum(row.label == known.most_common(1)[0][0] for row in held_out) / len(held_out)
-    assert tuples(spark.read.parquet(str(tmp_path / "evaluation")))[-1] == (None, len(held_out), pytest.approx(accuracy))
+    overall = tuples(spark.read.parquet(str(tmp_path / "evaluation")))[-1]
+    assert overall == (None, len(held_out), pytest.approx(accuracy))
 
 
 def test_both_policies_are_recalled_and_the_stored_model_scores_new_columns(spark, usual, tmp_path):

@@ -9,13 +9,13 @@ import pytest
 from ledgerloom.sources.deliveries import ingest, read_lines
 from ledgerloom.sources.files import read_sheet, read_tree, write_tree
 from ledgerloom.sources.tables import Sources
-from ledgerloom.sources.workspace import new_folder, shared_folder
+from ledgerloom.workspace import new_folder, shared_folder
 from tests.support import files_under, tuples
 
 
 def test_a_tree_survives_writing_and_reading(spark, tmp_path):
     root = tmp_path / "a b%41é"
-    texts = {"m.sql": "select '🙂'\r\n", "x y/%20+/Schema.YAML": "a: 1", "x y/é.SQL": "\n", "empty/schema.yml": ""}
+    texts = {"m.sql": "select '🙂'\r\n", "x y/%20+/Schema.YAML": "a: 1", "x y/é.SQL": "\n", "_empty/schema.yml": ""}
     assert write_tree(spark.createDataFrame(list(texts.items()), "file_path string, text string"), root) == 4
     assert files_under(root) == texts
     (root / "notes.md").write_text("not a model")

@@ -21,7 +21,7 @@ def check(spark, expression, schema: str, cases: list[tuple]) -> None:
 
 
 def test_descriptions(spark):
-    parties = "'Payee' AS creditor_name", "'POST_OFFICE' AS local_instrument", "name AS debtor_name", "name AS merchant_name"
+    parties = "'Payee' AS creditor_name", "name AS debtor_name", "name AS merchant_name"
     cases = [
         ("DOMESTIC_TRANSFER", "DEBIT", None, "rent", "Payee ref: rent"),
         ("DOMESTIC_TRANSFER", "CREDIT", None, "rent", "ref:rent"),
@@ -39,7 +39,8 @@ def test_descriptions(spark):
         ("FX_TRANSFER", "DEBIT", "Ann", "swap", None),
     ]
     schema = "txn_type string, credit_debit_indicator string, name string, transaction_information string"
-    rows = spark.createDataFrame([case[:-1] for case in cases], schema).selectExpr("*", *parties)
+    rows = spark.createDataFrame([case[:-1] for case in cases], schema)
+    rows = rows.selectExpr("*", *parties, "'POST_OFFICE' AS local_instrument")
     assert [row[0] for row in rows.select(description()).collect()] == [case[-1] for case in cases]
 
 
@@ -132,7 +133,8 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
 
 def test_a_new_rule_pack_needs_only_a_file(spark, tmp_path):
     pack = tmp_path / "rules.csv"
-    pack.write_text("flag,priority,mode,term,value\nfood,9,contains,Joe's ${x},1\nfood,2,mcc,5812,0\nfuel,1,word,oil,7\n")
+    lines = ["flag,priority,mode,term,value", "food,9,contains,Joe's ${x},1", "food,2,mcc,5812,0", "fuel,1,word,oil,7"]
+    pack.write_text("\n".join(lines))
     rows = spark.createDataFrame(
         [(1, "JOE'S ${X} oil", "5812"), (2, "at joe's ${x}", None), (3, "oil", None), (4, None, "5812")],
         "id int, description string, mcc string",

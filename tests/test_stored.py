@@ -24,7 +24,7 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path, ne
         table = KeyedTable(spark, tmp_path, ["id"], newest_by=newest_by, compact_after=3)
         rows = [(key, chance.randrange(4), f"batch {batch}") for key in chance.sample([None, *range(9)], 6)]
         table.upsert(spark.createDataFrame(rows, SCHEMA))
-        expected |= {row[0]: row for row in rows if not newest_by or row[1] >= expected.get(row[0], row)[1]}
+        expected |= {row[0]: row for row in rows if not newest_by or row[1] > expected.get(row[0], (None, -1))[1]}
         assert_same_rows(table.read(), list(expected.values()))
     wanted = spark.createDataFrame([(None,), (3,), (99,)], "id int")
     assert_same_rows(table.read_keys(wanted), [expected[None], expected[3]])

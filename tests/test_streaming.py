@@ -27,8 +27,11 @@ def deliver(rows, inbox: Path) -> None:
     pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
-def catch_up(job: StreamJob) -> None:
-    job.start(availableNow=True).awaitTermination()
+def catch_up(job: StreamJob):
+    """Run the job until it has taken all files, and give the progress report of its last batch."""
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    return query.lastProgress
 
 
 def forget_batch(job: StreamJob, number: int) -> None:
@@ -52,7 +55,7 @@ def assert_result(job: StreamJob, name: str, data_dir: str) -> None:
         (jobs.net_daily_amounts, False, "stream_daily_net_amounts"),
     ],
 )
-def test_disorder_and_a_restart_with_a_replayed_batch_change_nothing(spark, awkward, tmp_path, build, has_lookups, name):
+def test_disorder_restart_and_replay_change_nothing(spark, awkward, tmp_path, build, has_lookups, name):
     def job() -> StreamJob:
         lookups = [Sources(spark, awkward)] if has_lookups else []
         return build(read_feed(spark, "ledger_transactions", str(tmp_path / "in")), *lookups, str(tmp_path / "job"))
@@ -95,7 +98,8 @@ def test_pairs_are_found_once_whichever_side_comes_first(spark, awkward, tmp_pat
             deliver(pq.read_table(Path(awkward, f"{table}.parquet")).filter(part), tmp_path / table)
         streams = (read_feed(spark, table, str(tmp_path / table)) for table in feeds)
         job = jobs.match_clearings(*streams, str(tmp_path / "job"))
-        catch_up(job)
+        progress = catch_up(job)
         if number == 1:
             forget_batch(job, number)
+    assert all(state.numRowsRemoved > 0 for state in progress.stateOperators)
     assert_result(job, "stream_clearing_match", awkward)

@@ -1,11 +1,12 @@
 """Editing YAML text in place."""
 
+import pytest
 import yaml
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.functions.yaml_text import quoted
-from ledgerloom.sources.yaml_format import REMOVED, load, restate
+from ledgerloom.sources.yaml_format import REMOVED, UnreadableYaml, load, restate
 
 BEFORE = """\
 # café 🙂
@@ -74,6 +75,12 @@ def test_an_edit_does_not_leak_through_an_alias():
     assert (load(text), kept_format) == ({"a": {"x": 2}, "b": {"x": 1}}, False)
 
 
+@pytest.mark.parametrize("level", ["[", "{a: ", "- ", "? "])
+def test_endless_nesting_is_merely_unreadable(level):
+    with pytest.raises(UnreadableYaml):
+        load(level * 200_000)
+
+
 KEYS = st.sampled_from(["a", "b", "name", "meta", 1, "1"])
 VALUES = st.recursive(
     st.none() | st.integers(0, 2) | st.text("a :#-'\n", max_size=4),
