@@ -24,6 +24,7 @@ from ledgerloom.plans.reports import queries as reports
 from ledgerloom.session import build_session
 from ledgerloom.sources.deliveries import ingest, read_lines
 from ledgerloom.sources.files import read_sheet, read_tree
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.schemas import TABLES, declared_schema
 from ledgerloom.sources.tables import Environment, SourceError, Sources
 from ledgerloom.streaming import jobs as stream_jobs
@@ -55,9 +56,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        options.run(build_session(), options)
-    except (SourceError, FileExistsError) as error:
+        if getattr(options, "out", None) and Folder(spark, options.out).exists():
+            raise FileExistsError(f"{options.out} exists already")
+        options.run(spark, options)
+    except (SourceError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"ledgerloom: {error}") from None
 
 

@@ -41,12 +41,19 @@ def description() -> Column:
         *((of_type("ADJUSTMENT", side=side), _adjustment(side)) for side in _HELD_PAYMENT_TEXTS),
         (of_type(*_CARD_RETURNS), _with_reference("merchant_name", alone=" ref: ")),
         (of_type("CARD_TRANSACTION_CHARGE", side="DEBIT"), _with_reference("merchant_name", alone=" ref: ")),
-        (of_type("CASH_DEPOSIT", side="CREDIT"), "initcap(translate(local_instrument, '_', ' '))"),
+        (of_type("CASH_DEPOSIT", side="CREDIT"), _title_case("translate(local_instrument, '_', ' ')")),
         (of_type("INTEREST", "INTEREST_REVERSAL"), "transaction_information"),
     )
     return F.expr(f"coalesce({', '.join(f'IF({applies}, {text}, NULL)' for applies, text in wordings)})")
 
 
+def _title_case(text: str) -> str:
+    """A word also starts after punctuation. Spark's ``initcap`` knows only spaces, so it is lent some."""
+    mark = r"([\p{Punct}&&[^'`=]])"
+    spaced = f"regexp_replace({text}, {sql_text(mark)}, '$1 ')"
+    return f"regexp_replace(initcap({spaced}), {sql_text(mark + ' ')}, '$1')"
+
+
 def _with_reference(name: str, alone: str = "ref:") -> str:
     """Name and payment reference, or whichever is there; ``alone`` introduces a lone reference."""
     reference = "transaction_information"

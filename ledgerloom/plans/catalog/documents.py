@@ -8,6 +8,7 @@ from ledgerloom.operators.ordered import with_position
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.sources.catalog_yaml import read_documents
 from ledgerloom.sources.files import FILE_NAME, outside_build_folders
+from ledgerloom.workspace import materialize
 
 MODEL_KEY = ("file_path", "model_position")
 
@@ -27,10 +28,16 @@ def catalog_documents(project_files: DataFrame) -> DataFrame:
     return read_documents(catalog_files(project_files))
 
 
-def in_file_order(documents: DataFrame) -> DataFrame:
-    """Add ``file_order``, which counts documents by lower-cased path and then by path."""
-    keyed = documents.withColumn("_lowered", F.lower("file_path"))
-    return with_position(keyed, [], ["_lowered", "file_path"], "file_order").drop("_lowered")
+def scan_catalog(project_files: DataFrame) -> DataFrame:
+    """Each catalog file's status and model names, and its ``file_order`` by lower-cased path, then path.
+
+    Like every step here, it takes the files from a table or, through ``read_tree``, from a folder.
+    """
+    scanned = catalog_documents(project_files).selectExpr(
+        "file_path", "lower(file_path) AS lowered", "status", "models.name AS model_names"
+    )
+    ordered = with_position(materialize(scanned), [], ["lowered", "file_path"], "file_order")
+    return ordered.select("file_path", "file_order", "status", "model_names")
 
 
 def unreadable(documents: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerloom.plans.catalog.definitions import defined_columns, inventoried_de
 from ledgerloom.plans.catalog.project import Project
 from ledgerloom.plans.layout.models import model_index
 from ledgerloom.sources.tables import Sources
-from ledgerloom.workspace import materialize, new_folder, store
+from ledgerloom.workspace import new_folder, store
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,7 @@ def inventory_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All catalog documents in a stable order, with their status and the names of their models."""
-    scanned = materialize(_documents(spark, data_dir).selectExpr("file_path", "status", "models.name AS model_names"))
-    return documents.in_file_order(scanned).select("file_path", "file_order", "status", "model_names")
+    return documents.scan_catalog(Sources(spark, data_dir)["project_files"])
 
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,10 @@ from ledgerloom.workspace import materialize
 
 
 def model_index(project_files: DataFrame) -> DataFrame:
-    """One row per model, named by its lower-cased file name. Of several copies the least path counts."""
+    """One row per model, named by its lower-cased file name. Of several copies the least path counts.
+
+    The files come from a table or, through ``read_tree``, from a folder.
+    """
     return (
         outside_build_folders(project_files)
         .selectExpr("*", f"lower({FILE_NAME}) AS name")

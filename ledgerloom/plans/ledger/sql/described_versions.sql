@@ -43,7 +43,8 @@ SELECT versions.* EXCLUDE (side, info, party, party_text),
                 OR txn_type = 'CARD_TRANSACTION_CHARGE' AND side = 'DEBIT'
                THEN if(info IS NULL, merchant_name, concat(merchant_name, ' ref: ', info))
            WHEN txn_type = 'CASH_DEPOSIT' AND side = 'CREDIT' THEN array_to_string(
-               [upper(word[1]) || lower(word[2:]) FOR word IN regexp_split_to_array(local_instrument, '[_ ]')], ' ')
+               [upper(word[1]) || lower(word[2:])
+                FOR word IN regexp_extract_all(replace(local_instrument, '_', ' '), '[\pL\pN]+|.')], '')
            WHEN txn_type IN ('INTEREST', 'INTEREST_REVERSAL') THEN info
            WHEN txn_type IN ('DOMESTIC_TRANSFER_REVERSAL', 'DIRECT_DEBIT_REFUND', 'DIRECT_DEBIT_REFUND_REVERSAL',
                              'CARD_TO_CARD_TRANSFER', 'CARD_TRANSACTION', 'CARD_TRANSACTION_REFUND_REVERSAL',

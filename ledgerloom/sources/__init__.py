@@ -1 +1 @@
-"""Readers and writers: source tables, stored tables, project files and working folders."""
+"""Readers and writers: source tables, deliveries, stored tables and project files."""

@@ -19,23 +19,31 @@ QUERIES = [
     ledger.transaction_revenue, ledger.cashback, ledger.tax_and_credit_flags, ledger.member_name_flag,
     ledger.turnover_flags, ledger.card_takings_flags, ledger.invoice_flag, ledger.online_revenue_flag,
     ledger.energy_and_software_flags, ledger.insurance_flag, ledger.telephone_flag, ledger.custom_rule_pack,
-    ledger.enrich_ledger_incremental, ledger.classify_cleared_incremental, ledger.ledger_refresh_run,
-    ledger.enrich_ledger_backfill,
     quality.recent_null_keys, quality.duplicate_keys, quality.volume_anomalies, quality.source_freshness,
-    quality.declared_test_suite, quality.build_parity, quality.watermark_missed_rows,
+    quality.declared_test_suite, quality.watermark_missed_rows,
     quality.lookup_fanout_audit, quality.plan_period_conflicts, quality.clearing_reconciliation,
     quality.balance_continuity_breaks, quality.refund_chain_roots,
     reports.company_monthly_turnover, reports.company_spend_profile, reports.cashback_upgrade_candidates,
     reports.frequent_turnover_payers, reports.account_month_end_balances, reports.card_activation_cohorts,
     reports.revenue_by_plan_month,
-    streams.stream_enrich_upsert, streams.stream_classify_cleared, streams.stream_account_balances,
-    streams.stream_hourly_load_checks, streams.stream_daily_net_amounts, streams.stream_clearing_match,
     catalog.ddl_columns, catalog.column_policies, catalog.inventory_resolve, catalog.catalog_from_ddl,
     catalog.catalog_from_information_schema, catalog.policy_coverage, catalog.red_column_propagation,
     layout.model_sql_index, layout.model_migration_waves, layout.layout_requests, layout.layout_candidates,
 ]
 
+JOBS_OF_SEVERAL_RUNS = [
+    ledger.enrich_ledger_incremental, ledger.classify_cleared_incremental, ledger.enrich_ledger_backfill,
+    ledger.ledger_refresh_run, quality.build_parity,
+    streams.stream_enrich_upsert, streams.stream_classify_cleared, streams.stream_account_balances,
+    streams.stream_hourly_load_checks, streams.stream_daily_net_amounts, streams.stream_clearing_match,
+]
+
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), statement(query.__name__), data_dir)
+
+
+@pytest.mark.parametrize("job", JOBS_OF_SEVERAL_RUNS)
+def test_job_ends_with_the_table_that_its_sql_states(spark, awkward, job):
+    assert_matches_sql(job(spark, awkward), statement(job.__name__), awkward)

@@ -9,9 +9,12 @@ import yaml
 
 from ledgerloom.plans.catalog import jobs
 from ledgerloom.plans.catalog import queries as catalog
+from ledgerloom.plans.catalog.documents import scan_catalog
 from ledgerloom.plans.catalog.project import Project
 from ledgerloom.plans.layout import queries as layout
 from ledgerloom.plans.layout.assign import assign_layouts
+from ledgerloom.plans.layout.models import model_index
+from ledgerloom.sources.files import read_tree, write_tree
 from tests.brute_force import BruteForce, column_facts, named
 from tests.support import assert_same_rows, files_under, tuples, write_tables
 
@@ -168,6 +171,13 @@ def test_rewritten_models_need_nothing_more(spark, data_dir, expected, tmp_path)
     assert not updated_again & {(row[0], row[3]) for row in plan}
 
 
+def test_a_folder_tree_reads_like_the_table_of_its_files(spark, awkward, tmp_path):
+    table = Project.from_tables(spark, awkward).files.where("file_text IS NOT NULL")
+    write_tree(table.withColumnRenamed("file_text", "text"), tmp_path)
+    for step in (scan_catalog, model_index):
+        assert_same_rows(step(read_tree(spark, tmp_path)), tuples(step(table)))
+
+
 def test_policy_ids_and_their_precedence_are_parameters(spark, tmp_path):
     ddl = "create table T (\n A DATE WITH TAG (X='AMBER', Y='red'),\n B DATE WITH TAG (X='Amber')\n)"
     data_dir = write_tables(tmp_path, warehouse_tables=[{"table_id": 1, "ddl": ddl}])

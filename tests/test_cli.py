@@ -123,3 +123,5 @@ def test_stream_and_query(spark, tmp_path):
 
     run("query", "transaction_category", "--sources", data_dir, "--out", tmp_path / "result")
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(1, "Other")]
+    with pytest.raises(SystemExit, match="exists already"):
+        run("query", "cashback", "--sources", data_dir, "--out", tmp_path / "result")
