@@ -35,7 +35,7 @@ class Keywords:
             *(f"%{_like_literal(term)}%" for term in self.anywhere),
             *(f"{_like_literal(term)}%" for term in self.prefixes),
         ]
-        regexes = [_pattern_regex(term) for term in self.patterns]
+        regexes = [pattern_regex(term) for term in self.patterns]
         if self.words:
             word = "|".join(re.escape(term.lower()) for term in self.words)
             regexes.append(rf"\A(?:{word}) | (?:{word})(?: |\z)")
@@ -60,8 +60,8 @@ def _like_literal(term: str) -> str:
     return re.sub(r"([\\%_])", r"\\\1", term.lower())
 
 
-def _pattern_regex(pattern: str) -> str:
-    """Inner pieces settle on their first occurrence, which keeps long texts from backtracking."""
+def pattern_regex(pattern: str) -> str:
+    """A ``%`` pattern as a regular expression. Inner pieces settle on their first occurrence, so none backtracks."""
     first, *rest = map(re.escape, pattern.lower().split("%"))
     inner = "".join(f"(?>.*?{piece})" for piece in rest[:-1])
     return rf"(?s)\A{first}{inner}{'.*' + rest[-1] if rest else ''}\z"

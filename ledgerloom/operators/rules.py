@@ -6,15 +6,22 @@ from dataclasses import dataclass
 from itertools import groupby
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import first_that_holds, sql_text
-from ledgerloom.functions.matching import Keywords
+from ledgerloom.functions.matching import Keywords, pattern_regex
+from ledgerloom.operators.lookup import lookup
 
 # How each text mode's term must stand in the description.
 _TEXT_MODES = {"contains": "anywhere", "word": "words", "prefix": "prefixes", "pattern": "patterns"}
 MODES = (*_TEXT_MODES, "mcc")
 
+_ANCHOR_LENGTH = 6
+# In upper case, so that a merchant code's anchor equals no stretch of a lower-cased text.
+_CODE_MARK = "MCC"
+
 
 @dataclass(frozen=True, order=True)
 class Rule:
@@ -48,21 +55,57 @@ def read_rules(path: str | Path) -> list[Rule]:
         ]
 
 
-def apply_rules(rows: DataFrame, key: str, rules: Iterable[Rule]) -> DataFrame:
-    """One row per input row and flag with a matching rule: the deciding rule's priority and value.
+def apply_rules(rows: DataFrame, key: str, rules: Iterable[Rule], compile_limit: int = 100) -> DataFrame:
+    """One row per unique ``key`` and flag with a matching rule: the deciding rule's priority and value.
 
-    ``rows`` needs ``description`` and ``mcc``. The pack becomes one expression per flag, so rows are
-    neither shuffled nor joined to the rules.
+    ``rows`` needs ``description`` and ``mcc``. A pack of up to ``compile_limit`` rules becomes one
+    expression per flag and costs no shuffle. A larger one is joined, so that a row meets only the
+    rules that can match it.
     """
-    decisions = []
-    for flag, ordered in groupby(sorted(rules), key=lambda rule: rule.flag):
-        arms = ((rule.condition("_text"), f"struct({rule.priority:d}, {rule.value:d})") for rule in ordered)
-        decisions.append(f"struct({sql_text(flag)} AS flag, {first_that_holds(*arms)} AS decided)")
-    if not decisions:
+    rules = sorted(rules)
+    if not rules:
         raise ValueError("the rule pack is empty")
+    texts = rows.selectExpr(key, "mcc", "lower(description) AS _text")
+    decided = (_by_expression if len(rules) <= compile_limit else _by_join)(texts, key, rules)
+    return decided.select(key, "flag", "rule.priority", "rule.value")
+
+
+def _by_expression(texts: DataFrame, key: str, rules: list[Rule]) -> DataFrame:
+    decisions = []
+    for flag, ordered in groupby(rules, key=lambda rule: rule.flag):
+        arms = (
+            (rule.condition("_text"), f"struct({rule.priority:d} AS priority, {rule.value:d} AS value)")
+            for rule in ordered
+        )
+        decisions.append(f"struct({sql_text(flag)} AS flag, {first_that_holds(*arms)} AS rule)")
+    return texts.selectExpr(key, f"inline(array({', '.join(decisions)}))").where("rule IS NOT NULL")
+
+
+def _by_join(texts: DataFrame, key: str, rules: list[Rule]) -> DataFrame:
+    """Join on a short stretch of each term, which a matching text must hold, and then test in full."""
+    entries = [_as_row(rule) | {"place": place} for place, rule in enumerate(rules)]
+    pack = texts.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
+    lengths = sorted({len(entry["anchor"]) for entry in entries if entry["mode"] != "mcc"})
+    stretches = (f"regexp_extract_all(_text, '(?s)(?=(.{{{length}}}))', 1)" for length in lengths)
+    anchors = f"flatten(array_compact(array({', '.join([*stretches, f'array({sql_text(_CODE_MARK)} || mcc)'])})))"
+    matches = """CASE mode
+                     WHEN 'mcc' THEN true
+                     WHEN 'contains' THEN contains(_text, term)
+                     WHEN 'prefix' THEN startswith(_text, term)
+                     WHEN 'word' THEN contains(' ' || _text || ' ', ' ' || term || ' ') AND _text != term
+                     ELSE _text RLIKE term END"""
     return (
-        rows.selectExpr(key, "mcc", "lower(description) AS _text")
-        .selectExpr(key, f"inline(array({', '.join(decisions)}))")
-        .where("decided IS NOT NULL")
-        .selectExpr(key, "flag", "decided.col1 AS priority", "decided.col2 AS value")
+        lookup(texts.selectExpr("*", f"explode(array_distinct({anchors})) AS anchor"), pack, ["anchor"], "inner")
+        .where(matches)
+        .groupBy(key, "flag")
+        .agg(F.expr("min_by(struct(int(priority) AS priority, int(value) AS value), place) AS rule"))
     )
+
+
+def _as_row(rule: Rule) -> dict:
+    term = rule.term.lower()
+    if rule.mode == "mcc":
+        return vars(rule) | {"anchor": _CODE_MARK + rule.term}
+    if rule.mode == "pattern":
+        return vars(rule) | {"anchor": max(term.split("%"), key=len)[:_ANCHOR_LENGTH], "term": pattern_regex(term)}
+    return vars(rule) | {"anchor": term[:_ANCHOR_LENGTH], "term": term}

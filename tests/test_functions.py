@@ -1,5 +1,6 @@
 """Business rules on cases worked out by hand. The broken JSON texts are made up for the tests."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import balances, money, pricing, times
 from ledgerloom.functions.description import description
 from ledgerloom.functions.matching import Keywords, holds_wildcard_term
-from ledgerloom.operators.rules import Rule, apply_rules, read_rules
+from ledgerloom.operators.rules import MODES, Rule, apply_rules, read_rules
 from ledgerloom.plans.ledger.classify import with_flags
 from tests.support import tuples
 
@@ -131,7 +132,8 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     check(spark, times.epoch_micros("t"), "t timestamp_ntz", [(skipped, 1710037800000005)])
 
 
-def test_a_new_rule_pack_needs_only_a_file(spark, tmp_path):
+@pytest.mark.parametrize("compile_limit", [0, 100])
+def test_a_new_rule_pack_needs_only_a_file(spark, tmp_path, compile_limit):
     pack = tmp_path / "rules.csv"
     lines = ["flag,priority,mode,term,value", "food,9,contains,Joe's ${x},1", "food,2,mcc,5812,0", "fuel,1,word,oil,7"]
     pack.write_text("\n".join(lines))
@@ -139,10 +141,24 @@ def test_a_new_rule_pack_needs_only_a_file(spark, tmp_path):
         [(1, "JOE'S ${X} oil", "5812"), (2, "at joe's ${x}", None), (3, "oil", None), (4, None, "5812")],
         "id int, description string, mcc string",
     )
-    decided = apply_rules(rows, "id", read_rules(pack))
+    decided = apply_rules(rows, "id", read_rules(pack), compile_limit)
     assert tuples(decided) == [(1, "food", 2, 0), (1, "fuel", 1, 7), (2, "food", 9, 1), (4, "food", 2, 0)]
 
 
+def test_a_pack_decides_alike_compiled_and_joined(spark):
+    chance = random.Random(8)
+
+    def text(longest: int) -> str:
+        return "".join(chance.choices("aAb %\n🙂", [4, 4, 4, 4, 2, 1, 1], k=chance.randint(0, longest)))
+
+    rules = [Rule(f"flag {n % 30}", chance.randrange(3), chance.choice(MODES), text(8), n) for n in range(90)]
+    rows = [(n, chance.choice([None, text(3), text(40), text(40)]), chance.choice([None, text(2)])) for n in range(900)]
+    rows = spark.createDataFrame(rows, "id int, description string, mcc string")
+    compiled = tuples(apply_rules(rows, "id", rules))
+    assert {rules[row[-1]].mode for row in compiled} == set(MODES)
+    assert tuples(apply_rules(rows, "id", rules, compile_limit=0)) == compiled
+
+
 def test_an_unknown_rule_mode_is_refused():
     with pytest.raises(ValueError, match="mode must be one of"):
         Rule("food", 1, "regex", "a", 1)
