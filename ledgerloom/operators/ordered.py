@@ -1,7 +1,8 @@
 """Window computations over keys too large for one task.
 
-A key's rows are cut into blocks that follow their order. The window runs within each block, and a
-second window over one or two rows per block carries values across the cuts.
+Rows are cut, in order, into blocks of about equal size, however they crowd on one key or one moment.
+The window runs within each block, and a second window over one or two rows per key and block carries
+values across the cuts. Keys must not be null, and ``order`` must be unique within a key.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,50 +13,42 @@ from pyspark.sql import functions as F
 from ledgerloom.workspace import materialize
 
 
-def with_previous_row(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``, a struct of the ``carry`` columns of the key's row before; null for the first.
-
-    ``order`` must be unique within a key, and ``block`` must never fall as it rises.
-    """
+def with_previous_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct of the ``carry`` columns of the key's row before; null for the first."""
     within_block = Window.partitionBy(*key, "_block").orderBy(*order)
-    marked = rows.select("*", block.alias("_block"), F.struct(*carry).alias("_this")).select(
+    marked = _in_blocks(rows, key, order).select(
         "*",
-        F.lag("_this").over(within_block).alias("_before"),
+        F.lag(F.struct(*carry)).over(within_block).alias("previous"),
         F.lead(F.lit(False), 1, True).over(within_block).alias("_ends_block"),
     )
-    inner = marked.where("_before IS NOT NULL").selectExpr("*", "_before AS previous")
     openers = (
-        marked.where("_before IS NULL OR _ends_block")
-        .select("*", F.lag("_this").over(Window.partitionBy(*key).orderBy(*order)).alias("previous"))
-        .where("_before IS NULL")
+        marked.where("previous IS NULL OR _ends_block")
+        .withColumn("_across", F.lag(F.struct(*carry)).over(Window.partitionBy(*key).orderBy(*order)))
+        .where("previous IS NULL")
+        .select(*rows.columns, F.col("_across").alias("previous"))
     )
-    return inner.unionByName(openers).drop("_block", "_this", "_before", "_ends_block")
+    return marked.where("previous IS NOT NULL").select(*rows.columns, "previous").unionByName(openers)
 
 
 def with_greatest_before(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add the greatest ``value`` among the key's earlier rows; null for the first.
-
-    ``key`` and ``block`` must not be null, and ``block`` must never fall as ``order`` rises.
-    """
-    parts = _scan(rows.select("*", block.alias("_block")), key, order, value, F.max)
+    """Add the greatest ``value`` among the key's earlier rows; null for the first."""
+    parts = _scan(_in_blocks(rows, key, order), key, order, value, F.max)
     return parts.select(*rows.columns, F.greatest("_within", "_carried").alias(name))
 
 
 def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each non-null ``key`` from 1 in ``order``; all rows if there is no key.
-
-    Blocks are ranges of equal row counts. Spark samples their bounds anew on each evaluation, so
-    the blocks are stored before they are read twice.
-    """
-    blocks = materialize(rows.repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id()))
-    parts = _scan(blocks, key, order, F.lit(1), F.sum)
+    """Number the rows of each key from 1; all rows if there is no key."""
+    parts = _scan(_in_blocks(rows, key, order), key, order, F.lit(1), F.sum)
     return parts.select(*rows.columns, F.expr("1 + ifnull(_within, 0) + ifnull(_carried, 0)").alias(name))
 
 
+def _in_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Spark samples the bounds of ranges anew on each evaluation, so blocks are stored before they are read."""
+    return materialize(rows.repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id()))
+
+
 def _scan(
     blocks: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, total: Callable[..., Column]
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import sql_time
 from ledgerloom.functions.kinds import CLEARED
+from ledgerloom.operators.lookup import key_filter
 from ledgerloom.plans.ledger.classify import classify, loaded_since, publish
 from ledgerloom.plans.ledger.current import latest
 from ledgerloom.plans.ledger.enrich import enrich
@@ -82,6 +83,11 @@ class Warehouse:
 
 
 def _not_yet_in(table: DataFrame, rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """The ``rows`` of those ``versions`` that a table lacks. Whole tables meet in these few columns only."""
+    """The ``rows`` of those ``versions``, pairs of an id and a load time, that a table lacks.
+
+    The whole tables are compared in these two columns only.
+    """
+    key, _ = versions.columns
     lacking = materialize(versions.join(table, versions.columns, "left_anti"))
-    return materialize(rows.join(lacking, versions.columns, "left_semi").select(rows.columns))
+    candidates = key_filter(lacking, [key])(rows, key)
+    return materialize(candidates.join(lacking, versions.columns, "left_semi").select(rows.columns))

@@ -10,7 +10,6 @@ from ledgerloom.functions.balances import cleared_balance
 from ledgerloom.functions.expressions import sql_time
 from ledgerloom.functions.kinds import CARD_DEBIT, signed_amount
 from ledgerloom.functions.money import balance_after, total
-from ledgerloom.functions.times import hour_of
 from ledgerloom.operators.lookup import lookup
 from ledgerloom.operators.ordered import with_greatest_before, with_previous_row
 from ledgerloom.plans.ledger.lookups import with_plan
@@ -92,7 +91,6 @@ def period_conflicts(company_plans: DataFrame) -> DataFrame:
         company_plans.where(f"NOT {is_invalid}"),
         key=["company_id"],
         order=["plan_start_at", "subscription_id"],
-        block=hour_of("plan_start_at"),
         value=F.expr("struct(plan_end_at IS NULL AS is_open, plan_end_at AS end_at)"),
         name="reach",
     ).selectExpr(
@@ -133,7 +131,7 @@ def reconcile_clearings(transactions: DataFrame, card_clearings: DataFrame) -> D
 def continuity_breaks(transactions: DataFrame) -> DataFrame:
     """The transactions whose balance is not the account's previous balance plus their signed amount.
 
-    A busy account is walked hour by hour in parallel.
+    A busy account is walked by many tasks at once.
     """
     steps = transactions.dropna(subset=["account_id", "value_date_time", "amount_amount"]).select(
         "ledger_id",
@@ -146,7 +144,6 @@ def continuity_breaks(transactions: DataFrame) -> DataFrame:
         steps,
         key=["account_id"],
         order=["value_date_time", "ledger_id"],
-        block=hour_of("value_date_time"),
         carry=["ledger_id", "new_balance_amount"],
     )
     return (

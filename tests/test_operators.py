@@ -45,27 +45,32 @@ def test_period_in_force_is_the_same_through_lists_and_cells(spark, list_limit):
 
 
 @pytest.fixture
-def series(spark):
+def series(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"})
     chance = random.Random(2)
     rows = [(chance.choice("aaaaabcd"), chance.randrange(300), n, chance.randrange(n + 1)) for n in range(900)]
     return spark.createDataFrame([*rows, ("alone", 0, 900, 0)], "key string, time int, id int, value int")
 
 
 def test_previous_row_crosses_blocks(series):
-    found = with_previous_row(series, ["key"], ["time", "id"], F.expr("time DIV 7"), ["id"])
+    found = with_previous_row(series, ["key"], ["time", "id"], ["id"])
     plain = series.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
     assert_same_rows(found.select("id", "previous.id"), tuples(plain))
 
 
+def test_one_key_at_one_moment_is_still_shared_among_tasks(series):
+    found = with_previous_row(series.selectExpr("'a' AS key", "0 AS time", "id"), ["key"], ["time", "id"], ["id"])
+    assert max(size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())) < 150
+
+
 def test_running_maximum_crosses_blocks(series):
-    found = with_greatest_before(series, ["key"], ["time", "id"], F.expr("time DIV 7"), F.col("value"), "top")
+    found = with_greatest_before(series, ["key"], ["time", "id"], F.col("value"), "top")
     earlier = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(found.select("id", "top"), tuples(series.select("id", F.max("value").over(earlier))))
 
 
 @pytest.mark.parametrize("key", [[], ["key"]])
-def test_positions_cross_blocks(series, configure, key):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_positions_cross_blocks(series, key):
     plain = series.select("id", F.row_number().over(Window.partitionBy(*key).orderBy("time", "id")))
     assert_same_rows(with_position(series, key, ["time", "id"], "place").select("id", "place"), tuples(plain))
 
