@@ -7,11 +7,11 @@ pass. There is no limit on passes: they end when one achieves nothing, which als
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.lookup import lookup
-from ledgerloom.workspace import materialize
+from ledgerloom.workspace import materialize_counting
 
 # Skipping around a loop doubles a link's length with every pass; this stops it from overflowing.
 _LONGEST_LINK = 2**31
@@ -66,9 +66,10 @@ def nearest_origins(nodes: DataFrame) -> DataFrame:
     """
     state = _linked(nodes, "nvl2(origin, struct(0L AS distance, origin), NULL)")
     farther = "nvl2(via.value, struct(via.value.distance + steps AS distance, via.value.origin), NULL)"
-    state, improved = _store_counting(state, "value IS NOT NULL")
+    state, improved = materialize_counting(state, "value IS NOT NULL")
     while improved:
-        state, improved = _store_counting(_pull(state, extended=farther, best="min", better="least"), "improved")
+        pulled = _pull(state, extended=farther, best="min", better="least")
+        state, improved = materialize_counting(pulled, "improved")
     reached = state.where("value IS NOT NULL")
     return reached.selectExpr("node", "int(value.distance) AS distance", "value.origin")
 
@@ -102,16 +103,9 @@ def _pull(state: DataFrame, *, extended: str, best: str, better: str) -> DataFra
 
 def _while_shrinking(state: DataFrame, step: Callable[[DataFrame], DataFrame], is_open: str) -> DataFrame:
     """Repeat ``step`` until no row is open or a pass closes none."""
-    state, open_rows = _store_counting(state, is_open)
+    state, open_rows = materialize_counting(state, is_open)
     before = None
     while open_rows not in (0, before):
         before = open_rows
-        state, open_rows = _store_counting(step(state), is_open)
+        state, open_rows = materialize_counting(step(state), is_open)
     return state
-
-
-def _store_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Store rows and count those that meet a condition in the same job."""
-    counter = Observation()
-    stored = materialize(rows.observe(counter, F.expr(f"count_if({condition}) AS met")))
-    return stored, counter.get["met"]

@@ -51,12 +51,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, content: str | bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(draft, name)

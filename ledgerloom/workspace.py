@@ -12,7 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{shared_folder(rows.sparkSession)}/steps/{uuid.uuid4().hex}")
 
 
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize rows and, in the same job, count those that meet a condition."""
+    counter = Observation()
+    stored = materialize(rows.observe(counter, F.expr(f"count_if({condition}) AS met")))
+    return stored, counter.get["met"]
+
+
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle for the next."""
     session = SparkSession.active()
