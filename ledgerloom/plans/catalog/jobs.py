@@ -21,7 +21,7 @@ from ledgerloom.plans.catalog.documents import catalog_files, unreadable
 from ledgerloom.plans.catalog.project import Project
 from ledgerloom.sources.catalog_yaml import MORE_MODELS, edit_documents
 from ledgerloom.sources.files import write_tree
-from ledgerloom.workspace import materialize, side_by_side, store
+from ledgerloom.workspace import materialize, materialize_counting, side_by_side, store
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def sync(project: Project, out: str, *, tidy: bool = False) -> tuple[DataFrame,
     catalog = project.load()
     columns = store(merge.sync_columns(catalog.models, catalog.definitions, project.policies), f"{out}/columns")
     changes = merge.change_log(columns)
-    texts = store(edit_documents(_with_edits(project, _as_edits(columns)), tidy=tidy), f"{out}/texts")
+    texts = store(synced_texts(project, columns, tidy=tidy), f"{out}/texts")
     _deliver(
         out,
         texts,
@@ -78,25 +78,37 @@ def sync(project: Project, out: str, *, tidy: bool = False) -> tuple[DataFrame,
     return columns, texts
 
 
+def synced_texts(project: Project, columns: DataFrame, *, tidy: bool = False) -> DataFrame:
+    """The new ``text`` of each document that the synced ``columns`` change."""
+    return edit_documents(_with_edits(project, _as_edits(columns)), tidy=tidy).drop("is_conflict")
+
+
 def cover_inventory(project: Project, out: str, default_document: str = DEFAULT_DOCUMENT) -> DataFrame:
     """Give every inventoried table one complete model without repeated columns; give the models' columns.
 
-    Tables that have no model yet get one in ``default_document``.
+    Tables that have no model yet get one in ``default_document``. If that exists but cannot be edited, it
+    is left alone: the new models go to ``set_aside/`` instead, and the report ``conflicts`` names it.
     """
     catalog = project.load()
     merged = merge.covering_columns(catalog.models, catalog.definitions, project.policies, default_document)
     merged = store(merged, f"{out}/columns")
     new_models = merged.where("is_new_model").withColumn("position", F.col("final_position"))
-    files = _with_edits(project, _as_edits(merged))
-    if new_models.isEmpty():
-        pieces, order = edit_documents(files, version=DOCUMENT_VERSION), ()
-    else:
-        texts = materialize(edit_documents(files, version=DOCUMENT_VERSION, extend=default_document))
-        pieces, order = _with_models(texts, default_document, new_models), ("part", "model", "position")
+    extended = None if new_models.isEmpty() else default_document
+    edited = edit_documents(_with_edits(project, _as_edits(merged)), version=DOCUMENT_VERSION, extend=extended)
+    texts, conflicts = materialize_counting(edited, "is_conflict")
+    pieces, order = texts, ()
+    if extended:
+        pieces, order = _with_models(texts, extended, new_models), ("part", "model", "position")
+    if conflicts:
+        is_default = F.col("file_path") == default_document
+        write_tree(pieces.where(is_default), f"{out}/set_aside", order)
+        log.warning("%s cannot be edited; its new models are in %s/set_aside", default_document, out)
+        pieces = pieces.where(~is_default)
     _deliver(
         out,
         pieces,
         order,
+        conflicts=texts.where("is_conflict").select("file_path"),
         changes=merge.change_log(merged.where("column_name IS NOT NULL")),
         added_models=new_models.where("position <= 1").select("file_path", "model"),
         unreadable_documents=unreadable(catalog.documents),
@@ -144,7 +156,8 @@ def _with_edits(project: Project, edits: DataFrame) -> DataFrame:
     by_file = edits.groupBy("file_path").agg(
         F.expr(f"sort_array(collect_list({edit}) FILTER (WHERE model_position IS NOT NULL)) AS edits")
     )
-    return by_file.join(catalog_files(project.files).hint("shuffle_hash"), "file_path", "left")
+    present = catalog_files(project.files).withColumn("is_new", F.lit(False))
+    return by_file.join(present.hint("shuffle_hash"), "file_path", "left").fillna({"is_new": True})
 
 
 def _with_models(texts: DataFrame, document: str, columns: DataFrame) -> DataFrame:

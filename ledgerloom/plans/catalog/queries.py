@@ -51,7 +51,7 @@ def source_declarations(spark: SparkSession, data_dir: str, environment: str = "
 
 def declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data test that the catalog declares, with its row filter: the work list of a test runner."""
-    return documents.tests(documents.models(_documents(spark, data_dir)))
+    return documents.tests(documents.models(_documents(spark, data_dir))).drop("timestamp_column")
 
 
 def catalog_from_ddl(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

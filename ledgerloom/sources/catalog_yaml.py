@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.yaml_format import REMOVED, UnreadableYaml, load, restate
+from ledgerloom.sources.yaml_format import REMOVED, UnreadableYaml, YamlText, load
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TESTS = "array<struct<test_name:string, row_filter:string>>"
+_TESTS = "array<struct<test_name:string, row_filter:string, timestamp_column:string>>"
 _LIMIT = "struct<count:string, period:string>"
 _CONTENTS = f"""
     file_path string,
@@ -48,11 +48,14 @@ def edit_documents(
 
     An edit has a model_position, position, action (added, updated or removed), column_name,
     description, policy_tag and tags; a null leaves a field alone. The document at the path
-    ``extend`` gets ``MORE_MODELS`` as its last model.
+    ``extend`` gets ``MORE_MODELS`` as its last model. A file that ``is_new`` starts empty.
+
+    A file that cannot be read, or has no place for a list of models, ``is_conflict``. Its new text
+    starts empty too, and must not be put in its place.
     """
     edit = partial(_edited, version=version, extend=extend, tidy=tidy)
-    schema = "file_path string, text string, kept_format boolean"
-    return _map_rows(files.select("file_path", "file_text", "edits"), edit, schema)
+    schema = "file_path string, text string, kept_format boolean, is_conflict boolean"
+    return _map_rows(files.select("file_path", "file_text", "is_new", "edits"), edit, schema)
 
 
 def _map_rows(rows: DataFrame, convert: Callable[..., dict], schema: str) -> DataFrame:
@@ -109,7 +112,11 @@ def _tests(owner: dict) -> list[dict]:
     """A test is written as its name, or as a mapping from its name to its settings."""
     entries = ({entry: None} if isinstance(entry, str) else entry for entry in _field(owner, "tests", list) or ())
     return [
-        {"test_name": name, "row_filter": _field(settings, "where", str)}
+        {
+            "test_name": name,
+            "row_filter": _field(settings, "where", str),
+            "timestamp_column": _field(settings, "timestamp_column", str),
+        }
         for entry in entries
         if isinstance(entry, dict) and len(entry) == 1
         for name, settings in entry.items()
@@ -127,9 +134,18 @@ def _source(source: dict) -> dict:
 
 
 def _edited(
-    file_path: str, file_text: str | None, edits: list[dict], *, version: int | None, extend: str | None, tidy: bool
+    file_path: str,
+    file_text: str | None,
+    is_new: bool,
+    edits: list[dict],
+    *,
+    version: int | None,
+    extend: str | None,
+    tidy: bool,
 ) -> dict:
-    text, document = _as_mapping(file_text or "")
+    present = _editable("" if is_new else file_text)
+    text = present or YamlText("")
+    document = text.data or {}
     models = list(_field(document, "models", list) or ())
     by_model: dict[int, list[dict]] = {}
     for edit in edits:
@@ -141,19 +157,20 @@ def _edited(
         document = {"version": version} | document | {"version": version}
     if file_path == extend:
         models.append(MORE_MODELS)
-    new_text, kept_format = restate(text, document | {"models": models}, tidy=tidy)
-    return {"file_path": file_path, "text": new_text, "kept_format": kept_format}
+    new_text, kept_format = text.restate(document | {"models": models}, tidy=tidy)
+    return {"file_path": file_path, "text": new_text, "kept_format": kept_format, "is_conflict": present is None}
 
 
-def _as_mapping(text: str) -> tuple[str, dict]:
-    """A text and its data. Text that is no mapping is turned into comments, so that it is not lost."""
+def _editable(file_text: str | None) -> YamlText | None:
+    """The parsed text, if models can be written to it without losing anything that it says."""
+    if file_text is None:
+        return None
     try:
-        document = load(text)
+        text = YamlText(file_text)
     except UnreadableYaml:
-        document = text
-    if document is None or isinstance(document, dict):
-        return text, document or {}
-    return "".join(f"# {line if line.isprintable() else ascii(line)}\n" for line in text.splitlines()), {}
+        return None
+    has_place = text.data is None or isinstance(text.data, dict) and isinstance(text.data.get("models") or [], list)
+    return text if has_place else None
 
 
 def _edited_columns(model: dict, edits: list[dict]) -> list:

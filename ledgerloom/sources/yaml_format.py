@@ -20,42 +20,91 @@ REMOVED = Ellipsis
 # Start, end and replacement of a stretch of text.
 Splice = tuple[int, int, str]
 
+# Far beyond any real document, and well within the stacks of the parser and of the editor.
+MAX_DEPTH = 200
+
+# The plain scalars that are not text, by the core schema of YAML 1.2, and the merge key.
+_NOT_TEXT = {
+    "null": r"~|null|Null|NULL|",
+    "bool": r"true|True|TRUE|false|False|FALSE",
+    "int": r"[-+]?[0-9]+|0o[0-7]+|0x[0-9a-fA-F]+",
+    "float": r"[-+]?(\.[0-9]+|[0-9]+(\.[0-9]*)?)([eE][-+]?[0-9]+)?|[-+]?\.(inf|Inf|INF)|\.(nan|NaN|NAN)",
+    "merge": r"<<",
+}
+_NOT_TEXT_STARTS = ["", *"~nNtTfF+-.0123456789<"]
+
 
 class UnreadableYaml(ValueError):
-    """A text is not valid YAML of at most one document."""
+    """A text is not valid YAML of at most one document, or is nested over ``MAX_DEPTH`` deep."""
+
+
+def _loader_and_dumper() -> tuple[type, type]:
+    """Texts are read as YAML 1.2, where ``no`` and ``ON`` are text, and written so that 1.1 reads them alike."""
+
+    class Loader(getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
+        yaml_implicit_resolvers = {}
+        depth = 0
+
+        def descend_resolver(self, parent: Any, index: Any) -> None:
+            self.depth += 1
+            if self.depth > MAX_DEPTH:
+                raise UnreadableYaml(f"nested over {MAX_DEPTH} deep")
+
+        def ascend_resolver(self) -> None:
+            self.depth -= 1
+
+    class Dumper(getattr(yaml, "CSafeDumper", yaml.SafeDumper)):
+        pass
+
+    def whole_number(loader: Loader, node: Any) -> int:
+        digits = loader.construct_scalar(node)
+        return int(digits, 0 if digits.startswith(("0o", "0x")) else 10)
+
+    Loader.add_constructor("tag:yaml.org,2002:int", whole_number)
+    for side in Loader, Dumper:
+        for kind, pattern in _NOT_TEXT.items():
+            side.add_implicit_resolver(f"tag:yaml.org,2002:{kind}", re.compile(rf"(?:{pattern})\Z"), _NOT_TEXT_STARTS)
+    return Loader, Dumper
+
+
+_Loader, _Dumper = _loader_and_dumper() if yaml else (None, None)
 
 
 def load(text: str) -> Any:
     return _parse(text)[1]
 
 
-def restate(text: str, wanted: Any, *, tidy: bool = False) -> tuple[str, bool]:
-    """A text that says ``wanted``, and whether it could be made by editing ``text`` in place.
+class YamlText:
+    """A text parsed once, to read its ``data`` and then to restate it."""
 
-    Every edit is checked by reading it back. Where that fails, as with entries shared through
-    aliases, the data is written afresh, which keeps its meaning but not its comments.
-    """
-    plain = text.removeprefix("\ufeff").replace("\r\n", "\n")
-    plain += "\n" if plain and not plain.endswith("\n") else ""
-    root, present = _parse(plain)
-    expected = _without_removed(wanted)
-    if _is_editable(root, present, wanted):
-        edited = _spliced(plain, _splices(plain, root, present, wanted))
-    else:
-        edited = plain + _dump(expected)
-    attempts = (_tidied(edited), edited) if tidy else (edited,)
-    kept = next((attempt for attempt in attempts if _says(attempt, expected)), None)
-    return (kept or _dump(expected)).replace("\n", "\r\n" if "\r\n" in text else "\n"), kept is not None
+    def __init__(self, text: str):
+        plain = text.removeprefix("﻿").replace("\r\n", "\n")
+        self._plain = plain + ("\n" if plain and not plain.endswith("\n") else "")
+        self._newline = "\r\n" if "\r\n" in text else "\n"
+        self._root, self.data = _parse(self._plain)
+
+    def restate(self, wanted: Any, *, tidy: bool = False) -> tuple[str, bool]:
+        """A text that says ``wanted``, and whether it could be made by editing this one in place.
+
+        Every edit is checked by reading it back. Where that fails, as with entries shared through
+        aliases, the data is written afresh, which keeps its meaning but not its comments.
+        """
+        expected = _without_removed(wanted)
+        if _is_editable(self._root, self.data, wanted):
+            edited = _spliced(self._plain, _splices(self._plain, self._root, self.data, wanted))
+        else:
+            edited = self._plain + _dump(expected)
+        attempts = (_tidied(edited), edited) if tidy else (edited,)
+        kept = next((attempt for attempt in attempts if _says(attempt, expected)), None)
+        return (kept or _dump(expected)).replace("\n", self._newline), kept is not None
 
 
 def _parse(text: str) -> tuple[Any, Any]:
     """The node tree of a text, which knows where everything stands, and its data."""
-    if yaml is None:
-        raise ImportError("catalog documents need the PyYAML package on all executors")
-    # The fast C parser would crash its process on a text nested tens of thousands deep.
-    may_nest_deeply = len(re.findall(r"[\[{](?![\]}])|[-?:](?= +[-?])", text)) > 5000
+    if _Loader is None:
+        raise ImportError("catalog documents need the PyYAML package")
     try:
-        loader = (yaml.SafeLoader if may_nest_deeply else getattr(yaml, "CSafeLoader", yaml.SafeLoader))(text)
+        loader = _Loader(text)
         root = loader.get_single_node()
         return root, root and loader.construct_document(root)
     except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError) as error:
@@ -70,8 +119,7 @@ def _says(text: str, expected: Any) -> bool:
 
 
 def _dump(data: Any, indent: int = 0) -> str:
-    dumper = getattr(yaml, "CSafeDumper", yaml.SafeDumper)
-    text = yaml.dump(data, Dumper=dumper, sort_keys=False, allow_unicode=True, width=1 << 20)
+    text = yaml.dump(data, Dumper=_Dumper, sort_keys=False, allow_unicode=True, width=1 << 20)
     return re.sub(r"(?m)^(?=.)", " " * indent, text)
 
 

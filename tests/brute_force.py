@@ -11,6 +11,13 @@ from ledgerloom.plain_sql import statement
 from tests.support import sql_records
 
 
+class DatesAsText(yaml.SafeLoader):
+    """YAML 1.2 has no dates, so an impossible one is no error."""
+
+
+DatesAsText.add_constructor("tag:yaml.org,2002:timestamp", DatesAsText.construct_scalar)
+
+
 def named(parent, key: str) -> list[dict]:
     entries = parent.get(key) if isinstance(parent, dict) else None
     return [
@@ -52,7 +59,7 @@ class BruteForce:
         self.documents = {}
         for path in self.paths:
             try:
-                self.documents[path] = yaml.safe_load(self.texts[path])
+                self.documents[path] = yaml.load(self.texts[path], DatesAsText)
             except (yaml.YAMLError, ValueError, AttributeError):
                 continue
         self.models = [

@@ -121,18 +121,39 @@ def test_covering_writes_one_complete_model_per_table(spark, data_dir, expected,
         assert column_facts(first[key]) == [row[4:] for row in rows if row[1] == key]
 
 
-@pytest.mark.parametrize("text", ["models: [\n", "models: []\n", "# only a remark", None])
-def test_new_models_join_any_default_document(spark, tmp_path, text):
+NEW_MODEL = {"name": "t", "description": "", "columns": [{"name": "A", "description": "", "meta": {}}]}
+
+
+def one_table_project(folder, default_document: str | None, columns: str = "A DATE") -> str:
     table = {"database_name": "D", "schema_name": "S", "table_name": "T"}
-    data_dir = write_tables(
-        tmp_path / "in",
-        warehouse_tables=[table | {"table_id": 1, "ddl": "create table T (\n A DATE\n)"}],
+    return write_tables(
+        folder / "in",
+        warehouse_tables=[table | {"table_id": 1, "ddl": f"create table T (\n {columns}\n)"}],
         sheet_rows=[table | {"row_id": 1, "sheet": "inventory"}],
-        project_files=[{"file_path": "models/schema.yml", "file_text": text}],
+        project_files=[{"file_path": "models/schema.yml", "file_text": default_document}],
     )
-    catalog.catalog_upsert_from_inventory(spark, data_dir, str(tmp_path))
-    model = {"name": "t", "description": "", "columns": [{"name": "A", "description": "", "meta": {}}]}
-    assert written_documents(tmp_path) == {"models/schema.yml": {"version": 2, "models": [model]}}
+
+
+@pytest.mark.parametrize("text", ["models: []\n", "# only a remark"])
+def test_new_models_join_an_empty_default_document(spark, tmp_path, text):
+    catalog.catalog_upsert_from_inventory(spark, one_table_project(tmp_path, text), str(tmp_path))
+    assert written_documents(tmp_path) == {"models/schema.yml": {"version": 2, "models": [NEW_MODEL]}}
+
+
+@pytest.mark.parametrize("text", ["models: [\n", None, "- a list", "models: {orders: {}}"])
+def test_no_output_replaces_a_default_document_that_cannot_be_edited(spark, tmp_path, text):
+    rows = catalog.catalog_upsert_from_inventory(spark, one_table_project(tmp_path, text), str(tmp_path))
+    assert rows.count() == 1 and written_documents(tmp_path) == {}
+    assert tuples(spark.read.parquet(str(tmp_path / "conflicts"))) == [("models/schema.yml",)]
+    assert yaml.safe_load((tmp_path / "set_aside/models/schema.yml").read_text())["models"] == [NEW_MODEL]
+
+
+def test_words_that_older_yaml_reads_as_booleans_survive_a_sync(spark, tmp_path):
+    text = "models:\n- name: t\n  columns:\n  - name: no\n    description: Yes\n  - name: ON\n"
+    data_dir = one_table_project(tmp_path, text, "NO DATE COMMENT 'other',\n \"ON\" DATE COMMENT 'off'")
+    synced = catalog.catalog_sync(spark, data_dir, str(tmp_path))
+    assert tuples(synced.select("column_name", "description")) == [("ON", "off"), ("no", "Yes")]
+    assert files_under(tmp_path / "documents") == {"models/schema.yml": text + "    description: 'off'\n"}
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.functions.yaml_text import quoted
-from ledgerloom.sources.yaml_format import REMOVED, UnreadableYaml, load, restate
+from ledgerloom.sources.yaml_format import REMOVED, UnreadableYaml, YamlText, load
 
 BEFORE = """\
 # café 🙂
@@ -48,6 +48,10 @@ other: 'kept'
 """
 
 
+def restate(text: str, wanted, tidy: bool = False) -> tuple[str, bool]:
+    return YamlText(text).restate(wanted, tidy=tidy)
+
+
 def test_only_what_changes_is_touched():
     wanted = load(BEFORE)
     wanted["models"][0]["columns"] = [
@@ -81,6 +85,20 @@ def test_endless_nesting_is_merely_unreadable(level):
         load(level * 200_000)
 
 
+@pytest.mark.parametrize("columns", [1, 5000, 5001])
+def test_a_flat_document_reads_alike_at_every_size(columns):
+    text = "description: a\ttab\ncolumns:\n" + "- name: c\n  tests: [not_null]\n" * columns
+    assert load(text) == {"description": "a\ttab", "columns": [{"name": "c", "tests": ["not_null"]}] * columns}
+
+
+def test_scalars_follow_yaml_1_2_and_are_written_for_either_version():
+    texts = ["no", "ON", "Yes", "2024-13-45", "2024-01-01", "1:30", "1_000", "="]
+    assert load(f"[{', '.join(texts)}, true, ~, 010, 0o10, 0x10, 1e3]") == [*texts, True, None, 10, 8, 16, 1000.0]
+    wanted = {"names": [*texts, "1e3", "0o10", "09"]}
+    written, _ = restate("", wanted)
+    assert load(written) == yaml.safe_load(written) == wanted
+
+
 KEYS = st.sampled_from(["a", "b", "name", "meta", 1, "1"])
 VALUES = st.recursive(
     st.none() | st.integers(0, 2) | st.text("a :#-'\n", max_size=4),
