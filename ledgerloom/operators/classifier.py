@@ -1,7 +1,7 @@
 """Learning a label from a bag of tokens.
 
 Naive Bayes over hashed tokens is trained by one aggregation and scores without a shuffle. Its size
-is fixed by ``features`` and ``max_labels``, not by the data.
+is ``features`` weights per label, however many rows there are.
 """
 
 from pyspark.ml import PipelineModel
@@ -28,14 +28,17 @@ def split_by(group_id: str) -> str:
 
 
 def train(
-    examples: DataFrame, *, balanced: bool = False, features: int = 1 << 15, max_labels: int = 256
+    examples: DataFrame, *, balanced: bool = False, features: int = 1 << 15, max_weights: int = 1 << 25
 ) -> PipelineModel | None:
     """Fit a model from ``tokens`` to ``label``; None without examples.
 
-    The model can suggest the ``max_labels`` commonest labels. With ``balanced``, each label weighs
-    the same in total however rare it is.
+    Every label is learnt. With ``balanced``, each weighs the same in total however rare it is. The model
+    goes to every task, so one that would have over ``max_weights`` weights raises ``ValueError``.
     """
-    counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels).collect()
+    room = max_weights // features
+    counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(room + 1).collect()
+    if len(counts) > room:
+        raise ValueError(f"over {room} labels do not fit the model; lower features or raise max_weights")
     if not counts:
         return None
     labels = [label for label, _ in counts]
@@ -69,14 +72,14 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-def learn_and_predict(examples: DataFrame, out: str, *, balanced: bool = False) -> DataFrame:
-    """Train on the train ``split`` and predict for all rows.
+def learn_and_predict(examples: DataFrame, out: str, **settings: int) -> DataFrame:
+    """Train on the train ``split``, with the ``settings`` of ``train``, and predict for all rows.
 
     Stores ``model``, ``predictions`` and ``evaluation`` under ``out``. ``PipelineModel.load`` reads
     the model back for ``predict``.
     """
     examples = materialize(examples)
-    model = train(examples.where("split = 'train'"), balanced=balanced)
+    model = train(examples.where("split = 'train'"), **settings)
 
     def score() -> DataFrame:
         predictions = store(predict(model, examples), f"{out}/predictions")

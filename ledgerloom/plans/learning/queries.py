@@ -18,15 +18,18 @@ from ledgerloom.sources.tables import Sources
 from ledgerloom.workspace import new_folder, store
 
 
-def category_prediction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Learn bookkeeping categories from customers' own choices, and suggest one for every cleared transaction."""
+def category_prediction(spark: SparkSession, data_dir: str, out: str | None = None, **settings: int) -> DataFrame:
+    """Learn bookkeeping categories from customers' own choices, and suggest one for every cleared transaction.
+
+    ``settings`` size the model: ``features`` and ``max_weights``.
+    """
     sources = Sources(spark, data_dir)
     examples = (
         with_category(cleared(sources["ledger_transactions"]), sources["transaction_categories"])
         .withColumns({"label": F.lower("category"), "tokens": transaction_tokens()})
         .selectExpr("ledger_id", f"{split_by('transaction_id')} AS split", "label", "tokens")
     )
-    predictions = learn_and_predict(examples, out or new_folder(spark, "categories"))
+    predictions = learn_and_predict(examples, out or new_folder(spark, "categories"), **settings)
     return predictions.withColumnRenamed("predicted", "predicted_category")
 
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.ml import PipelineModel
 
-from ledgerloom.operators.classifier import learn_and_predict, predict
+from ledgerloom.operators.classifier import learn_and_predict, predict, train
 from ledgerloom.plain_sql import statement
 from ledgerloom.plans.learning import queries as learning
 from ledgerloom.plans.learning.features import column_tokens
@@ -58,6 +58,13 @@ def test_categories_beat_the_commonest_label_by_far(spark, usual, tmp_path):
     assert overall == (None, len(held_out), pytest.approx(accuracy))
 
 
+def test_every_label_is_learnt_or_the_fit_is_refused(spark):
+    examples = spark.range(3000).selectExpr("string(id % 300) AS label", "array('a' || label, 'b' || label) AS tokens")
+    assert predict(train(examples), examples).where("predicted = label").count() == 3000
+    with pytest.raises(ValueError, match="over 299 labels"):
+        train(examples, features=100, max_weights=29_999)
+
+
 def test_both_policies_are_recalled_and_the_stored_model_scores_new_columns(spark, usual, tmp_path):
     predictions = learning.column_policy_prediction(spark, usual, str(tmp_path))
     labelled = [
