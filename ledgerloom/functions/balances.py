@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import sql_text
-from ledgerloom.functions.strict_json import envelope
+from ledgerloom.functions.strict_json import parse_loose_object, parse_object, with_numbers_quoted
 
 _ENTRY = "struct<type:string,creditDebitIndicator:string,amount:struct<amount:string,currency:string>>"
 
@@ -46,10 +46,10 @@ def cleared_balance(column: str = "balance") -> Column:
 
 
 def _entries(column: str) -> str:
-    """A variant, unlike ``from_json``, keeps every digit of a number and survives a misshapen entry."""
-    shape = f"struct<body:struct<balances:array<{_ENTRY}>>,is_whole:boolean>"
-    parsed = f"try_variant_get(try_parse_json({envelope(column)}), '$', '{shape}')"
-    return f"transform(array({parsed}), document -> IF(document.is_whole, document.body.balances, NULL))[0]"
+    """A misshapen entry spoils no other. The second parse, entry by entry, is for texts with a repeated key."""
+    at_once = parse_loose_object(column, f"balances array<{_ENTRY}>")
+    as_texts = parse_object(with_numbers_quoted(column), "balances array<string>")
+    return f"coalesce({at_once}.balances, transform({as_texts}.balances, entry -> from_json(entry, '{_ENTRY}')))"
 
 
 def _signed_amount(entry: str) -> str:

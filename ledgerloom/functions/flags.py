@@ -47,7 +47,7 @@ _NOT_TRADING = {
         keywords.OWN_TRANSFER.found_in(TEXT),
         f"contains({TEXT}, 'iban') AND NOT (startswith({TEXT}, 'inv') AND contains({TEXT}, ' inv'))",
     ),
-    "is_description_include_last_name": _screened(holds_wildcard_term(TEXT, "lower(last_name)")),
+    "is_description_include_last_name": _screened(holds_wildcard_term("description", "last_name")),
     "bounced": _screened("status_reason = 'NOT_SUFFICIENT_FUNDS'", "new_balance_amount < 0"),
 }
 

@@ -44,16 +44,19 @@ class Keywords:
         return f"({' OR '.join(tests) or 'false'})"
 
 
-def holds_wildcard_term(lowered: str, lowered_term: str) -> str:
-    """A SQL condition: a text contains another column's term, where ``%`` and ``_`` are wildcards.
+def holds_wildcard_term(text: str, term: str) -> str:
+    """A SQL condition: a text contains another column's term, ignoring case; ``%`` and ``_`` are wildcards.
 
-    A pattern that differs by row is compiled for each row, so only terms with a wildcard pay that.
+    Lower-casing depends on context and can change lengths, so beyond ASCII a pattern compares letter by
+    letter. A pattern that differs by row is compiled for each row, so plain ASCII is spared that.
     """
     any_run, any_one = sql_text(r"\E)(?>.*?\Q"), sql_text(r"\E.\Q")
-    opening, closing = sql_text(r"(?s)\A(?>.*?\Q"), sql_text(r"\E)")
-    regex = f"concat({opening}, replace(replace({lowered_term}, '%', {any_run}), '_', {any_one}), {closing})"
-    return f"""IF(contains({lowered_term}, '%') OR contains({lowered_term}, '_'),
-                  {lowered} RLIKE {regex}, contains({lowered}, {lowered_term}))"""
+    opening, closing = sql_text(r"(?isu)\A(?>.*?\Q"), sql_text(r"\E)")
+    # With a small e, a backslash in the term cannot end the quotation.
+    quoted = f"replace(replace(replace({term}, 'E', 'e'), '%', {any_run}), '_', {any_one})"
+    is_ascii = " AND ".join(f"octet_length({side}) = length({side})" for side in (term, text))
+    return f"""IF({is_ascii} AND NOT contains({term}, '%') AND NOT contains({term}, '_'),
+                  contains(lower({text}), lower({term})), {text} RLIKE concat({opening}, {quoted}, {closing}))"""
 
 
 def _like_literal(term: str) -> str:

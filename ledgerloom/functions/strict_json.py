@@ -1,11 +1,42 @@
 """Parsing JSON text without Spark's leniency.
 
 Spark's readers accept single quotes and ignore whatever trails the first value. A text is therefore
-parsed as the ``body`` of an envelope whose last field, ``is_whole``, is reached only if nothing does.
+parsed as the first item of a list whose second is a *seal*: an object that holds the text's own hash,
+which the text cannot supply itself. The seal comes second only if the text is exactly one value.
 """
 
-STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from ledgerloom.functions.expressions import sql_text
 
+_SEAL = "_seal"
 
-def envelope(text: str) -> str:
-    return f"""concat('{{"body":', {text}, ',"is_whole":true}}')"""
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)'
+
+
+def parse_object(text: str, fields: str) -> str:
+    """SQL for a struct of ``fields`` and a null seal; null unless the text is one object whose values fit.
+
+    Of a repeated key, the last value counts.
+    """
+    shape = f"_sealed_items array<struct<{fields}, {_SEAL} bigint>>, _error string"
+    parsed = f"""from_json(concat('{{"_sealed_items":', {_sealed(text)}, '}}'), '{shape}', {_STRICT})"""
+    return _unsealed(text, f"transform(array({parsed}), whole -> IF(whole._error IS NULL, whole._sealed_items, NULL))")
+
+
+def parse_loose_object(text: str, fields: str) -> str:
+    """Like ``parse_object``, but a value that does not fit is null, and a repeated key makes all null."""
+    shape = f"array<struct<{fields}, {_SEAL} bigint>>"
+    return _unsealed(text, f"array(try_variant_get(try_parse_json({_sealed(text)}), '$', '{shape}'))")
+
+
+def with_numbers_quoted(text: str) -> str:
+    """SQL for the same JSON with numbers as strings, which lose no digit when they are read as text."""
+    return f"""regexp_replace({text}, {sql_text(_STRING_OR_NUMBER)}, {sql_text('"$1$2"')})"""
+
+
+def _sealed(text: str) -> str:
+    return f"""concat('[', {text}, ',{{"{_SEAL}":', xxhash64({text}), '}}]')"""
+
+
+def _unsealed(text: str, one_list: str) -> str:
+    return f"transform({one_list}, items -> IF(get(items, 1).{_SEAL} = xxhash64({text}), items[0], NULL))[0]"

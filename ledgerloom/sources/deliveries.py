@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.strict_json import STRICT, envelope
+from ledgerloom.functions.strict_json import parse_object
 from ledgerloom.session import tune
-from ledgerloom.sources.schemas import declared_schema
+from ledgerloom.sources.schemas import TABLES, declared_schema
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,17 +18,11 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     A line is stored, with all declared columns of ``table``, if it is one JSON object whose values
     fit their types. Any other line keeps only its text, as ``broken_line``, and its ``source_file``.
     """
-    error = lines.sparkSession.conf.get("spark.sql.columnNameOfCorruptRecord")
-    shape = f"body struct<{declared_schema(table)}>, is_whole boolean, {error} string"
-    return (
-        lines.selectExpr("*", f"from_json({envelope('line')}, '{shape}', {STRICT}) AS parsed")
-        .selectExpr("*", f"IF(parsed.is_whole AND parsed.{error} IS NULL, parsed.body, NULL) AS record")
-        .selectExpr(
-            "record.*",
-            "IF(record IS NULL, line, NULL) AS broken_line",
-            "source_file",
-            "IF(record IS NULL, 'quarantined', 'stored') AS outcome",
-        )
+    return lines.selectExpr("*", f"{parse_object('line', declared_schema(table))} AS record").selectExpr(
+        *(f"record.{name}" for name in TABLES[table]),
+        "IF(record IS NULL, line, NULL) AS broken_line",
+        "source_file",
+        "IF(record IS NULL, 'quarantined', 'stored') AS outcome",
     )
 
 

@@ -4,23 +4,26 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.expressions import sql_text
-from ledgerloom.operators.columns import conform
+from ledgerloom.operators.columns import conform, union_all
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.schemas import declared_schema
+from ledgerloom.workspace import materialize_counting
 
 # Task code travels with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +33,10 @@ BUILD_FOLDER_MARKS = ("target", ".dbt")
 
 FILE_NAME = "substring_index(file_path, '/', -1)"
 
-_FILES_PER_TASK = 1000
+MODEL_SUFFIXES = (".sql", ".yml", ".yaml")
+ANY_SUFFIX = ("",)
+
+_PATHS_PER_TASK = 1000
 
 
 def outside_build_folders(files: DataFrame) -> DataFrame:
@@ -38,22 +44,42 @@ def outside_build_folders(files: DataFrame) -> DataFrame:
     return files.where(f"file_path NOT RLIKE {sql_text(in_build_folder)}")
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The SQL and YAML files under a folder: relative ``file_path`` and ``file_text``, null if unreadable.
+def read_tree(spark: SparkSession, root: str, suffixes: tuple[str, ...] = MODEL_SUFFIXES) -> DataFrame:
+    """The files with these ``suffixes`` under a folder: relative ``file_path`` and ``file_text``, null if unreadable.
 
     Spark's own file sources skip empty files and every name that starts with an underscore, and
-    projects have both. So the paths are listed here, and the tasks read the files.
+    projects have both. So tasks list the tree, a level of folders at a time, and then read the files.
     """
-    root_uri = Folder(spark, root).uri
-    file_system, base = _file_system(root_uri)
-    paths = [
-        posixpath.relpath(entry.path, base)
-        for entry in file_system.get_file_info(FileSelector(base, recursive=True))
-        if entry.is_file and entry.path.lower().endswith((".sql", ".yml", ".yaml"))
-    ]
-    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_TASK)
-    listing = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())})).repartition(tasks)
-    return listing.mapInArrow(partial(_read_files, root_uri), declared_schema("project_files"))
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"no project at {root}")
+    cores = spark.sparkContext.defaultParallelism
+    folders, waiting, levels = spark.sql("SELECT '' AS file_path"), 1, []
+    while waiting:
+        spread = folders.repartition(min(waiting, max(cores, waiting // _PATHS_PER_TASK)))
+        listed = spread.mapInArrow(partial(_list_folders, folder.uri, suffixes), "file_path string, is_folder boolean")
+        entries, waiting = materialize_counting(listed, "is_folder")
+        folders = entries.where("is_folder").select("file_path")
+        levels.append(entries.where("NOT is_folder").select("file_path"))
+    paths = union_all(levels)
+    spread = paths.repartition(max(cores, paths.count() // _PATHS_PER_TASK))
+    return spread.mapInArrow(partial(_read_files, folder.uri), declared_schema("project_files"))
+
+
+def read_text(spark: SparkSession, path: str | Path) -> str:
+    """A small settings file: from this machine if given as a ``Path``, else from wherever Spark reads."""
+    if isinstance(path, Path):
+        return path.read_bytes().decode()
+    parent, slash, name = path.rpartition("/")
+    folder = Folder(spark, f"{parent}{slash}.")
+    if not folder.exists(name):
+        raise FileNotFoundError(f"no file at {path}")
+    return folder.read_note(name)
+
+
+def as_project(spark: SparkSession, texts: Mapping[str, str]) -> DataFrame:
+    """A few texts, by file path, in the shape of the ``project_files`` table."""
+    return spark.createDataFrame(pa.table({"file_path": list(texts), "file_text": list(texts.values())}))
 
 
 def read_sheet(spark: SparkSession, path: str, sheet: str) -> DataFrame:
@@ -70,8 +96,9 @@ def read_sheet(spark: SparkSession, path: str, sheet: str) -> DataFrame:
 def write_tree(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     """Write the ``text`` of all rows of each ``file_path``, in ``order``, under a new folder.
 
-    Tasks stream the pieces to the files, so a file may be larger than memory, and a repeated task
-    only puts the same files in place again. Gives the number of files.
+    All tasks share the sorting, and join neighbouring pieces into parts. One task per file then only
+    streams the parts out, so a file may be larger than memory. A repeated task puts the same files in
+    place again. Gives the number of files.
     """
     folder = Folder(pieces.sparkSession, root)
     if folder.names():
@@ -79,16 +106,43 @@ def write_tree(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     folder.create()
     # Paths come from data: none may lead out of the folder.
     inside = F.regexp_replace("file_path", r"(?<![^/\\])\.\.(?![^/\\])", "%2E%2E")
-    arranged = (
-        pieces.withColumn("file_path", inside)
-        .repartition("file_path")
-        .sortWithinPartitions("file_path", *order)
-        .select("file_path", "text")
-    )
+    parts = pieces.withColumn("file_path", inside)
+    parts = sorted_parts(parts, order) if order else parts.withColumn("place", F.lit(0))
+    arranged = parts.repartition("file_path").sortWithinPartitions("file_path", "place").select("file_path", "text")
     counts = arranged.mapInArrow(partial(_write_files, folder.uri), "files long")
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
+def sorted_parts(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Runs of a file's pieces joined into one ``text``, with a ``place`` that keeps the runs in order."""
+    ranged = pieces.repartitionByRange("file_path", *order).sortWithinPartitions("file_path", *order)
+    numbered = ranged.select("file_path", F.monotonically_increasing_id().alias("place"), "text")
+    return numbered.mapInArrow(_join_pieces, "file_path string, place long, text string")
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_path"])
+        bounds = pa.array([0, *runs.run_ends.to_pylist()], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), "")
+        yield pa.record_batch({"file_path": runs.values, "place": batch["place"].take(bounds[:-1]), "text": texts})
+
+
+def _list_folders(
+    root_uri: str, suffixes: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    file_system, root = _file_system(root_uri)
+    for batch in batches:
+        is_folder = {
+            posixpath.join(folder, entry.base_name): not entry.is_file
+            for folder in batch["file_path"].to_pylist()
+            for entry in file_system.get_file_info(FileSelector(posixpath.join(root, folder)))
+            if entry.type == FileType.Directory or entry.is_file and entry.base_name.lower().endswith(suffixes)
+        }
+        if is_folder:
+            yield pa.record_batch({"file_path": list(is_folder), "is_folder": list(is_folder.values())})
+
+
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a Hadoop address. Python tasks cannot reach Hadoop's own."""
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))

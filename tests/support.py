@@ -1,7 +1,11 @@
 """Helpers shared by the tests: a session, small tables on disk, and comparison with DuckDB."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -91,6 +95,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block: how many rows the tasks of its jobs ``read``, ``shuffled`` and had ``written``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    totals.read = sum(stage.inputRecords() for stage in stages)
+    totals.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    totals.written = sum(stage.outputRecords() for stage in stages)
+
+
 def _in_order(rows) -> list[tuple]:
     def place(row: tuple) -> list:
         return [(value is None, value) for value in row]

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerloom.sources.deliveries import ingest, read_lines
-from ledgerloom.sources.files import read_sheet, read_tree, write_tree
+from ledgerloom.sources.files import read_sheet, read_tree, sorted_parts, write_tree
 from ledgerloom.sources.tables import Sources
 from ledgerloom.workspace import new_folder, shared_folder
-from tests.support import files_under, tuples
+from tests.support import files_under, rows_moved, tuples
 
 
 def test_a_tree_survives_writing_and_reading(spark, tmp_path):
@@ -30,6 +30,22 @@ def test_pieces_are_joined_in_order_across_batches(spark, configure, tmp_path):
     assert files_under(tmp_path)["a"].split() == [str(n) for n in range(100) if n % 10]
 
 
+def test_all_tasks_share_the_sorting_of_one_large_file(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pieces = spark.range(8000).selectExpr("'one' AS file_path", "id", "'x' AS text")
+    sizes = [len(part.text) for part in sorted_parts(pieces, ["id"]).collect()]
+    assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) < 2000
+
+
+def test_folders_are_listed_by_tasks(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number % 8}/{number}").mkdir(parents=True)
+        (tmp_path / f"{number % 8}/{number}/model.sql").write_text("select 1")
+    with rows_moved(spark) as listing:
+        files = read_tree(spark, tmp_path)
+    assert listing.written == 8 + 40 + 40 and files.count() == 40
+
+
 def test_paths_from_data_stay_inside_and_nothing_is_overwritten(spark, tmp_path):
     pieces = spark.createDataFrame([("../up", "1"), ("/rooted", "2")], "file_path string, text string")
     write_tree(pieces, tmp_path / "out")
@@ -49,6 +65,7 @@ def test_a_sheet_keeps_its_row_order(spark, tmp_path):
 def test_broken_lines_are_set_aside_with_their_text_and_file(spark, tmp_path):
     good = '{"ledger_id":1,"amount_amount":9999999999999999.99,"mcc":"","synced_at":"2024-03-10T02:30:00.000001"}'
     broken = [good[:-1], good + good, good.replace('"', "'"), '{"ledger_id":"one"}', f"[{good}]", "null", ""]
+    broken += [good + tail for tail in (',"mcc":"5411"', ",{}", "]}", '],"x":[1', ',{"_seal":0}]}')]
     (tmp_path / "monday.jsonl").write_text("\n".join([good, *broken, good]))
     outcomes = ingest(read_lines(spark, str(tmp_path / "monday.jsonl")), "ledger_transactions", str(tmp_path / "out"))
 

@@ -71,6 +71,13 @@ def test_cleared_balances(spark):
         (report(entry("300")) + " {}", "0"),
         (report(entry("300"))[:-1], "0"),
         (f"[{report(entry('300'))}]", "0"),
+        (report(entry("300")) + ',"x":1', "0"),
+        (report(entry("300")) + "]", "0"),
+        ('{"note":1,"note":2,' + report("7", entry("12345678901234567.89"))[1:], "123456789012345.6789"),
+        ('{"note":1,"note":2,' + report(entry("300"))[1:] + ',"x":1', "0"),
+        ('{"note":1,"note":02,' + report(entry("300"))[1:], "0"),
+        ('{"note":1,"note":2,3:4,' + report(entry("300"))[1:], "0"),
+        (report(entry('1,"amount":200')), "2"),
         (None, "0"),
     ]
     check(spark, balances.cleared_balance(), "balance string", [(text, Decimal(value)) for text, value in cases])
@@ -95,7 +102,8 @@ def test_wildcards_in_a_name(spark):
     cases = [
         ("to ann\nlee", "n_l", True), ("to ann lee", "a%e", True), ("lee ann", "a%e", False), ("ab", "a.", False),
         ("a\\x", "a\\_", True), ("x(a\\", "_(a\\", True), ("", "", True), ("a" * 4000, "%a" * 30 + "b", False),
-        (None, "", None), ("a", None, None),
+        (None, "", None), ("a", None, None), ("ΠΑΠΑΣLTD", "ΠΑΠΑΣ", True), ("ΠΑΠΑΣ", "παπας", True),
+        ("ALİ X", "AL_ X", True), ("TO LEE", "Lee", True), ("é\\ex", "É\\E_", True), ("éx", "É\\E.", False),
     ]
     check(spark, F.expr(holds_wildcard_term("text", "name")), "text string, name string", cases)
 
