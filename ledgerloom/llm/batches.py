@@ -16,7 +16,10 @@ def slices(
     """The same rows, in batches that hold at most ``max_bytes`` of ``column`` besides their first row."""
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-        yield from _cut_at_changes(batch, filled // max_bytes)
+        for part in _cut_at_changes(batch, filled // max_bytes):
+            yield part
+            # Workers outlive their tasks, and Arrow's allocator would hold on to each one's peak.
+            pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,7 +49,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ChunkEncoder(definition)
-        for batch in slices(batches, 8 * MEGABYTE):
+        for batch in slices(batches, 2 * MEGABYTE):
             encoded = encoder.encode(batch["text"])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
@@ -77,18 +78,26 @@ class _ChunkEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._chunks, self._ids = [], []
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, known = cut_into_chunks(texts), len(self._chunks)
-        merged = pa.concat_arrays([self._chunks, chunks.distinct]).dictionary_encode()
-        unseen = strings(merged.dictionary[known:])
+        """What is remembered stays in the pages it came in, so it is never copied or hashed into a table."""
+        chunks = cut_into_chunks(texts)
+        places = pc.index_in(pa.chunked_array(self._chunks, pa.string()), chunks.distinct)
+        remembered = pa.chunked_array(self._ids, ID_LISTS).filter(places.is_valid())
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(chunks.distinct)), seen)
+        fresh = self._learn(chunks.distinct.take(unseen))
+        ids = pa.concat_arrays([*remembered.chunks, fresh])
+        return chunks.expand(ids.take(np.argsort(np.concatenate([seen, unseen]))))
+
+    def _learn(self, chunks: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode
-        fresh = pa.array((encode(chunk, add_special_tokens=False).ids for chunk in unseen), ID_LISTS)
-        ids = pa.concat_arrays([self._ids, fresh])
-        if ids.nbytes + merged.dictionary.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._chunks, self._ids = merged.dictionary, ids
-        return chunks.expand(ids.take(merged.indices[known:]))
+        ids = pa.array((encode(chunk, add_special_tokens=False).ids for chunk in strings(chunks)), ID_LISTS)
+        if len(ids) and sum(page.nbytes for page in (*self._chunks, *self._ids, chunks, ids)) <= _MAX_REMEMBERED_BYTES:
+            self._chunks.append(chunks)
+            self._ids.append(ids)
+        return ids
 
 
 class OpenBins:
