@@ -16,7 +16,7 @@ from ledgerloom.llm.chunks import BARE_WORDS, word_pattern
 
 # Characters that normalization leaves alone and on which all Unicode versions in use agree: ASCII, Latin,
 # Cyrillic, dashes and quotes, and the basic CJK block. Chunks with any other are split by the library itself.
-SETTLED_CHARACTERS = "\t\n\r -~\xa1-įı-ſЀ-џ‐-‧一-龥"
+SETTLED_CHARACTERS = "\t\n\r -~\xa1-\u012f\u0131-\u017f\u0400-\u045f\u2010-\u2027\u4e00-\u9fa5"
 
 
 def _byte_alphabet() -> dict[str, int]:

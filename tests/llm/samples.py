@@ -30,8 +30,8 @@ ODD_TEXTS = (
     "word",
     "Two Words",
     "12345 67.8 !!!",
-    "no\xa0break em　wide\x85next\x1cfile\x00nul   line",
-    "ΟΔΟΣ İstanbul STRAßE é \U0001f600\U0001f600 漢字かな한글 привет",
+    "no\xa0break\u2003em\u3000wide\x85next\x1cfile\x00nul \u2028 line",
+    "ΟΔΟΣ İstanbul STRAßE e\u0301 \U0001f600\U0001f600 漢字かな한글 привет",
     "it's  we'LL \n\n  <|endoftext|>  x<|startoftext|>\r\n\ttab \xa0 \n",
     "same line\nsame line\n \n \nsame line\r\nother\n",
     "x" * 50_000,

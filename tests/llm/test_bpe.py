@@ -68,7 +68,7 @@ def test_every_settled_character_splits_as_in_the_library(name):
 
 
 @both_vocabularies
-@given(text=st.text() | st.text("aA'sl <|>éΣİ\n"))
+@given(text=st.text() | st.text("aA'sl <|>e\u0301Σİ\n"))
 @settings(max_examples=400, deadline=None)
 def test_any_text_gets_the_ids_of_the_library(name, text):
     assert_same_ids(name, text)

@@ -89,7 +89,8 @@ def test_rare_words_lose_no_match_that_trying_every_start_finds(spark):
 
 
 def test_no_phrase_spans_two_documents(spark):
-    found = scan_licenses(documents(spark, ["Licensed under the MIT", "License, and all rights", "reserved"]).coalesce(1))
+    texts = ["Licensed under the MIT", "License, and all rights", "reserved"]
+    found = scan_licenses(documents(spark, texts).coalesce(1))
     assert not any(row.mentions or row.notices for row in found.collect())
 
 

@@ -90,7 +90,7 @@ def test_oversized_item_is_refused():
         OpenBins(20, 2).place(21)
 
 
-BLANKS_AND_WORDS = [*" \n\t\r\x0b\x1c\x85\xa0    　aé1.漢", "  ", "'s", "<|endoftext|>"]
+BLANKS_AND_WORDS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aé1.漢", "  ", "'s", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(BLANKS_AND_WORDS)).map("".join), max_size=4))

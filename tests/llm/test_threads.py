@@ -51,7 +51,8 @@ def test_replies_follow_what_they_quote(spark):
         "> Logs moved to the archive.\nWhere is that?",
         "> A line that nobody here wrote.\nAsk the admin.",
     ]
-    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)] + [(2, 0, "user", "A line that nobody here wrote.")]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    rows.append((2, 0, "user", "A line that nobody here wrote."))
     assert threaded(spark, rows, "position", "turn", "reply_to", "depth", "quoted_turns", "text") == [
         (0, 0, None, 0, [], question),
         (1, 1, 0, 1, [0], "The nightly one.\nThanks."),
