@@ -20,11 +20,13 @@ def sql_list(values: Iterable[str]) -> str:
     return f"({', '.join(map(sql_text, values))})"
 
 
+def in_utc(value: datetime) -> datetime:
+    """A zoneless UTC time. A time without a zone is taken to be in UTC already."""
+    return value if value.tzinfo is None else value.astimezone(timezone.utc).replace(tzinfo=None)
+
+
 def sql_time(value: datetime) -> str:
-    """A zoneless UTC timestamp. A time without a zone is taken to be in UTC already."""
-    if value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+    return f"TIMESTAMP_NTZ '{in_utc(value).isoformat(' ')}'"
 
 
 def first_that_holds(*rules: tuple[str, str], otherwise: str = "NULL") -> str:

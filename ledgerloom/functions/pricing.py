@@ -1,44 +1,66 @@
 """What the bank earns on a transaction and what it pays back. Amounts are exact decimals."""
 
+from dataclasses import dataclass
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import first_that_holds, sql_text
 from ledgerloom.functions.kinds import AT_POST_OFFICE, NAMED_CHANNEL, PURCHASE, SCHEME_TYPES, TOP_UP, of_type
 
-# The tariff: rates are shares of the amount, fees are per transaction.
-ASSUMED_INTERCHANGE_RATE = "0.0158"
-PAYPOINT_RATE = "0.03"
-POST_OFFICE_FEE = "1"
-WITHDRAWAL_FEE = "1"
-TRANSFER_FEE = "0.2"
-TOP_UP_RATE = "0.005"
-TOP_UP_MINIMUM_FEE = "2.5"
-
-# The cashback terms. An exclusion is the merchant category codes and the day from which they earn
-# nothing. The later one applies to cashback paid, but not to the estimate of what could be earned.
-CASHBACK_PLAN = "Plus_with_cashback"
-CASHBACK_RATE = "0.005"
-GENERAL_EXCLUSION = ((6012, 9311, 9399), "2023-10-24")
-PAYOUT_EXCLUSION = ((6211,), "2025-03-12")
 
+@dataclass(frozen=True)
+class Exclusion:
+    """Merchant category codes that earn no cashback from a day on."""
+
+    codes: tuple[int, ...]
+    first_day: date
+
+    def spares(self) -> str:
+        """SQL: the row is not caught. An unreadable code or a missing time never is."""
+        listed = f"try_cast(mcc AS int) IN ({', '.join(map(str, self.codes))})"
+        return f"({listed} AND value_date_time >= TIMESTAMP_NTZ '{self.first_day}') IS NOT TRUE"
+
+
+@dataclass(frozen=True)
+class Tariff:
+    """Rates are shares of the amount and fees are per transaction. The defaults are the terms in force.
+
+    ``payout_exclusions`` apply to cashback paid, but not to the estimate of what could be earned.
+    """
+
+    assumed_interchange_rate: Decimal = Decimal("0.0158")
+    paypoint_rate: Decimal = Decimal("0.03")
+    post_office_fee: Decimal = Decimal("1")
+    withdrawal_fee: Decimal = Decimal("1")
+    transfer_fee: Decimal = Decimal("0.2")
+    top_up_rate: Decimal = Decimal("0.005")
+    top_up_minimum_fee: Decimal = Decimal("2.5")
+    cashback_rate: Decimal = Decimal("0.005")
+    general_exclusions: tuple[Exclusion, ...] = (Exclusion((6012, 9311, 9399), date(2023, 10, 24)),)
+    payout_exclusions: tuple[Exclusion, ...] = (Exclusion((6211,), date(2025, 3, 12)),)
+
+
+CASHBACK_PLAN = "Plus_with_cashback"
 ON_CASHBACK_PLAN = f"(plan_name <=> {sql_text(CASHBACK_PLAN)})"
 
 _WITHDRAWAL = of_type("CASH_WITHDRAWAL")
 _TRANSFER = of_type(*SCHEME_TYPES, "DIRECT_DEBIT", "DIRECT_DEBIT_REFUND", "DIRECT_DEBIT_REFUND_REVERSAL")
 
 
-def house_revenue() -> Column:
+def house_revenue(tariff: Tariff = Tariff()) -> Column:
     """The first tariff line that applies; null if none does. Needs ``amt_interchange_val``."""
-    top_up_fee = f"nvl2(amount_amount, greatest({TOP_UP_RATE} * amount_amount, {TOP_UP_MINIMUM_FEE}), NULL)"
+    top_up_fee = f"greatest({tariff.top_up_rate} * amount_amount, {tariff.top_up_minimum_fee})"
     return F.expr(
         first_that_holds(
-            (PURCHASE, f"coalesce(amt_interchange_val, {ASSUMED_INTERCHANGE_RATE} * amount_amount)"),
-            ("local_instrument = 'PAYPOINT'", f"{PAYPOINT_RATE} * abs(amount_amount)"),
-            (f"{AT_POST_OFFICE} AND card_auth_type != 'CHIP'", POST_OFFICE_FEE),
-            (_WITHDRAWAL, WITHDRAWAL_FEE),
-            (_TRANSFER, TRANSFER_FEE),
-            (f"{TOP_UP} AND {NAMED_CHANNEL} IS NOT TRUE", top_up_fee),
+            (PURCHASE, f"coalesce(amt_interchange_val, {tariff.assumed_interchange_rate} * amount_amount)"),
+            ("local_instrument = 'PAYPOINT'", f"{tariff.paypoint_rate} * abs(amount_amount)"),
+            (f"{AT_POST_OFFICE} AND card_auth_type != 'CHIP'", str(tariff.post_office_fee)),
+            (_WITHDRAWAL, str(tariff.withdrawal_fee)),
+            (_TRANSFER, str(tariff.transfer_fee)),
+            (f"{TOP_UP} AND {NAMED_CHANNEL} IS NOT TRUE", f"nvl2(amount_amount, {top_up_fee}, NULL)"),
         )
     )
 
@@ -54,21 +76,16 @@ def revenue_category() -> Column:
     )
 
 
-def potential_cashback() -> Column:
+def potential_cashback(tariff: Tariff = Tariff()) -> Column:
     """What a card purchase would earn on the cashback plan; 0 for other transactions."""
-    return _cashback(PURCHASE, _escapes(*GENERAL_EXCLUSION))
+    return _cashback(tariff)
 
 
-def actual_cashback() -> Column:
+def actual_cashback(tariff: Tariff = Tariff()) -> Column:
     """What a card purchase earns on the company's plan. Needs ``plan_name``."""
-    return _cashback(PURCHASE, ON_CASHBACK_PLAN, _escapes(*GENERAL_EXCLUSION), _escapes(*PAYOUT_EXCLUSION))
-
-
-def _cashback(*conditions: str) -> Column:
-    return F.expr(f"IF({' AND '.join(conditions)}, {CASHBACK_RATE} * abs(amount_amount), 0)")
+    return _cashback(tariff, ON_CASHBACK_PLAN, *map(Exclusion.spares, tariff.payout_exclusions))
 
 
-def _escapes(codes: tuple[int, ...], first_day: str) -> str:
-    """An exclusion does not catch the row; an unreadable code or a missing time is never caught."""
-    listed = f"try_cast(mcc AS int) IN ({', '.join(map(str, codes))})"
-    return f"({listed} AND value_date_time >= TIMESTAMP_NTZ '{first_day}') IS NOT TRUE"
+def _cashback(tariff: Tariff, *conditions: str) -> Column:
+    earns = " AND ".join([PURCHASE, *conditions, *map(Exclusion.spares, tariff.general_exclusions)])
+    return F.expr(f"IF({earns}, {tariff.cashback_rate} * abs(amount_amount), 0)")

@@ -19,8 +19,3 @@ def hour_of(column: str) -> Column:
 
 def epoch_micros(column: str) -> Column:
     return F.expr(f"bigint(CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(19,6)) * 1000000)")
-
-
-def as_instant(column: str) -> Column:
-    """The timestamp as an instant, the only type that stream watermarks accept."""
-    return F.timestamp_micros(epoch_micros(column))

@@ -1,8 +1,9 @@
 """Joins from a large table to lookup tables that survive hot and null keys."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,6 +42,24 @@ def key_filter(
     return lambda table, column: table.join(F.broadcast(hashes), F.expr(f"xxhash64({column}) = _hash"), "left_semi")
 
 
+def covering_ranges(batch: DataFrame, column: str, max_ranges: int = 32, cells: int = 4096) -> Column:
+    """A condition of a few ranges that holds for all of a batch's whole numbers, and for null.
+
+    Unlike a join, it reaches the statistics of Parquet files. The widest gaps between the numbers are left out.
+    """
+    value = F.col(column)
+    least, greatest = batch.agg(F.min(value), F.max(value)).first()
+    if least is None:
+        return value.isNull()
+    cell = F.shiftright(value.cast("long"), ((greatest - least) // cells).bit_length())
+    spans = batch.dropna(subset=column).groupBy(cell).agg(F.min(value), F.max(value))
+    filled = sorted(row[1:] for row in spans.collect())
+    by_gap = sorted(range(1, len(filled)), key=lambda at: filled[at - 1][1] - filled[at][0])
+    edges = [0, *sorted(by_gap[: max_ranges - 1]), len(filled)]
+    ranges = (f"`{column}` >= {filled[at][0]} AND `{column}` <= {filled[end - 1][1]}" for at, end in pairwise(edges))
+    return value.isNull() | F.expr(" OR ".join(ranges))
+
+
 def widen(
     rows: DataFrame, key: str, using: Sequence[str], lookups: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

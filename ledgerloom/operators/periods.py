@@ -20,12 +20,14 @@ def period_at(
     start: str,
     end: str,
     tie_break: str,
+    beside: DataFrame | None = None,
     list_limit: int = 64,
 ) -> DataFrame:
     """Add ``period``, a struct of the columns of ``periods``, and ``period_count`` to every row.
 
     A period of the row's key applies if ``start`` < ``at`` < ``end``; a null end is open. Of those
     that apply, the one with the latest start and then the greatest ``tie_break`` is given.
+    The columns of ``beside``, which has one row per key, are looked up in the same step.
 
     A key's periods are gathered in one list if they number ``list_limit`` at most, which makes this
     a single lookup. Keys with more go through time cells, so rows are never paired with all the
@@ -37,12 +39,12 @@ def period_at(
     )
     crowded = valid.groupBy(key).count().where(f"count > {list_limit}")
     if crowded.isEmpty():
-        return _through_lists(rows, valid, key, at, start, end)
+        return _through_lists(rows, valid, beside, key, at, start, end)
 
     sized = lookup(valid, crowded, [key])
     moments = rows.select(key, at).distinct().join(crowded, key, "left_semi")
     found = _through_cells(moments, sized.where("count IS NOT NULL"), key, at, start, end)
-    listed = _through_lists(rows, sized.where("count IS NULL"), key, at, start, end)
+    listed = _through_lists(rows, sized.where("count IS NULL"), beside, key, at, start, end)
     return (
         lookup(listed, found, [key, at])
         .withColumn("period", F.coalesce("_period", "period"))
@@ -51,8 +53,14 @@ def period_at(
     )
 
 
-def _through_lists(rows: DataFrame, periods: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
-    lists = periods.groupBy(key).agg(F.collect_list("period").alias("_periods"))
+def _through_lists(
+    rows: DataFrame, periods: DataFrame, beside: DataFrame | None, key: str, at: str, start: str, end: str
+) -> DataFrame:
+    gathered = [F.collect_list("period").alias("_periods")]
+    if beside is not None:
+        periods = periods.unionByName(beside, allowMissingColumns=True)
+        gathered += [F.first(name, ignorenulls=True).alias(name) for name in beside.columns if name != key]
+    lists = periods.groupBy(key).agg(*gathered)
     applies = f"p.{start} < {at} AND (p.{end} IS NULL OR p.{end} > {at})"
     return (
         lookup(rows, lists, [key])

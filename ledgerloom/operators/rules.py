@@ -1,10 +1,10 @@
 """Classifying rows by a pack of ordered keyword rules that is kept as data."""
 
 import csv
+import io
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,13 +46,10 @@ class Rule:
         return Keywords(**{_TEXT_MODES[self.mode]: [self.term]}).found_in(lowered)
 
 
-def read_rules(path: str | Path) -> list[Rule]:
-    """Read a pack from a CSV file with the header ``flag,priority,mode,term,value``."""
-    with open(path, newline="", encoding="utf-8-sig") as lines:
-        return [
-            Rule(row["flag"], int(row["priority"]), row["mode"], row["term"], int(row["value"]))
-            for row in csv.DictReader(lines)
-        ]
+def parse_rules(text: str) -> list[Rule]:
+    """Read a pack from CSV text with the header ``flag,priority,mode,term,value``."""
+    rows = csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    return [Rule(row["flag"], int(row["priority"]), row["mode"], row["term"], int(row["value"])) for row in rows]
 
 
 def apply_rules(rows: DataFrame, key: str, rules: Iterable[Rule], compile_limit: int = 100) -> DataFrame:

@@ -9,16 +9,19 @@ from ledgerloom.functions import flags, kinds, pricing
 from ledgerloom.functions.balances import cleared_balance
 from ledgerloom.functions.description import description
 from ledgerloom.functions.expressions import sql_time
-from ledgerloom.operators.lookup import widen
+from ledgerloom.functions.pricing import Tariff
 from ledgerloom.plans.ledger import lookups
 from ledgerloom.plans.ledger.columns import CLASSIFIED, UNPUBLISHED
-from ledgerloom.plans.ledger.enrich import with_account_details
+from ledgerloom.plans.ledger.current import latest
+from ledgerloom.plans.ledger.enrich import with_statement
 from ledgerloom.sources.tables import Sources
+from ledgerloom.workspace import materialize
 
 _LOOKUP_KEYS = (
-    "exchange_id", "transaction_id", "transaction_reference", "company_id", "value_date_time", "account_id",
-    "card_identification", "card_serial_no",
+    "ledger_id", "exchange_id", "transaction_id", "transaction_reference", "company_id", "value_date_time",
+    "account_id", "card_identification", "card_serial_no",
 )
+_KIND_AND_TIME = ("status", "issuer", "txn_type", "credit_debit_indicator", "amount_amount", "booking_date_time")
 
 
 def with_flags(rows: DataFrame, *names: str) -> DataFrame:
@@ -47,48 +50,62 @@ def with_turnover(rows: DataFrame, sources: Sources, *more_flags: str) -> DataFr
     return with_flags(rows.withColumn("new_balance_amount", cleared_balance()), "is_turnover", *more_flags)
 
 
+def classify_ledger(sources: Sources, run_time: datetime, tariff: Tariff = Tariff()) -> DataFrame:
+    """The classified table straight from the ledger's versions, without storing the enriched one first.
+
+    The few columns that lookups need are deduplicated once and stored; the wide rows are read once more.
+    """
+    sources.verify(lookups.SOURCE_TABLES)
+    current = latest(sources["ledger_transactions"])
+    narrow = materialize(current.select(*_LOOKUP_KEYS, *_KIND_AND_TIME))
+    keys = narrow.where(kinds.CLEARED).select(*_LOOKUP_KEYS)
+    keys = lookups.with_payment_details(keys, sources["service_transactions"], sources["transaction_categories"])
+    found = _looked_up(keys, sources, card_uses=narrow, debits=narrow)
+    return _classified(with_statement(current.where(kinds.CLEARED)), found, run_time, tariff)
+
+
 def classify(
     enriched: DataFrame,
     sources: Sources,
     run_time: datetime,
+    tariff: Tariff = Tariff(),
     *,
-    batch: DataFrame | None = None,
-    debits_after: datetime | None = None,
+    purchases: DataFrame | None = None,
+    debits: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per cleared transaction of the enriched table.
-
-    ``batch`` limits the result to some of its rows. ``debits_after`` limits the card debits that
-    open a reference to the card network's records. A card's first purchase is always sought in the
-    whole enriched table.
+    """One row per cleared transaction among the ``enriched`` rows.
 
-    A full build need not store that table first: rows that have been through ``with_statement``
-    will do, and get their account details along with the other lookups.
+    If these are only a batch, ``purchases`` must hold all purchases by the batch's cards, and ``debits``
+    the card debits that open a reference to the card network's records.
     """
-    taken = (enriched if batch is None else batch).where(kinds.CLEARED)
-    if batch is not None:
-        sources = lookups.sources_for_batch(sources, taken)
-
-    def looked_up(keys: DataFrame) -> DataFrame:
-        """The lookups that add the fewest bytes go first, since later shuffles carry what they add."""
-        keys = lookups.with_source_amount(keys, sources["exchange_rates"])
-        keys = lookups.with_first_purchase(keys, enriched)
-        keys = lookups.with_card_record(keys, sources["accounts"])
-        keys = lookups.with_category(keys, sources["transaction_categories"])
-        keys = lookups.with_plan(keys, sources["company_plans"])
-        keys = lookups.with_owner(keys, sources["companies"], sources["members"])
-        keys = lookups.with_clearing(keys, loaded_since(enriched, debits_after), sources["card_clearings"])
-        return keys if "account_number" in enriched.columns else with_account_details(keys, sources)
-
-    flagged = with_flags(widen(taken, "ledger_id", _LOOKUP_KEYS, looked_up), *flags.CONDITIONS, *flags.COMBINED)
+    taken = enriched.where(kinds.CLEARED)
+    keys = lookups.with_category(taken.select(*_LOOKUP_KEYS), sources["transaction_categories"])
+    card_uses = enriched if purchases is None else taken.unionByName(purchases)
+    found = _looked_up(keys, sources, card_uses, enriched if debits is None else debits)
+    return _classified(taken, found, run_time, tariff)
+
+
+def _looked_up(keys: DataFrame, sources: Sources, card_uses: DataFrame, debits: DataFrame) -> DataFrame:
+    """The lookups that add the fewest bytes go first, since later shuffles carry what they add."""
+    keys = lookups.with_source_amount(keys, sources["exchange_rates"])
+    keys = lookups.with_plan(keys, sources["company_plans"], lookups.owners(sources["companies"], sources["members"]))
+    keys = lookups.with_card_and_account(keys, card_uses, sources["accounts"])
+    return lookups.with_clearing(keys, debits, sources["card_clearings"])
+
+
+def _classified(rows: DataFrame, found: DataFrame, run_time: datetime, tariff: Tariff) -> DataFrame:
+    """Join what the lookups found to the wide rows, which thus move once at most, and apply the rules."""
+    known = set(rows.columns) - {"ledger_id"}
+    flagged = with_flags(rows.join(found.drop(*known), "ledger_id"), *flags.CONDITIONS, *flags.COMBINED)
     priced = flagged.withColumns(
         {
             "amount": kinds.signed_amount(),
             "is_contactless": kinds.is_contactless(),
             "transaction_category": kinds.transaction_category(),
-            "house_revenue": pricing.house_revenue(),
+            "house_revenue": pricing.house_revenue(tariff),
             "revenue_category": pricing.revenue_category(),
-            "actual_cashback": pricing.actual_cashback(),
-            "potential_cashback": pricing.potential_cashback(),
+            "actual_cashback": pricing.actual_cashback(tariff),
+            "potential_cashback": pricing.potential_cashback(tariff),
             "inserted_at": F.expr(sql_time(run_time)),
         }
     )
@@ -98,8 +115,3 @@ def classify(
 def publish(classified: DataFrame) -> DataFrame:
     """The published model: the classified table without account numbers and specialist flags."""
     return classified.drop(*UNPUBLISHED)
-
-
-def loaded_since(rows: DataFrame, mark: datetime | None, column: str = "transaction_loaded_at") -> DataFrame:
-    """The rows loaded strictly after ``mark``, or all without one. As a literal, it reaches the file scan."""
-    return rows if mark is None else rows.where(f"{column} > {sql_time(mark)}")

@@ -1,10 +1,14 @@
 """The columns of the ledger tables, on which their readers rely."""
 
-# The enriched columns that the ready-made queries show of a stored table.
+# The columns that the ready-made queries show of a stored table.
 MAIN_ENRICHED = (
     "ledger_id", "transaction_loaded_at", "status", "amount_amount", "service_transaction_type",
     "account_number", "description", "new_balance_amount",
 )
+MAIN_CLASSIFIED = (
+    "cleared_transaction_id", "loaded_at", "amount", "description", "direction", "plan_name", "merchant_country",
+    "card_activation_date", "house_revenue", "is_turnover", "actual_cashback", "inserted_at",
+)
 
 # The columns of the classified table, in order. "x AS y" gives x under the name y. The constant ones
 # are no longer filled, but older reports still read them.

@@ -10,7 +10,7 @@ from ledgerloom.functions.description import description
 from ledgerloom.functions.expressions import sql_time
 from ledgerloom.operators.lookup import widen
 from ledgerloom.plans.ledger.current import latest
-from ledgerloom.plans.ledger.lookups import with_account_numbers, with_service_type
+from ledgerloom.plans.ledger.lookups import sources_for_batch, with_account_numbers, with_service_type
 from ledgerloom.sources.tables import Sources
 
 
@@ -23,12 +23,17 @@ def enrich(ledger: DataFrame, sources: Sources, run_time: datetime) -> DataFrame
         latest(ledger.drop("synced_at")),
         "ledger_id",
         ["transaction_id", "account_id"],
-        lambda keys: with_account_details(keys, sources),
+        lambda keys: _with_account_details(keys, sources),
     )
     return with_statement(rows).withColumn("inserted_at", F.expr(sql_time(run_time)))
 
 
-def with_account_details(rows: DataFrame, sources: Sources) -> DataFrame:
+def enrich_batch(batch: DataFrame, sources: Sources, run_time: datetime) -> DataFrame:
+    """Like ``enrich``, for rows so few that the lookup tables are worth thinning before they shuffle."""
+    return enrich(batch, sources_for_batch(sources, batch, "service_transactions", "accounts"), run_time)
+
+
+def _with_account_details(rows: DataFrame, sources: Sources) -> DataFrame:
     """The enrichment that takes lookups: the payment service's type and the account's numbers."""
     return with_account_numbers(with_service_type(rows, sources["service_transactions"]), sources["accounts"])
 

@@ -3,27 +3,35 @@
 Each lookup side is first reduced to one row per key, so no step drops or multiplies transactions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.kinds import CARD_DEBIT, PURCHASE
+from ledgerloom.functions.times import epoch_micros
 from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.operators.periods import period_at
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.sources.tables import Sources
 
-# The lookup tables that grow with the number of transactions: their key in the ledger, and in the table.
-_PER_TRANSACTION = {
+# The lookup tables that transactions refer to directly: their key in the ledger, and in the table.
+_KEYS = {
     "service_transactions": ("transaction_id", "transaction_id"),
     "transaction_categories": ("transaction_id", "transaction_id"),
     "exchange_rates": ("exchange_id", "exchange_id"),
     "card_clearings": ("transaction_reference", "txn_id"),
+    "accounts": ("account_id", "account_id"),
+    "company_plans": ("company_id", "company_id"),
+    "companies": ("company_id", "company_id"),
 }
+SOURCE_TABLES = ("ledger_transactions", *_KEYS, "members")
 
+CARD = ("account_id", "card_identification")
+ACCOUNT_NUMBERS = ("account_number", "sort_code", "external_account_number")
 
-def sources_for_batch(sources: Sources, batch: DataFrame) -> Sources:
-    """The sources with their per-transaction tables thinned to what a batch of ledger rows can look up."""
-    used = {table: keys for table, keys in _PER_TRANSACTION.items() if keys[0] in batch.columns}
+
+def sources_for_batch(sources: Sources, batch: DataFrame, *tables: str) -> Sources:
+    """The sources with these lookup tables, or all, thinned to what a batch of ledger rows can look up."""
+    used = {table: _KEYS[table] for table in tables or _KEYS}
     thin = key_filter(batch, sorted({ledger_key for ledger_key, _ in used.values()}))
     return sources.with_tables({table: thin(sources[table], key) for table, (_, key) in used.items()})
 
@@ -36,8 +44,7 @@ def with_service_type(rows: DataFrame, service_transactions: DataFrame) -> DataF
 
 
 def with_account_numbers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    numbers = accounts.select("account_id", "account_number", "sort_code", "external_account_number")
-    return lookup(rows, numbers, ["account_id"])
+    return lookup(rows, accounts.select("account_id", *ACCOUNT_NUMBERS), ["account_id"])
 
 
 def with_source_amount(rows: DataFrame, exchange_rates: DataFrame) -> DataFrame:
@@ -56,18 +63,41 @@ def with_category(rows: DataFrame, transaction_categories: DataFrame) -> DataFra
     return lookup(rows, chosen, ["transaction_id"])
 
 
+def with_payment_details(rows: DataFrame, service_transactions: DataFrame, categories: DataFrame) -> DataFrame:
+    """What ``with_service_type`` and ``with_category`` add, by one aggregation and one join."""
+    services = service_transactions.select(
+        "transaction_id",
+        F.struct(
+            (-epoch_micros("transaction_loaded_at")).alias("age"),
+            F.isnull("service_transaction_type").alias("is_unknown"),
+            "service_transaction_type",
+        ).alias("service"),
+    )
+    both = services.unionByName(categories, allowMissingColumns=True)
+    details = both.groupBy("transaction_id").agg(
+        F.expr("min(service).service_transaction_type AS service_transaction_type"),
+        F.min("category_name").alias("category"),
+    )
+    return lookup(rows, details, ["transaction_id"])
+
+
 def with_owner(rows: DataFrame, companies: DataFrame, members: DataFrame) -> DataFrame:
     """Add the company owner's ``member_id`` and ``last_name``.
 
     The two small tables are joined first, so the transactions go through one join instead of two.
     """
-    names = members.select("member_id", "last_name")
-    owners = lookup(companies.select("company_id", "member_id"), names, ["member_id"])
-    return lookup(rows, owners, ["company_id"])
+    return lookup(rows, owners(companies, members), ["company_id"])
+
+
+def owners(companies: DataFrame, members: DataFrame) -> DataFrame:
+    return lookup(companies.select("company_id", "member_id"), members.select("member_id", "last_name"), ["member_id"])
 
 
-def with_plan(rows: DataFrame, company_plans: DataFrame) -> DataFrame:
-    """Add the plan that the company was on at clearing time, and how many periods covered that time."""
+def with_plan(rows: DataFrame, company_plans: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+    """Add the plan that the company was on at clearing time, and how many periods covered that time.
+
+    The columns of ``beside``, which has one row per company, come along in the same join.
+    """
     found = period_at(
         rows,
         company_plans,
@@ -76,6 +106,7 @@ def with_plan(rows: DataFrame, company_plans: DataFrame) -> DataFrame:
         start="plan_start_at",
         end="plan_end_at",
         tie_break="subscription_id",
+        beside=beside,
     )
     named = found.selectExpr("*", "period.plan_id", "period.plan_name", "period_count AS matching_plans")
     return named.drop("period", "period_count")
@@ -109,12 +140,6 @@ def first_purchases(transactions: DataFrame, card_column: str, name: str) -> Dat
     return by_card.agg(F.min("booking_date_time").alias(name))
 
 
-def with_first_purchase(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the time of the card's first purchase among ``transactions``, as ``card_activation_date``."""
-    first = first_purchases(transactions, "card_identification", "card_activation_date")
-    return lookup(rows, first, ["account_id", "card_identification"])
-
-
 def card_records(accounts: DataFrame) -> DataFrame:
     """One row per account and serial number. A reissued card is listed again, and its last entry counts."""
     entries = accounts.selectExpr("account_id", "posexplode(cards) AS (place, card)").selectExpr(
@@ -128,6 +153,25 @@ def card_records(accounts: DataFrame) -> DataFrame:
     return first_per_key(numbered, ["account_id", "card_serial_no"], [F.desc("place")]).drop("place")
 
 
-def with_card_record(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the card's recorded activation time and status."""
-    return lookup(rows, card_records(accounts), ["account_id", "card_serial_no"])
+def with_card_and_account(rows: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the account's numbers, the card's record, and its first purchase among ``transactions``.
+
+    All three are worked out once per card in ``transactions``, which must include the ``rows``. So the
+    rows themselves go through one join.
+    """
+    card = [*CARD, "card_serial_no"]
+    is_card_purchase = F.expr(f"{PURCHASE} AND account_id IS NOT NULL AND card_identification IS NOT NULL")
+    bought_at = F.when(is_card_purchase, F.col("booking_date_time"))
+    first_purchase = F.min(F.min(bought_at)).over(Window.partitionBy(*CARD))
+    cards = transactions.groupBy(card).agg(first_purchase.alias("card_activation_date"))
+    # A struct equals another with nulls in the same places, so a row without a card still finds its account.
+    key = F.struct(*card).alias("_card")
+    last_entry = F.expr("try_element_at(filter(cards, entry -> entry.serial_number = card_serial_no), -1)")
+    details = lookup(cards, accounts, ["account_id"]).select(
+        key,
+        "card_activation_date",
+        last_entry.card_activation_date.alias("actual_card_activation_date"),
+        last_entry.card_status.alias("card_status"),
+        *ACCOUNT_NUMBERS,
+    )
+    return lookup(rows.select("*", key), details, ["_card"]).drop("_card")

@@ -2,7 +2,7 @@
 
 The narrow ones show a single part of a model, built from the same steps as the model itself, and
 read only the columns and lookups that this part needs. "Cleared" means that a transaction's latest
-version is cleared and issued by the bank.
+version is cleared and issued by the bank. Those that store tables use a new folder unless given ``out``.
 """
 
 from collections.abc import Sequence
@@ -14,21 +14,31 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import balances, kinds, pricing
 from ledgerloom.functions.description import description
-from ledgerloom.operators.rules import apply_rules, read_rules
+from ledgerloom.functions.pricing import Tariff
+from ledgerloom.operators.rules import apply_rules, parse_rules
 from ledgerloom.plans.ledger import lookups
-from ledgerloom.plans.ledger.classify import classify, publish, with_flags, with_turnover
-from ledgerloom.plans.ledger.columns import MAIN_ENRICHED
+from ledgerloom.plans.ledger.classify import classify_ledger, publish, with_flags, with_turnover
+from ledgerloom.plans.ledger.columns import MAIN_CLASSIFIED, MAIN_ENRICHED
 from ledgerloom.plans.ledger.current import cleared, latest
-from ledgerloom.plans.ledger.enrich import enrich, with_statement
+from ledgerloom.plans.ledger.enrich import enrich
 from ledgerloom.plans.ledger.refresh import refresh, summary
 from ledgerloom.plans.ledger.warehouse import Warehouse
-from ledgerloom.plans.run_times import INCREMENTAL_RUN_TIMES, RUN_TIME
+from ledgerloom.plans.run_times import INCREMENTAL_RUN_TIMES, REBUILD_TIME, RUN_TIME
+from ledgerloom.sources.files import read_text
 from ledgerloom.sources.stored import Layout, StoredTable
 from ledgerloom.sources.tables import Environment, Sources
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import materialize, new_folder
 
 EXAMPLE_RULES = Path(__file__).with_name("example_rules.csv")
 
+# The tariff from before one more kind of merchant was excluded from cashback.
+EARLIER_TARIFF = Tariff(payout_exclusions=())
+
+_CARD_USE = (
+    "ledger_id", "status", "issuer", "txn_type", "credit_debit_indicator", "booking_date_time", *lookups.CARD,
+    "card_serial_no",
+)
+
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir)["ledger_transactions"]
@@ -38,13 +48,23 @@ def _flags(rows: DataFrame, *names: str) -> DataFrame:
     return with_flags(rows, *names).select("ledger_id", *names)
 
 
-def _enriched_by_runs(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Warehouse:
-    warehouse = Warehouse(Sources(spark, data_dir), new_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, data_dir: str, out: str | None, tariff: Tariff = Tariff()) -> Warehouse:
+    return Warehouse(Sources(spark, data_dir), out or new_folder(spark, "warehouse"), tariff)
+
+
+def _enriched_by_runs(warehouse: Warehouse, run_times: Sequence[datetime]) -> Warehouse:
     for run_time in run_times:
         warehouse.as_of(run_time).update_enriched(run_time)
     return warehouse
 
 
+def _classified_by_runs(warehouse: Warehouse, run_times: Sequence[datetime]) -> Warehouse:
+    warehouse.sources.verify(lookups.SOURCE_TABLES)
+    for run_time in run_times:
+        _enriched_by_runs(warehouse, [run_time]).update_classified(run_time)
+    return warehouse
+
+
 def enrich_ledger_full(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole enriched table: each transaction with account numbers, statement text and balance."""
     sources = Sources(spark, data_dir)
@@ -53,8 +73,7 @@ def enrich_ledger_full(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def classify_cleared_full(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole classified table: each cleared transaction with lookups, flags, revenue and cashback."""
-    sources = Sources(spark, data_dir)
-    return classify(with_statement(latest(sources["ledger_transactions"])), sources, run_time)
+    return classify_ledger(Sources(spark, data_dir), run_time)
 
 
 def publish_cleared_transactions(
@@ -136,8 +155,8 @@ def card_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cleared transaction, its card's first purchase time, recorded activation and status."""
     sources = Sources(spark, data_dir)
     current = latest(sources["ledger_transactions"])
-    rows = lookups.with_first_purchase(current.where(kinds.CLEARED), current)
-    rows = lookups.with_card_record(rows, sources["accounts"])
+    current = materialize(current.select(*_CARD_USE))
+    rows = lookups.with_card_and_account(current.where(kinds.CLEARED), current, sources["accounts"])
     return rows.select("ledger_id", "card_activation_date", "actual_card_activation_date", "card_status")
 
 
@@ -225,47 +244,65 @@ def telephone_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_rule_pack(spark: SparkSession, data_dir: str, rules_csv: str | Path = EXAMPLE_RULES) -> DataFrame:
     """Classify cleared transactions by a CSV file of ordered rules, and show which rule decided."""
     rows = cleared(_ledger(spark, data_dir)).withColumn("description", description())
-    return apply_rules(rows, "ledger_id", read_rules(rules_csv))
+    return apply_rules(rows, "ledger_id", parse_rules(read_text(spark, rules_csv)))
 
 
 def enrich_ledger_incremental(
-    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES, out: str | None = None
 ) -> DataFrame:
     """Fill a new enriched table by one incremental run per run time, and show its main columns."""
-    return _enriched_by_runs(spark, data_dir, run_times).enriched.read().select(*MAIN_ENRICHED, "inserted_at")
+    warehouse = _enriched_by_runs(_warehouse(spark, data_dir, out), run_times)
+    return warehouse.enriched.read().select(*MAIN_ENRICHED, "inserted_at")
 
 
 def enrich_ledger_backfill(
-    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES, out: str | None = None
 ) -> DataFrame:
     """Follow the incremental runs with a backfill of the rows that turned up late, and show the mended table."""
-    warehouse = _enriched_by_runs(spark, data_dir, run_times)
+    warehouse = _enriched_by_runs(_warehouse(spark, data_dir, out), run_times)
     warehouse.backfill_enriched(run_times[-1])
     return warehouse.enriched.read().select(*MAIN_ENRICHED)
 
 
 def classify_cleared_incremental(
-    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENTAL_RUN_TIMES, out: str | None = None
 ) -> DataFrame:
     """Fill a new classified table by a run after each enrichment run, and show its main columns."""
-    warehouse = Warehouse(Sources(spark, data_dir), new_folder(spark, "warehouse"))
-    for run_time in run_times:
-        warehouse.as_of(run_time).update_enriched(run_time)
-        warehouse.update_classified(run_time)
-    return warehouse.classified.read().select(
-        "cleared_transaction_id", "loaded_at", "amount", "description", "direction", "plan_name",
-        "merchant_country", "card_activation_date", "house_revenue", "is_turnover", "actual_cashback",
-        "inserted_at",
+    return _classified_by_runs(_warehouse(spark, data_dir, out), run_times).classified.read().select(*MAIN_CLASSIFIED)
+
+
+def ledger_full_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = REBUILD_TIME,
+    tariff: Tariff = Tariff(),
+    out: str | None = None,
+) -> DataFrame:
+    """Rebuild a warehouse from all history, and show which transactions were added, removed or repriced.
+
+    If ``out`` holds no warehouse yet, incremental runs under the earlier tariff fill one first.
+    """
+    warehouse = _warehouse(spark, data_dir, out, tariff)
+    if not warehouse.classified.exists():
+        _classified_by_runs(Warehouse(warehouse.sources, warehouse.root, EARLIER_TARIFF), INCREMENTAL_RUN_TIMES)
+    key, *shown = MAIN_CLASSIFIED
+    before = warehouse.classified.read().selectExpr(key, "actual_cashback AS previous_actual_cashback", "true AS was")
+    warehouse.rebuild(run_time)
+    change = "CASE WHEN was IS NULL THEN 'added' WHEN inserted_at IS NULL THEN 'removed' ELSE 'rebuilt' END AS change"
+    return before.join(warehouse.classified.read(), key, "full").selectExpr(
+        key, change, "previous_actual_cashback", *shown
     )
 
 
-def ledger_refresh_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def ledger_refresh_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, out: str | None = None
+) -> DataFrame:
     """Refresh a new warehouse and describe its tables. The data folder's name is the environment's.
 
     The refresh is stopped after the first table and started again, which must make no difference.
     """
     parent, slash, name = str(data_dir).rstrip("/").rpartition("/")
-    environment = Environment(name, parent + slash + "{env}", new_folder(spark, "warehouse") + "/{env}")
+    environment = Environment(name, parent + slash + "{env}", (out or new_folder(spark, "warehouse")) + "/{env}")
     refresh(spark, environment, run_time, stop_after="enriched")
     return summary(refresh(spark, environment, run_time))
 
@@ -275,19 +312,24 @@ def partitioned_clustered_write(
     data_dir: str,
     partition_by: str = "booking_date_time",
     cluster_by: Sequence[str] = ("booking_date_time", "local_instrument", "txn_type", "account_id"),
+    grain: str = "month",
+    out: str | None = None,
 ) -> DataFrame:
-    """Store cleared transactions in clustered monthly partitions, and describe each as read back."""
-    layout = Layout(cluster_by, partition_by, grain="month", partition_name="booking_month")
-    table = StoredTable(spark, new_folder(spark, "cleared"), layout)
+    """Store cleared transactions in clustered partitions, and describe each as read back.
+
+    The report gives the first and last value of ``partition_by``, under names that suit the default.
+    """
+    layout = Layout(cluster_by, partition_by, grain, partition_name=f"booking_{grain}")
+    table = StoredTable(spark, out or new_folder(spark, "cleared"), layout)
     table.replace(cleared(_ledger(spark, data_dir)))
     return (
         table.read()
-        .select("booking_month", "booking_date_time", "account_id", "_metadata.file_name")
-        .groupBy("booking_month")
+        .select(layout.partition_name, partition_by, "account_id", "_metadata.file_name")
+        .groupBy(layout.partition_name)
         .agg(
             F.count("*").alias("row_count"),
-            F.min("booking_date_time").alias("first_booked_at"),
-            F.max("booking_date_time").alias("last_booked_at"),
+            F.min(partition_by).alias("first_booked_at"),
+            F.max(partition_by).alias("last_booked_at"),
             F.count_distinct("account_id").alias("account_count"),
             F.count_distinct("file_name").alias("file_count"),
         )

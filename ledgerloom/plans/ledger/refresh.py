@@ -2,10 +2,13 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.pricing import Tariff
 from ledgerloom.operators.columns import union_all
+from ledgerloom.plans.ledger.lookups import SOURCE_TABLES
 from ledgerloom.plans.ledger.warehouse import Warehouse
 from ledgerloom.plans.quality.suite import freshness_report, suite_report
 from ledgerloom.sources.stored import StoredTable
@@ -13,11 +16,6 @@ from ledgerloom.sources.tables import Environment
 
 log = logging.getLogger(__name__)
 
-SOURCE_TABLES = (
-    "ledger_transactions", "service_transactions", "accounts", "exchange_rates", "card_clearings",
-    "company_plans", "transaction_categories", "companies", "members",
-)
-
 # The models in build order, each with its load time and payment reference columns.
 MODELS = {
     "enriched": ("transaction_loaded_at", "transaction_reference"),
@@ -33,25 +31,28 @@ def refresh(
     *,
     stop_after: str | None = None,
     backfill: bool = False,
+    rebuild: bool = False,
+    tariff: Tariff = Tariff(),
 ) -> Warehouse:
     """Bring an environment's tables up to ``run_time``, or only as far as the model ``stop_after``.
 
     A missing source or column raises ``SourceError`` before anything is written. Stale sources and
     failed tests are logged and stored as ``source_freshness`` and ``test_results`` beside the
     tables, and do not stop the run. After a stop, simply run again. With ``backfill``, the rows that
-    earlier runs missed for being late are loaded as well.
+    earlier runs missed for being late are loaded as well. With ``rebuild``, the tables are replaced from
+    all history, as is needed after a rule or the tariff has changed.
     """
     if stop_after is not None and stop_after not in MODELS:
         raise ValueError(f"stop_after must be one of {', '.join(MODELS)}")
     sources = environment.sources(spark)
     sources.verify(SOURCE_TABLES)
-    warehouse = Warehouse(sources, environment.warehouse)
+    warehouse = Warehouse(sources, environment.warehouse, tariff)
     _keep_report(freshness_report(sources, run_time), f"{warehouse.root}/source_freshness")
 
     updates = {
-        "enriched": lambda: warehouse.update_enriched(run_time),
-        "classified": lambda: warehouse.update_classified(run_time),
-        "published": warehouse.update_published,
+        "enriched": partial(warehouse.rebuild_enriched if rebuild else warehouse.update_enriched, run_time),
+        "classified": partial(warehouse.rebuild_classified if rebuild else warehouse.update_classified, run_time),
+        "published": warehouse.rebuild_published if rebuild else warehouse.update_published,
     }
     for model, update in updates.items():
         update()

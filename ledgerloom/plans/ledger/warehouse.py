@@ -1,4 +1,4 @@
-"""The three stored ledger tables and the incremental runs that bring each up to date.
+"""The three stored ledger tables, the incremental runs that bring each up to date, and full rebuilds.
 
 A run takes the rows loaded after the greatest load time in its table, or all rows if the table is
 absent or empty, and upserts them. The mark and the rows are stored by one write, so a run can be
@@ -10,12 +10,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import sql_time
-from ledgerloom.functions.kinds import CLEARED
+from ledgerloom.functions.kinds import CLEARED, PURCHASE
+from ledgerloom.functions.pricing import Tariff
 from ledgerloom.operators.lookup import key_filter
-from ledgerloom.plans.ledger.classify import classify, loaded_since, publish
+from ledgerloom.plans.ledger.classify import classify, publish
 from ledgerloom.plans.ledger.current import latest
-from ledgerloom.plans.ledger.enrich import enrich
-from ledgerloom.plans.ledger.lookups import sources_for_batch
+from ledgerloom.plans.ledger.enrich import enrich, enrich_batch
+from ledgerloom.plans.ledger.lookups import CARD, sources_for_batch
 from ledgerloom.sources.stored import KeyedTable, Layout
 from ledgerloom.sources.tables import Sources
 from ledgerloom.workspace import materialize
@@ -23,49 +24,70 @@ from ledgerloom.workspace import materialize
 # How long after a card debit its clearing record is still looked for.
 CLEARING_LOOK_BACK = timedelta(days=7)
 
+ENRICHED_LAYOUT = Layout(cluster_by=("transaction_loaded_at", "ledger_id"))
 CLASSIFIED_LAYOUT = Layout(cluster_by=("transaction_at", "scheme_code", "transaction_type", "account_id"))
 
 
 class Warehouse:
-    """The enriched, classified and published tables under ``root``, and the sources that feed them."""
+    """The enriched, classified and published tables under ``root``, and the sources and tariff that feed them."""
 
-    def __init__(self, sources: Sources, root: str):
+    def __init__(self, sources: Sources, root: str, tariff: Tariff = Tariff()):
         self.sources = sources
         self.root = root
+        self.tariff = tariff
         spark, key = sources.spark, ["cleared_transaction_id"]
-        self.enriched = KeyedTable(spark, f"{root}/enriched", ["ledger_id"])
-        self.classified = KeyedTable(spark, f"{root}/classified", key, layout=CLASSIFIED_LAYOUT)
-        self.published = KeyedTable(spark, f"{root}/published", key)
+        self.enriched = KeyedTable(
+            spark, f"{root}/enriched", ["ledger_id"], layout=ENRICHED_LAYOUT, marked_by="transaction_loaded_at"
+        )
+        self.classified = KeyedTable(spark, f"{root}/classified", key, layout=CLASSIFIED_LAYOUT, marked_by="loaded_at")
+        self.published = KeyedTable(spark, f"{root}/published", key, marked_by="loaded_at")
 
     def as_of(self, moment: datetime) -> "Warehouse":
         """The same tables fed only by the ledger rows that were readable at ``moment``, to redo a past run."""
         readable = self.sources["ledger_transactions"].where(f"synced_at <= {sql_time(moment)}")
-        return Warehouse(self.sources.with_tables({"ledger_transactions": readable}), self.root)
+        return Warehouse(self.sources.with_tables({"ledger_transactions": readable}), self.root, self.tariff)
 
     def update_enriched(self, run_time: datetime) -> None:
-        mark = self.enriched.high_water_mark("transaction_loaded_at")
-        new_rows = loaded_since(self.sources["ledger_transactions"], mark)
-        sources = self.sources if mark is None else sources_for_batch(self.sources, new_rows)
-        self.enriched.upsert(enrich(new_rows, sources, run_time))
+        if (mark := self.enriched.high_water_mark()) is None:
+            self.rebuild_enriched(run_time)
+        else:
+            new_rows = self.sources["ledger_transactions"].where(f"transaction_loaded_at > {sql_time(mark)}")
+            self.enriched.upsert(enrich_batch(new_rows, self.sources, run_time))
 
     def update_classified(self, run_time: datetime) -> None:
         """Classify the newly enriched rows. A stored row stays even if it is no longer cleared."""
-        enriched, mark = self.enriched.read(), self.classified.high_water_mark("loaded_at")
-        if mark is None:
-            self.classified.upsert(classify(enriched, self.sources, run_time))
-            return
-        batch, look_back = loaded_since(enriched, mark), run_time - CLEARING_LOOK_BACK
-        self.classified.upsert(classify(enriched, self.sources, run_time, batch=batch, debits_after=look_back))
+        if (mark := self.classified.high_water_mark()) is None:
+            self.rebuild_classified(run_time)
+        else:
+            debits = self.enriched.read_since(run_time - CLEARING_LOOK_BACK)
+            self._classify_batch(self.enriched.read_since(mark), debits, run_time)
 
     def update_published(self) -> None:
-        mark = self.published.high_water_mark("loaded_at")
-        self.published.upsert(publish(loaded_since(self.classified.read(), mark, "loaded_at")))
+        self.published.upsert(publish(self.classified.read_since(self.published.high_water_mark())))
+
+    def rebuild_enriched(self, run_time: datetime) -> None:
+        self.enriched.replace(enrich(self.sources["ledger_transactions"], self.sources, run_time))
+
+    def rebuild_classified(self, run_time: datetime) -> None:
+        self.classified.replace(classify(self.enriched.read(), self.sources, run_time, self.tariff))
+
+    def rebuild_published(self) -> None:
+        self.published.replace(publish(self.classified.read()))
+
+    def rebuild(self, run_time: datetime) -> None:
+        """Replace all three tables from all history, so that a changed rule or tariff reaches old rows too.
+
+        Each table stays readable until its replacement is complete. Later runs continue from the new marks.
+        """
+        self.rebuild_enriched(run_time)
+        self.rebuild_classified(run_time)
+        self.rebuild_published()
 
     def backfill_enriched(self, run_time: datetime) -> None:
         """Upsert the transactions that the table lacks or holds in an older version, whenever they were loaded."""
         ledger, version = self.sources["ledger_transactions"], ["ledger_id", "transaction_loaded_at"]
         late = _not_yet_in(self.enriched.read(), ledger, latest(ledger.select(version)))
-        self.enriched.upsert(enrich(late, sources_for_batch(self.sources, late), run_time))
+        self.enriched.upsert(enrich_batch(late, self.sources, run_time))
 
     def backfill(self, run_time: datetime) -> None:
         """Carry the rows that turned up late through all three tables."""
@@ -76,11 +98,19 @@ class Warehouse:
         )
         cleared = enriched.where(CLEARED)
         late = _not_yet_in(classified_versions, cleared, cleared.select(classified_versions.columns))
-        self.classified.upsert(classify(enriched, self.sources, run_time, batch=late))
+        self._classify_batch(late, enriched, run_time)
         classified = self.classified.read()
         versions = classified.select("cleared_transaction_id", "loaded_at")
         self.published.upsert(publish(_not_yet_in(self.published.read(), classified, versions)))
 
+    def _classify_batch(self, batch: DataFrame, debits: DataFrame, run_time: datetime) -> None:
+        """Of all history, only the purchases by the batch's own cards get past the scan."""
+        card = f"struct({', '.join(CARD)})"
+        thin = key_filter(batch, [card, "transaction_reference"])
+        purchases = self.enriched.read_where(lambda rows: thin(rows.where(PURCHASE), card))
+        sources, debits = sources_for_batch(self.sources, batch), thin(debits, "transaction_reference")
+        self.classified.upsert(classify(batch, sources, run_time, self.tariff, purchases=purchases, debits=debits))
+
 
 def _not_yet_in(table: DataFrame, rows: DataFrame, versions: DataFrame) -> DataFrame:
     """The ``rows`` of those ``versions``, pairs of an id and a load time, that a table lacks.

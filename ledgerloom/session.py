@@ -16,9 +16,9 @@ TUNING = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the ``TUNING`` settings that the session has not chosen for itself."""
-    for name, value in TUNING.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply those of the settings that the session has not chosen for itself."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

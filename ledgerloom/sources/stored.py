@@ -2,32 +2,39 @@
 
 Every write is an ordinary Parquet write into a new numbered folder, followed by a short note in
 that folder. A folder without its note does not count, so a stopped write leaves the previous table
-readable. One job writes to a table at a time.
+readable. Each number is first claimed by an empty file in ``_started``, which lets the last one be
+found without listing the table's history. One job writes to a table at a time.
 """
 
 import json
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.expressions import in_utc, sql_time
 from ledgerloom.operators.columns import ColumnChanges, column_changes, conform, union_all
+from ledgerloom.operators.lookup import covering_ranges, key_filter
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.sources.folders import Folder
+from ledgerloom.workspace import materialize
+
+GRAINS = ("day", "week", "month", "quarter", "year")
 
 _NOTE = "_written.json"
+_STARTED = "_started"
 
 
 @dataclass(frozen=True)
 class Layout:
     """Physical layout: one folder per ``grain`` of a time column, rows ordered by the cluster columns.
 
-    ``grain`` is day, week, month, quarter or year. The partition's first day is stored in the
-    column ``partition_name``.
+    The partition's first day is stored in the column ``partition_name``.
     """
 
     cluster_by: Sequence[str] = ()
@@ -36,7 +43,7 @@ class Layout:
     partition_name: str = "partition_date"
 
     def __post_init__(self) -> None:
-        if self.grain not in ("day", "week", "month", "quarter", "year"):
+        if self.grain not in GRAINS:
             raise ValueError(f"cannot partition by {self.grain!r}")
 
     @property
@@ -64,28 +71,39 @@ class _Write:
     schema: StructType
     follows: str | None
     batch: int | None
+    mark: str | None
+
+    def reaches_beyond(self, moment: datetime) -> bool:
+        return self.mark is not None and datetime.fromisoformat(self.mark) > moment
+
+
+def _name(number: int) -> str:
+    return f"{number:010d}"
 
 
 class StoredTable:
     """A table that is written whole.
 
     A write may carry a ``batch`` number. One that is not above the last number applied is ignored,
-    which makes a replayed stream batch harmless.
+    which makes a replayed stream batch harmless. ``marked_by`` names a time column whose greatest value
+    each write records in its note.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), marked_by: str | None = None):
         self.spark = spark
         self.layout = layout
+        self.marked_by = marked_by
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         return bool(self._live_writes())
 
     def read(self) -> DataFrame:
-        writes = self._live_writes()
-        if not writes:
-            raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        return self._combine(writes)
+        return self._combine(self._required_writes())
+
+    def high_water_mark(self) -> datetime | None:
+        """The greatest value of ``marked_by``, from the notes alone; None without rows."""
+        return max((datetime.fromisoformat(write.mark) for write in self._live_writes() if write.mark), default=None)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self._write(rows, self._live_writes(), keep=0, batch=batch)
@@ -93,7 +111,7 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders that no new read uses. They can be deleted once running queries have ended."""
         live = [write.name for write in self._live_writes()]
-        earlier = (name for name in self._names() if live and name < live[-1])
+        earlier = (name for name in self._folder.names() if live and name.isdigit() and name < live[-1])
         return [f"{self._folder.path}/{name}" for name in earlier if name not in live]
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
@@ -104,13 +122,26 @@ class StoredTable:
     def _rows(self, write: _Write) -> DataFrame:
         return self.spark.read.schema(write.schema).parquet(f"{self._folder.path}/{write.name}")
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.isdigit()]
+    def _writes_started(self) -> int:
+        """Numbers are claimed without gaps, so doubling and then halving finds the last."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(f"{_STARTED}/{_name(number)}")
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _required_writes(self) -> list[_Write]:
+        if writes := self._live_writes():
+            return writes
+        raise FileNotFoundError(f"no table has been written at {self._folder.path}")
 
     def _live_writes(self) -> list[_Write]:
         """The last finished write and those that it builds on, oldest first."""
-        writes = []
-        name = next((name for name in reversed(self._names()) if self._folder.exists(f"{name}/{_NOTE}")), None)
+        writes, newest_first = [], map(_name, range(self._writes_started(), 0, -1))
+        name = next((name for name in newest_first if self._folder.exists(f"{name}/{_NOTE}")), None)
         while name:
             note = json.loads(self._folder.read_note(f"{name}/{_NOTE}"))
             writes.append(_Write(name, StructType.fromJson(note.pop("schema")), **note))
@@ -124,10 +155,18 @@ class StoredTable:
             batch = applied
         elif applied is not None and batch <= applied:
             return
-        name = f"{max(map(int, self._names()), default=0) + 1:010d}"
-        rows = self.layout.arrange(rows, across_files=keep == 0)
+        name = _name(self._writes_started() + 1)
+        self._folder.write_note(f"{_STARTED}/{name}", "")
+        rows, seen = self.layout.arrange(rows, across_files=keep == 0), Observation()
+        if self.marked_by:
+            rows = rows.observe(seen, F.max(self.marked_by).cast("string").alias("mark"))
         rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=self.layout.folders)
-        note = {"schema": rows.schema.jsonValue(), "follows": live[keep - 1].name if keep else None, "batch": batch}
+        note = {
+            "schema": rows.schema.jsonValue(),
+            "follows": live[keep - 1].name if keep else None,
+            "batch": batch,
+            "mark": seen.get["mark"] if self.marked_by else None,
+        }
         self._folder.write_note(f"{name}/{_NOTE}", json.dumps(note))
 
 
@@ -140,6 +179,7 @@ class KeyedTable(StoredTable):
 
     The last upsert of a key wins, unless ``newest_by`` names columns: then the row that is
     greatest in them wins, in whatever order rows arrive, and a row that comes again changes nothing.
+    An upsert must never lower a key's value of ``marked_by``.
     """
 
     def __init__(
@@ -150,9 +190,10 @@ class KeyedTable(StoredTable):
         *,
         newest_by: Sequence[str] = (),
         layout: Layout = Layout(),
+        marked_by: str | None = None,
         compact_after: int = 24,
     ):
-        super().__init__(spark, path, layout)
+        super().__init__(spark, path, layout, marked_by)
         self.key = list(key)
         self.newest_by = list(newest_by)
         self.compact_after = compact_after
@@ -183,15 +224,32 @@ class KeyedTable(StoredTable):
             keep = 0
         self._write(self._combine(writes[keep:]), writes, keep=keep)
 
+    def read_since(self, moment: datetime | None) -> DataFrame:
+        """The rows marked strictly after ``moment``, or all without one. Older writes are not opened."""
+        if moment is None:
+            return self.read()
+        writes = self._required_writes()
+        parts = [rows.where(f"{self.marked_by} > {sql_time(moment)}") for rows in self._conformed(writes)]
+        recent = [rows for write, rows in zip(writes, parts) if write.reaches_beyond(in_utc(moment))] or parts[-1:]
+        return self._winners(self._stacked(recent)) if len(recent) > 1 else recent[0]
+
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``keys``. Other rows are dropped at the scan, before any shuffle."""
-        stacked = self._stacked(self._conformed(self._live_writes()))
-        return self._winners(self._by_keys(stacked, keys, "left_semi"))
-
-    def high_water_mark(self, column: str) -> Any:
-        """The greatest stored value of a column that upserts never lower; None without rows."""
-        parts = [self._rows(write).select(column) for write in self._live_writes()]
-        return union_all(parts).agg(F.max(column)).first()[0] if parts else None
+        """The stored rows of the keys in ``keys``. Other rows are dropped at the scan, before any shuffle.
+
+        If the table is clustered by its whole-number key, only the stretches around those keys are read.
+        """
+        stacked = self._stacked(self._conformed(self._required_writes()))
+        if list(self.layout.cluster_by) == self.key[:1]:
+            stacked = stacked.where(covering_ranges(keys, self.key[0]))
+        whole_key = f"struct({', '.join(f'`{name}`' for name in self.key)})"
+        return self._winners(self._by_keys(key_filter(keys, [whole_key])(stacked, whole_key), keys, "left_semi"))
+
+    def read_where(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same as ``select(read())`` for a filter on rows, but only keys that ever met it are shuffled."""
+        parts = self._conformed(self._required_writes())
+        if len(parts) == 1:
+            return select(parts[0])
+        return select(self.read_keys(materialize(select(union_all(parts)).select(self.key))))
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
         bulk, *upserts = self._conformed(writes)

@@ -1,8 +1,9 @@
 """Finding, checking and reading the source tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from copy import copy
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ class SourceError(ValueError):
     """A source table is absent or does not have its declared columns."""
 
 
-class Sources:
+class Sources(Mapping[str, DataFrame]):
     """The source tables by name: Parquet at ``<root>/<name>.parquet`` unless ``locations`` names a path.
 
-    Tables are read with their declared schemas, so no file is opened before a query runs.
+    Tables are read with their declared schemas, by which a missing column would silently be null. So each is
+    verified when it is first asked for.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
@@ -27,6 +29,7 @@ class Sources:
         self._root = str(root).rstrip("/")
         self._locations = dict(locations or {})
         self._given: dict[str, DataFrame] = {}
+        self._verified: set[str] = set()
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Sources":
         """These sources with some tables given as DataFrames, from a metastore or another format, say."""
@@ -40,13 +43,22 @@ class Sources:
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._given:
             return self._given[table]
+        self.verify([table])
         return self.spark.read.schema(declared_schema(table)).parquet(self.path(table))
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
     def verify(self, tables: Iterable[str]) -> None:
         """Raise one ``SourceError`` that names every table and column missing from the stored sources."""
-        found = side_by_side(*(lambda table=table: self._problem(table) for table in tables))
+        unseen = [table for table in tables if table not in self._verified and table not in self._given]
+        found = side_by_side(*(partial(self._problem, table) for table in unseen))
         if problems := [problem for problem in found if problem]:
             raise SourceError("; ".join(problems))
+        self._verified.update(unseen)
 
     def _problem(self, table: str) -> str | None:
         try:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -60,7 +62,9 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle for the next."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     session = SparkSession.active()
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MAX_ACTIONS_AT_ONCE)) as pool:
         running = [pool.submit(inheritable_thread_target(session)(action)) for action in actions]
     return [action.result() for action in running]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import balances, money, pricing, times
 from ledgerloom.functions.description import description
 from ledgerloom.functions.matching import Keywords, holds_wildcard_term
-from ledgerloom.operators.rules import MODES, Rule, apply_rules, read_rules
+from ledgerloom.operators.rules import MODES, Rule, apply_rules, parse_rules
 from ledgerloom.plans.ledger.classify import with_flags
+from ledgerloom.sources.files import read_text
 from tests.support import tuples
 
 
@@ -149,7 +150,7 @@ def test_a_new_rule_pack_needs_only_a_file(spark, tmp_path, compile_limit):
         [(1, "JOE'S ${X} oil", "5812"), (2, "at joe's ${x}", None), (3, "oil", None), (4, None, "5812")],
         "id int, description string, mcc string",
     )
-    decided = apply_rules(rows, "id", read_rules(pack), compile_limit)
+    decided = apply_rules(rows, "id", parse_rules(read_text(spark, pack.as_uri())), compile_limit)
     assert tuples(decided) == [(1, "food", 2, 0), (1, "fuel", 1, 7), (2, "food", 9, 1), (4, "food", 2, 0)]
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.plans.layout import queries as layout
 from ledgerloom.plans.ledger import queries as ledger
-from ledgerloom.plans.ledger.classify import loaded_since
 from ledgerloom.plans.quality import queries as quality
 from ledgerloom.sources.stored import KeyedTable
 from tests.support import assert_same_rows, final_plan, tuples
@@ -79,8 +78,16 @@ def test_nothing_is_broadcast_regardless_of_size_and_no_row_meets_python(spark,
 
 
 def test_the_high_water_mark_reaches_the_files_of_an_upserted_table(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"])
+    table = KeyedTable(spark, tmp_path, ["id"], marked_by="at")
     for day in (1, 2):
         table.upsert(spark.createDataFrame([(day, datetime(2025, 1, day))], "id int, at timestamp_ntz"))
-    new_rows = loaded_since(table.read(), datetime(2024, 12, 31), "at")
-    assert final_plan(new_rows).count("GreaterThan(at,2024-12-31") == 2
+    assert final_plan(table.read_since(datetime(2024, 12, 31))).count("GreaterThan(at,2024-12-31") == 2
+    assert final_plan(table.read_since(datetime(2025, 1, 1))).count("FileScan") == 1
+
+
+def test_a_full_classification_deduplicates_the_ledger_once_for_all_lookups(spark, configure, usual):
+    """Besides this one scan of the ledger, there is that which stores its narrow current rows."""
+    configure(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "5000"})
+    plan = final_plan(ledger.classify_cleared_full(spark, usual))
+    assert plan.count("ledger_transactions.parquet") == 1
+    assert plan.count("Exchange ") <= 22 and plan.count("SortMergeJoin") <= 9

@@ -11,10 +11,12 @@ import pytest
 from ledgerloom.operators.columns import ColumnChanges
 from ledgerloom.plain_sql import statement
 from ledgerloom.plans.ledger.queries import partitioned_clustered_write
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.stored import KeyedTable, Layout, StoredTable
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, rows_moved, tuples
 
 SCHEMA = "id int, version int, text string"
+MARKED_SCHEMA = "id int, at timestamp_ntz, text string"
 
 
 @pytest.mark.parametrize("newest_by", [[], ["version"]])
@@ -49,16 +51,49 @@ def test_a_replayed_batch_is_ignored_even_after_compaction(spark, tmp_path):
     assert tuples(table.read()) == [(1, 1, "first")]
 
 
+def on_days(spark, rows: list[tuple]):
+    return spark.createDataFrame([(key, datetime(2025, 1, day), text) for key, day, text in rows], MARKED_SCHEMA)
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"])
-    assert not table.exists() and table.high_water_mark("version") is None
-    table.upsert(spark.createDataFrame([(1, 1, "kept")], SCHEMA))
-    rows = spark.createDataFrame([(1, 2, "new"), (2, 2, "new")], SCHEMA)
+    table = KeyedTable(spark, tmp_path, ["id"], marked_by="at")
+    assert not table.exists() and table.high_water_mark() is None
+    kept, rows = on_days(spark, [(1, 1, "kept")]), on_days(spark, [(1, 2, "new"), (2, 2, "new")])
+    table.upsert(kept)
     with pytest.raises(Exception, match="lost"):
-        table.upsert(rows.selectExpr("id", "version", "IF(id = 2, raise_error('lost'), text) AS text"))
-    assert tuples(table.read()) == [(1, 1, "kept")] and table.high_water_mark("version") == 1
+        table.upsert(rows.selectExpr("id", "at", "IF(id = 2, raise_error('lost'), text) AS text"))
+    assert tuples(table.read()) == tuples(kept) and table.high_water_mark() == datetime(2025, 1, 1)
     table.upsert(rows)
-    assert tuples(table.read()) == tuples(rows) and table.high_water_mark("version") == 2
+    assert tuples(table.read()) == tuples(rows) and table.high_water_mark() == datetime(2025, 1, 2)
+
+
+def test_the_mark_and_the_last_write_are_found_without_data_or_listings(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    table = KeyedTable(spark, tmp_path, ["id"], marked_by="at", compact_after=3)
+    for day in range(1, 8):
+        table.upsert(on_days(spark, [(day % 3, day, "x")]))
+        with rows_moved(spark) as moved:
+            assert table.high_water_mark() == datetime(2025, 1, day)
+        assert moved.read == 0
+
+
+def test_partial_reads_never_bring_back_a_replaced_row(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], marked_by="at")
+    for rows in [(1, 1, "a"), (2, 2, "a"), (3, 3, "b"), (None, 1, "a")], [(1, 4, "b"), (3, 4, "a")], [(1, 5, "c")]:
+        table.upsert(on_days(spark, rows))
+    assert tuples(table.read_where(lambda rows: rows.where("text = 'a'")).select("id")) == [(2,), (3,), (None,)]
+    for day in 1, 4, 5:
+        assert tuples(table.read_since(datetime(2025, 1, day))) == tuples(table.read().where(f"day(at) > {day}"))
+
+
+def test_keys_of_a_clustered_table_are_read_from_their_own_files(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    table = KeyedTable(spark, tmp_path, ["id"], layout=Layout(["id"]))
+    table.upsert(spark.range(100_000))
+    wanted = [7, *range(99_000, 100_000, 20)]
+    with rows_moved(spark) as moved:
+        found = tuples(table.read_keys(spark.createDataFrame([(key,) for key in wanted], "id long")))
+    assert found == [(key,) for key in wanted] and moved.read < 20_000
 
 
 def test_columns_follow_the_model_and_a_removed_column_does_not_come_back(spark, tmp_path):
