@@ -1,11 +1,12 @@
 """The stream jobs. Each takes streams of source rows and a folder for its table and checkpoint.
 
-Only the clearing match has a watermark. The others count a row however late it comes. In all of
-them, a batch that is replayed after a failure changes nothing.
+None has a watermark: a row counts however late it comes. A batch that is replayed after a failure
+changes nothing.
 """
 
-from collections.abc import Callable
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import kinds, pricing
 from ledgerloom.functions.balances import cleared_balance
 from ledgerloom.functions.money import total
-from ledgerloom.functions.times import as_instant, hour_of
+from ledgerloom.functions.times import epoch_micros, hour_of
+from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.plans.ledger.classify import with_turnover
 from ledgerloom.plans.ledger.current import latest
-from ledgerloom.plans.ledger.enrich import enrich
+from ledgerloom.plans.ledger.enrich import enrich_batch
 from ledgerloom.plans.ledger.lookups import sources_for_batch, with_plan
 from ledgerloom.plans.ledger.warehouse import CLEARING_LOOK_BACK
-from ledgerloom.sources.stored import KeyedTable, StoredTable
+from ledgerloom.sources.folders import Folder
+from ledgerloom.sources.stored import KeyedTable, Layout, StoredTable
 from ledgerloom.sources.tables import Sources
 from ledgerloom.streaming.running import StreamJob
 
@@ -40,7 +43,7 @@ def enrich_arrivals(ledger: DataFrame, sources: Sources, folder: str) -> StreamJ
     """Keep the whole enriched table. An older version that arrives late never replaces a newer one."""
 
     def enriched(batch: DataFrame) -> DataFrame:
-        return enrich(batch, sources_for_batch(sources, batch), datetime.now(timezone.utc))
+        return enrich_batch(batch, sources, datetime.now(timezone.utc))
 
     table = KeyedTable(sources.spark, f"{folder}/table", ["ledger_id"], newest_by=["transaction_loaded_at"])
     return _upserting(ledger, table, folder, enriched)
@@ -50,8 +53,8 @@ def classify_arrivals(ledger: DataFrame, sources: Sources, folder: str) -> Strea
     """Keep direction, plan, category, turnover flag and cashback of each transaction's last cleared version."""
 
     def classified(batch: DataFrame) -> DataFrame:
-        planned = with_plan(latest(batch), sources["company_plans"])
-        return with_turnover(planned, sources_for_batch(sources, batch)).select(
+        thinned = sources_for_batch(sources, batch, "company_plans", "transaction_categories", "companies")
+        return with_turnover(with_plan(latest(batch), thinned["company_plans"]), thinned).select(
             "ledger_id",
             F.col("transaction_loaded_at").alias("loaded_at"),
             kinds.signed_amount().cast("double").alias("amount"),
@@ -80,7 +83,7 @@ def track_balances(ledger: DataFrame, folder: str) -> StreamJob:
 
     reports = ledger.select(*BALANCE_COLUMNS).where(kinds.CLEARED).dropna(subset=["account_id", "value_date_time"])
     table = KeyedTable(ledger.sparkSession, f"{folder}/table", ["account_id"], newest_by=order)
-    return _upserting(reports, table, folder, last_reports)
+    return _upserting(reports, table, folder, last_reports, reused=False)
 
 
 def watch_loads(ledger: DataFrame, folder: str) -> StreamJob:
@@ -115,15 +118,17 @@ def net_daily_amounts(ledger: DataFrame, folder: str) -> StreamJob:
     """Keep the count and net amount of cleared transactions per day, currency and direction.
 
     A second table remembers what each transaction last contributed, so that a newer version can take
-    it back. Totals are written before it: a batch replayed in between finds its totals done, and one
-    replayed earlier finds the contributions as they were.
+    it back. It is clustered by id, so a batch reads only the stretches around its own. Totals are written
+    before it: a batch replayed in between finds its totals done, and one replayed earlier finds the
+    contributions as they were.
     """
     spark, group = ledger.sparkSession, ["cleared_day", "amount_currency", "direction"]
     totals = StoredTable(spark, f"{folder}/table")
-    counted = KeyedTable(spark, f"{folder}/contributions", ["ledger_id"], newest_by=["transaction_loaded_at"])
+    key, loaded_at = ["ledger_id"], ["transaction_loaded_at"]
+    counted = KeyedTable(spark, f"{folder}/contributions", key, newest_by=loaded_at, layout=Layout(key))
 
     def take(batch: DataFrame, number: int) -> None:
-        arrived = latest(batch).select(
+        contributions = latest(batch).select(
             *_VERSION,
             F.to_date("value_date_time").alias("cleared_day"),
             "amount_currency",
@@ -131,6 +136,11 @@ def net_daily_amounts(ledger: DataFrame, folder: str) -> StreamJob:
             F.expr(f"IF({kinds.CLEARED}, 1L, 0L) AS transaction_count"),
             kinds.signed_amount().alias("net_amount"),
         )
+        with _held(contributions) as arrived:
+            add_up(arrived, number)
+            counted.upsert(arrived, number)
+
+    def add_up(arrived: DataFrame, number: int) -> None:
         entries = arrived.drop(*_VERSION)
         if counted.exists():
             entries = _corrections(arrived, counted.read_keys(arrived)).unionByName(totals.read())
@@ -140,7 +150,6 @@ def net_daily_amounts(ledger: DataFrame, folder: str) -> StreamJob:
             .agg(F.sum("transaction_count").alias("transaction_count"), total("net_amount").alias("net_amount"))
         )
         totals.replace(sums.where("transaction_count > 0"), number)
-        counted.upsert(arrived, number)
 
     return StreamJob(spark, ledger.select(*NET_AMOUNT_COLUMNS).writeStream.foreachBatch(take), folder, totals.read)
 
@@ -161,53 +170,67 @@ def _corrections(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     )
 
 
-def match_clearings(
-    ledger: DataFrame, card_clearings: DataFrame, folder: str, *, lateness: str = "14 days", lanes: int = 4
-) -> StreamJob:
-    """Append each pair of a card debit and a clearing record of its reference within the look-back.
+def match_clearings(ledger: DataFrame, card_clearings: DataFrame, folder: str) -> StreamJob:
+    """Keep each pair of a card debit and a clearing record of its reference within the look-back, once.
 
-    A row is forgotten once nothing can match it any more, and is ignored if it comes more than
-    ``lateness`` behind both feeds. The debits of one reference are spread over ``lanes`` state
-    partitions and each record is sent to all of them, so a much-used reference is shared by as many
-    tasks. ``lanes`` must stay the same for the life of a checkpoint.
+    Both feeds are filed by period of load time, and a batch is paired with its own periods and their
+    neighbours. So a row finds its partners however late it comes, and costs no state while it waits.
     """
-    debits = (
-        ledger.where(f"{kinds.CARD_DEBIT} AND transaction_reference IS NOT NULL")
-        .select(*_VERSION, "transaction_reference", "amount_amount")
-        .withColumn("debited", as_instant("transaction_loaded_at"))
-        .withWatermark("debited", lateness)
-        .dropDuplicates(["ledger_id", "debited"])
-        .withColumn("debit_lane", F.expr(f"int(pmod(xxhash64(ledger_id), {lanes}))"))
+    spark, reach = ledger.sparkSession, CLEARING_LOOK_BACK // timedelta(microseconds=1)
+    debits = ledger.where(kinds.CARD_DEBIT).select(
+        F.col("transaction_reference").alias("reference"),
+        epoch_micros("transaction_loaded_at").alias("at"),
+        F.struct(*_VERSION, "amount_amount").alias("debit"),
     )
     records = card_clearings.select(
-        "clearing_id",
-        "txn_id",
-        "amt_interchange_val",
-        as_instant("loaded_at").alias("recorded"),
-        F.expr(f"explode(sequence(0, {lanes - 1})) AS record_lane"),
-    ).withWatermark("recorded", lateness)
-    # The range on instants lets Spark drop state. It is a little wide, because adding days to an instant
-    # follows the session's daylight saving, and the difference in microseconds then decides.
-    reach = f"INTERVAL {CLEARING_LOOK_BACK.days + 1} DAYS"
-    pairs = (
-        debits.join(
-            records,
-            F.expr(
-                f"""txn_id = transaction_reference AND record_lane = debit_lane
-                    AND recorded >= debited - {reach} AND recorded <= debited + {reach}"""
-            ),
-        )
-        .where(f"abs(unix_micros(recorded) - unix_micros(debited)) <= {CLEARING_LOOK_BACK.total_seconds():.0f}000000")
+        F.col("txn_id").alias("reference"),
+        epoch_micros("loaded_at").alias("at"),
+        F.struct("clearing_id", "amt_interchange_val").alias("record"),
+    )
+    arrivals = debits.unionByName(records, allowMissingColumns=True).dropna(subset=["reference", "at"])
+    filed, table = Folder(spark, f"{folder}/arrivals"), KeyedTable(spark, f"{folder}/table", [*_VERSION, "clearing_id"])
+
+    def take(batch: DataFrame, number: int) -> None:
+        with _held(batch.distinct().withColumn("period", F.expr(f"at DIV {reach}"))) as arrived:
+            # Filing a row twice does no harm, since pairs are stored by key.
+            arrived.hint("rebalance", "period").write.parquet(filed.path, mode="append", partitionBy="period")
+            periods = arrived.selectExpr("explode(sequence(period - 1, period + 1))").distinct().collect()
+            paths = [f"{filed.path}/period={period}" for (period,) in periods if filed.exists(f"period={period}")]
+            nearby = batch.sparkSession.read.schema(batch.schema).parquet(*paths)
+            table.upsert(_pairs(arrived, key_filter(arrived, ["reference"])(nearby, "reference"), reach), number)
+
+    return StreamJob(spark, arrivals.writeStream.foreachBatch(take), folder, table.read)
+
+
+def _pairs(arrived: DataFrame, filed: DataFrame, reach: int) -> DataFrame:
+    """Each arrival with the filed rows of the other feed that share its reference and lie within ``reach``."""
+    partners = filed.distinct().selectExpr("reference", "debit IS NULL AS is_debit", "struct(*) AS partner")
+    return (
+        lookup(arrived.selectExpr("*", "record IS NULL AS is_debit"), partners, ["reference", "is_debit"], "inner")
+        .where(f"abs(at - partner.at) <= {reach}")
+        .selectExpr("coalesce(debit, partner.debit) AS debit", "coalesce(record, partner.record) AS record")
+        .select("debit.*", "record.*")
         .select(*_VERSION, "clearing_id", "amount_amount", "amt_interchange_val")
+        .distinct()
     )
-    spark, path = ledger.sparkSession, f"{folder}/table"
-    writer = pairs.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, folder, lambda: spark.read.schema(pairs.schema).parquet(path))
 
 
 def _upserting(
-    stream: DataFrame, table: KeyedTable, folder: str, prepare: Callable[[DataFrame], DataFrame]
+    stream: DataFrame, table: KeyedTable, folder: str, prepare: Callable[[DataFrame], DataFrame], *, reused: bool = True
 ) -> StreamJob:
     """The table keeps the newest row of each key, so batches need no state and never read the table."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: table.upsert(prepare(batch)))
-    return StreamJob(stream.sparkSession, writer, folder, table.read)
+
+    def take(batch: DataFrame, _: int) -> None:
+        with _held(batch) if reused else nullcontext():
+            table.upsert(prepare(batch))
+
+    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(take), folder, table.read)
+
+
+@contextmanager
+def _held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for a block that reads it several times. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,6 +1,7 @@
 """Stream jobs under disorder, restarts and replayed batches."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -98,8 +99,28 @@ def test_pairs_are_found_once_whichever_side_comes_first(spark, awkward, tmp_pat
             deliver(pq.read_table(Path(awkward, f"{table}.parquet")).filter(part), tmp_path / table)
         streams = (read_feed(spark, table, str(tmp_path / table)) for table in feeds)
         job = jobs.match_clearings(*streams, str(tmp_path / "job"))
-        progress = catch_up(job)
+        assert not catch_up(job).stateOperators
         if number == 1:
-            assert all(state.numRowsRemoved > 0 for state in progress.stateOperators)
             forget_batch(job, number)
     assert_result(job, "stream_clearing_match", awkward)
+
+
+def test_rows_that_come_weeks_late_find_their_partners(spark, data_root, tmp_path):
+    """Rows are delivered as they became readable, and a batch ends just before each of two long-delayed debits."""
+    data_dir = str(data_root / "sf0.1")
+    delayed = sql_records(
+        f"""SELECT DISTINCT synced_at, synced_at - transaction_loaded_at AS delay
+            FROM ({statement("stream_clearing_match")})
+            JOIN ledger_transactions USING (ledger_id, transaction_loaded_at) ORDER BY delay DESC LIMIT 2""",
+        data_dir,
+    )
+    assert all(row["delay"] > timedelta(days=21) for row in delayed)
+    feeds = {"ledger_transactions": "synced_at", "card_clearings": "loaded_at"}
+    for start, end in pairwise([datetime.min, *sorted(row["synced_at"] for row in delayed), datetime.max]):
+        for table, column in feeds.items():
+            part = (pc.field(column) >= start) & (pc.field(column) < end)
+            deliver(pq.read_table(Path(data_dir, f"{table}.parquet")).filter(part), tmp_path / table)
+        streams = (read_feed(spark, table, str(tmp_path / table)) for table in feeds)
+        job = jobs.match_clearings(*streams, str(tmp_path / "job"))
+        catch_up(job)
+    assert_result(job, "stream_clearing_match", data_dir)
