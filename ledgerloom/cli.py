@@ -9,23 +9,27 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.ddl import DEFAULT_POLICIES
+from ledgerloom.operators.columns import union_all
 from ledgerloom.plans.catalog import jobs as catalog_jobs
 from ledgerloom.plans.catalog import queries as catalog
-from ledgerloom.plans.catalog.documents import catalog_documents
+from ledgerloom.plans.catalog.access import deliver_to_audiences, required_policies
+from ledgerloom.plans.catalog.documents import catalog_documents, single_document
 from ledgerloom.plans.catalog.project import Project
 from ledgerloom.plans.layout import queries as layout
-from ledgerloom.plans.layout.assign import assign_layouts, plan_summary, write_updated_models
+from ledgerloom.plans.layout.assign import assign_layouts, plan_summary, store_as_planned, write_updated_models
+from ledgerloom.plans.layout.migration import migrate_project
 from ledgerloom.plans.learning import queries as learning
 from ledgerloom.plans.ledger import queries as ledger
 from ledgerloom.plans.ledger.refresh import MODELS, refresh
 from ledgerloom.plans.quality import queries as quality
-from ledgerloom.plans.quality.declared import check_declared_freshness, run_declared_tests
+from ledgerloom.plans.quality.declared import run_declared_checks
 from ledgerloom.plans.reports import queries as reports
 from ledgerloom.session import build_session
 from ledgerloom.sources.deliveries import ingest, read_lines
-from ledgerloom.sources.files import read_sheet, read_tree
+from ledgerloom.sources.files import ANY_SUFFIX, read_sheet, read_text, read_tree
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.schemas import TABLES, declared_schema
+from ledgerloom.sources.stored import GRAINS
 from ledgerloom.sources.tables import Environment, SourceError, Sources
 from ledgerloom.streaming import jobs as stream_jobs
 from ledgerloom.streaming import queries as streams
@@ -51,6 +55,15 @@ _STREAM_JOBS = {
     "clearing-match": (stream_jobs.match_clearings, "clearings"),
 }
 
+# Arguments that some ready-made queries take, each with its option, type and help.
+_QUERY_OPTIONS = {
+    "out": ("--products", str, "where the query stores its tables and documents"),
+    "rules_csv": ("--rules", str, "a CSV file of keyword rules"),
+    "document": ("--document", str, "a YAML file of declared checks"),
+    "environment": ("--env", str, "the environment's name"),
+    "run_time": ("--run-time", datetime.fromisoformat, "in UTC"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -68,7 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the sources, update the enriched, classified and published tables, and test them."""
     environment = Environment(options.env, options.sources, options.warehouse, dict(options.location))
-    refresh(spark, environment, options.run_time, stop_after=options.stop_after, backfill=options.backfill)
+    modes = {name: getattr(options, name) for name in ("stop_after", "backfill", "rebuild")}
+    refresh(spark, environment, options.run_time, **modes)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,38 +112,64 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
         files = spark.createDataFrame([], declared_schema("project_files"))
     else:
         raise SourceError(f"{options.job} needs --project")
-    tables = spark.read.schema(declared_schema("warehouse_tables")).parquet(options.tables)
-    inventory = read_sheet(spark, options.inventory, "inventory")
-    project = Project(files, inventory, tables, dict(options.policy) or DEFAULT_POLICIES)
-    _CATALOG_JOBS[options.job](project, options.out)
+    _CATALOG_JOBS[options.job](_project(spark, options, files), options.out)
 
 
 def _layout(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Choose partition and cluster layouts, and write the plan and the updated SQL to a new folder."""
+    """Choose partition and cluster layouts, and write the plan, the updated SQL and any tables to a new folder."""
     requests = read_sheet(spark, options.requests, "layout")
     plan = assign_layouts(read_tree(spark, options.project), requests, options.out)
     write_updated_models(plan, options.out)
+    if options.table:
+        partitions = store_as_planned(plan, _tables(spark, options), f"{options.out}/tables", options.grain)
+        partitions.write.parquet(f"{options.out}/partitions")
     plan_summary(plan).show()
 
 
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a whole project with its catalog synced and its layouts added, and tell which models can move."""
+    files = materialize(read_tree(spark, options.project, ANY_SUFFIX))
+    project = _project(spark, options, files, read_sheet(spark, options.requests, "layout"))
+    migrate_project(project, options.env, options.out).groupBy("status").count().show()
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the tests and freshness limits that a project's documents declare on Parquet tables."""
     documents = materialize(catalog_documents(read_tree(spark, options.project)))
-    tables = {name: spark.read.parquet(path) for name, path in options.table}
-    run_declared_tests(documents, tables, options.loaded_at).write.parquet(f"{options.out}/test_results")
-    if (freshness := check_declared_freshness(documents, tables, options.run_time)) is not None:
-        freshness.write.parquet(f"{options.out}/source_freshness")
+    report = run_declared_checks(documents, _tables(spark, options), options.run_time, options.loaded_at)
+    report.write.parquet(options.out)
+
+
+def _share(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give each audience a copy of a table without the columns whose access policies it is not granted."""
+    policies = required_policies(single_document(spark, read_text(spark, options.document)), options.model)
+    grants = {audience: granted.split(",") for audience, granted in options.grant}
+    deliver_to_audiences(spark.read.parquet(options.rows), policies, grants, options.out)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
-    result = _ready_made()[options.name](spark, options.sources)
+    query = _ready_made()[options.name]
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, f"query_{name}")) is not None}
+    if refused := [_QUERY_OPTIONS[name][0] for name in given if name not in inspect.signature(query).parameters]:
+        raise SourceError(f"{options.name} takes no {', '.join(refused)}")
+    result = query(spark, options.sources, **given)
     if options.out:
         result.write.parquet(options.out)
     else:
         result.show()
 
 
+def _project(spark: SparkSession, options: argparse.Namespace, files: DataFrame, *more_sheets: DataFrame) -> Project:
+    tables = Sources(spark, "", {"warehouse_tables": options.tables})["warehouse_tables"]
+    sheets = union_all([read_sheet(spark, options.inventory, "inventory"), *more_sheets])
+    return Project(files, sheets, tables, dict(options.policy) or DEFAULT_POLICIES)
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(path) for name, path in options.table}
+
+
 def _ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
@@ -158,6 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": []}
     run_time = {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "in UTC; by default now"}
 
+    def definition_options(option: Callable) -> None:
+        option("--inventory", required=True, help="a CSV file with database, schema and table_name")
+        option("--tables", required=True, help="the warehouse's table definitions, as Parquet")
+        option("--policy", metavar="TAG=ID", help="the policy of a tag value; earlier ones win", **pairs)
+
     option = command("refresh", _refresh)
     option("--env", required=True, help="the environment's name, which replaces {env} in all paths")
     option("--sources", required=True, help="the folder of the source tables")
@@ -165,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--warehouse", required=True, help="the folder of the built tables")
     option("--run-time", **run_time)
     option("--backfill", action="store_true", help="also load the rows that earlier runs missed for being late")
+    option("--rebuild", action="store_true", help="replace the tables from all history, after a change of rules")
     option("--stop-after", choices=MODELS, help="the last model to update")
 
     option = command("ingest", _ingest)
@@ -183,14 +229,28 @@ def _parser() -> argparse.ArgumentParser:
     option = command("catalog", _catalog)
     option("job", choices=_CATALOG_JOBS)
     option("--project", help="the folder tree of models and catalog documents")
-    option("--inventory", required=True, help="a CSV file with database, schema and table_name")
-    option("--tables", required=True, help="the warehouse's table definitions, as Parquet")
-    option("--policy", metavar="TAG=ID", help="the policy of a tag value; earlier ones win", **pairs)
+    definition_options(option)
     option("--out", required=True, help="a new folder")
 
     option = command("layout", _layout)
     option("--project", required=True, help="the folder tree of models and catalog documents")
     option("--requests", required=True, help="a CSV file with partition_by_column and clustered_by_column")
+    option("--table", metavar="MODEL=PATH", help="a model's rows, to be stored in its layout", **pairs)
+    option("--grain", choices=GRAINS, default="day", help="the time span of a stored partition")
+    option("--out", required=True, help="a new folder")
+
+    option = command("migrate", _migrate)
+    option("--project", required=True, help="the project's folder tree")
+    definition_options(option)
+    option("--requests", required=True, help="a CSV file with partition_by_column and clustered_by_column")
+    option("--env", required=True, help="the environment in which sources are located")
+    option("--out", required=True, help="a new folder")
+
+    option = command("share", _share)
+    option("--rows", required=True, help="the table, as Parquet")
+    option("--document", required=True, help="the YAML file that gives its columns their policies")
+    option("--model", required=True, help="its name in that document")
+    option("--grant", required=True, metavar="AUDIENCE=POLICY,...", help="an audience and its policies", **pairs)
     option("--out", required=True, help="a new folder")
 
     option = command("check", _check)
@@ -204,4 +264,6 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=sorted(_ready_made()), metavar="NAME", help="one of: %(choices)s")
     option("--sources", required=True, help="the folder of the source tables")
     option("--out", help="a new folder for the result; without it, the first rows are shown")
+    for name, (flag, kind, meaning) in _QUERY_OPTIONS.items():
+        option(flag, dest=f"query_{name}", metavar=flag[2:].upper(), type=kind, help=meaning)
     return parser

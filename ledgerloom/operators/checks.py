@@ -1,16 +1,25 @@
 """Data tests that are declared as values and run together into one report."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from typing import ClassVar
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from datetime import date, datetime, timedelta
+from functools import partial
+from typing import ClassVar, NamedTuple
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import sql_text, sql_time
-from ledgerloom.operators.columns import union_all
+from ledgerloom.workspace import side_by_side
+
+log = logging.getLogger(__name__)
+
+# What Spark raises for a query that cannot be analysed or that breaks on some row.
+QUERY_ERRORS = (PySparkException, Py4JJavaError)
 
 
 def duplicates(rows: DataFrame, column: str) -> DataFrame:
@@ -26,14 +35,14 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return totals.selectExpr("inline(cells) AS (column_name, checked_rows, null_rows)")
 
 
-def daily_volumes(rows: DataFrame, loaded_at: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``row_count`` for every ``load_day`` from its first to its last, 0 on days without rows.
+def daily_volumes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From a ``count`` per ``day``, each group's ``row_count`` for every ``load_day`` from its first to its last.
 
     The window sees one row per day, so the calendar bounds it, whatever the size of the table.
     """
-    counts = rows.where(f"{loaded_at} IS NOT NULL").groupBy(*by, F.to_date(loaded_at).alias("day")).count()
     return (
-        counts.withColumn("next_day", F.lead("day").over(Window.partitionBy(*by).orderBy("day")))
+        counts.where("day IS NOT NULL")
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy(*by).orderBy("day")))
         .selectExpr("*", "explode(sequence(0, coalesce(datediff(next_day, day) - 1, 0))) AS later")
         .selectExpr(*by, "day + later AS load_day", "IF(later = 0, count, 0) AS row_count")
     )
@@ -47,8 +56,12 @@ class NotNull:
     column: str
     where: str = "true"
 
-    def failures(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"`{self.column}` IS NULL")
+    def counted_on(self) -> Column:
+        """The day on which a row is counted, or null. Any one day will do for the failing rows."""
+        return F.when(F.expr(self.where) & F.col(f"`{self.column}`").isNull(), F.lit(date(1970, 1, 1)))
+
+    def failures_of_day(self, by: Sequence[str]) -> Column:
+        return F.col("row_count")
 
 
 @dataclass(frozen=True)
@@ -59,9 +72,6 @@ class Unique:
     column: str
     where: str = "true"
 
-    def failures(self, rows: DataFrame) -> DataFrame:
-        return duplicates(rows, self.column)
-
 
 @dataclass(frozen=True)
 class SteadyVolume:
@@ -77,48 +87,85 @@ class SteadyVolume:
 
     def scores(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Every day's volume, baseline and z-score. A short or perfectly even baseline gives no score."""
+        counts = rows.groupBy(*by, self.counted_on().alias("day")).count()
+        return daily_volumes(counts, by).withColumns(self._scored(by))
+
+    def counted_on(self) -> Column:
+        return F.when(F.expr(self.where), F.to_date(self.loaded_at))
+
+    def failures_of_day(self, by: Sequence[str]) -> Column:
+        return self._scored(by)["is_anomaly"].cast("long")
+
+    def _scored(self, by: Sequence[str]) -> dict[str, Column]:
         before = Window.partitionBy(*by).orderBy("load_day").rowsBetween(-self.baseline_days, -1)
         has_baseline = F.count("*").over(before) >= self.least_baseline_days
-        return (
-            daily_volumes(rows, self.loaded_at, by)
-            .withColumns(
-                {
-                    "baseline_mean": F.when(has_baseline, F.avg("row_count").over(before)),
-                    "baseline_stddev": F.when(has_baseline, F.stddev_samp("row_count").over(before)),
-                }
-            )
-            .selectExpr("*", "try_divide(row_count - baseline_mean, baseline_stddev) AS z_score")
-            .selectExpr("*", f"(round(abs(z_score), 9) > {self.threshold}) IS TRUE AS is_anomaly")
-        )
-
-    def failures(self, rows: DataFrame) -> DataFrame:
-        return self.scores(rows).where("is_anomaly")
+        mean = F.when(has_baseline, F.avg("row_count").over(before))
+        stddev = F.when(has_baseline, F.stddev_samp("row_count").over(before))
+        z_score = F.try_divide(F.col("row_count") - mean, stddev)
+        is_anomaly = (F.round(F.abs(z_score), 9) > self.threshold).eqNullSafe(True)
+        return {"baseline_mean": mean, "baseline_stddev": stddev, "z_score": z_score, "is_anomaly": is_anomaly}
 
 
 Check = NotNull | Unique | SteadyVolume
 
 
-def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of ``failures`` and the ``status`` pass or fail.
+class Outcome(NamedTuple):
+    """One line of a report. Only a check that could not run has a ``reason``."""
+
+    model: str
+    column_name: str
+    test: str
+    failures: int | None
+    status: str
+    reason: str | None = None
+
+    @classmethod
+    def error(cls, model: str, column_name: str, test: str, cause: Exception | str) -> "Outcome":
+        reason = str(getattr(cause, "java_exception", cause)).strip().partition("\n")[0] or repr(cause)
+        log.warning("%s of %s %s could not run: %s", test, model, column_name, reason)
+        return cls(model, column_name, test, None, "error", reason)
+
 
-    A check sees the rows that meet its ``where``. One that cannot run, for want of its column say,
-    gets the status error and stops no other.
+def as_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
+    schema = pa.schema([(name, pa.int64() if name == "failures" else pa.string()) for name in Outcome._fields])
+    return spark.createDataFrame(pa.Table.from_pylist([outcome._asdict() for outcome in outcomes], schema))
+
+
+def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> list[Outcome]:
+    """Run each check on the rows that meet its ``where``. All null and volume checks share one pass.
+
+    A check that cannot run, for want of its column or because of some row, gets the status error. It
+    stops no other: those that shared its pass are run again one by one.
     """
-    return union_all(_outcome(model, rows, check) for check in checks)
+    shared = [check for check in checks if not isinstance(check, Unique)]
+    passes = [(_repeated_values, [check]) for check in checks if isinstance(check, Unique)]
+    passes += [(_tallied_failures, shared)] if shared else []
+    outcomes = side_by_side(*(partial(_attempt, model, rows, count, group) for count, group in passes))
+    return [outcome for group in outcomes for outcome in group]
 
 
-def _outcome(model: str, rows: DataFrame, check: Check) -> DataFrame:
+def _attempt(model: str, rows: DataFrame, count: Callable[..., list[int]], checks: Sequence[Check]) -> list[Outcome]:
     try:
-        counted = check.failures(rows.where(check.where)).selectExpr("count(*) AS failures")
-    except AnalysisException:
-        counted = rows.sparkSession.sql("SELECT bigint(NULL) AS failures")
-    return counted.selectExpr(
-        f"{sql_text(model)} AS model",
-        f"{sql_text(check.column)} AS column_name",
-        f"{sql_text(check.name)} AS test",
-        "failures",
-        "CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END AS status",
-    )
+        counts = count(rows, checks)
+    except QUERY_ERRORS as error:
+        if len(checks) == 1:
+            return [Outcome.error(model, checks[0].column, checks[0].name, error)]
+        return [outcome for check in checks for outcome in _attempt(model, rows, count, [check])]
+    return [Outcome(model, check.column, check.name, n, "fail" if n else "pass") for check, n in zip(checks, counts)]
+
+
+def _repeated_values(rows: DataFrame, checks: Sequence[Unique]) -> list[int]:
+    return [duplicates(rows.where(check.where), check.column).count() for check in checks]
+
+
+def _tallied_failures(rows: DataFrame, checks: Sequence[NotNull | SteadyVolume]) -> list[int]:
+    """One aggregation counts rows by check and day, and each check reads its failures off its days."""
+    days = rows.select(F.array(*(check.counted_on() for check in checks)).alias("days"))
+    counts = days.select(F.posexplode("days").alias("number", "day")).dropna().groupBy("number", "day").count()
+    own_failures = F.array(*(check.failures_of_day(["number"]) for check in checks))[F.col("number")]
+    per_day = daily_volumes(counts, ["number"]).withColumn("failures", own_failures)
+    totals = dict(per_day.groupBy("number").sum("failures").collect())
+    return [totals.get(number, 0) for number in range(len(checks))]
 
 
 @dataclass(frozen=True)

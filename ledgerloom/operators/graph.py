@@ -66,12 +66,20 @@ def nearest_origins(nodes: DataFrame) -> DataFrame:
     """
     state = _linked(nodes, "nvl2(origin, struct(0L AS distance, origin), NULL)")
     farther = "nvl2(via.value, struct(via.value.distance + steps AS distance, via.value.origin), NULL)"
+    return _least_values(state, farther).selectExpr("node", "int(value.distance) AS distance", "value.origin")
+
+
+def least_origins(nodes: DataFrame) -> DataFrame:
+    """Like ``nearest_origins``, but the least ``origin`` label at any distance, the node's own included."""
+    return _least_values(_linked(nodes, "origin"), "via.value").selectExpr("node", "value AS origin")
+
+
+def _least_values(state: DataFrame, extended: str) -> DataFrame:
+    """The nodes that end with a value, once no pass lowers any."""
     state, improved = materialize_counting(state, "value IS NOT NULL")
     while improved:
-        pulled = _pull(state, extended=farther, best="min", better="least")
-        state, improved = materialize_counting(pulled, "improved")
-    reached = state.where("value IS NOT NULL")
-    return reached.selectExpr("node", "int(value.distance) AS distance", "value.origin")
+        state, improved = materialize_counting(_pull(state, extended=extended, best="min", better="least"), "improved")
+    return state.where("value IS NOT NULL")
 
 
 def _linked(nodes: DataFrame, value: str) -> DataFrame:

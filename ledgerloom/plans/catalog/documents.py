@@ -1,14 +1,15 @@
 """The catalog documents of a project, and their models, columns, sources and tests as rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import sql_text
 from ledgerloom.operators.ordered import with_position
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.sources.catalog_yaml import read_documents
-from ledgerloom.sources.files import FILE_NAME, outside_build_folders
-from ledgerloom.workspace import materialize
+from ledgerloom.sources.files import FILE_NAME, as_project, outside_build_folders
+from ledgerloom.sources.tables import SourceError
+from ledgerloom.workspace import materialize, materialize_counting
 
 MODEL_KEY = ("file_path", "model_position")
 
@@ -28,6 +29,14 @@ def catalog_documents(project_files: DataFrame) -> DataFrame:
     return read_documents(catalog_files(project_files))
 
 
+def single_document(spark: SparkSession, text: str) -> DataFrame:
+    """One document in the shape of ``catalog_documents``. A job that rests on it must not run if it is unreadable."""
+    document, broken = materialize_counting(read_documents(as_project(spark, {"": text})), "status = 'unreadable'")
+    if broken:
+        raise SourceError("the catalog document is not valid YAML")
+    return document
+
+
 def scan_catalog(project_files: DataFrame) -> DataFrame:
     """Each catalog file's status and model names, and its ``file_order`` by lower-cased path, then path.
 

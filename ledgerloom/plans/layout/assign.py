@@ -1,16 +1,20 @@
-"""Choosing a layout for every catalog model, and writing it into the model's SQL."""
+"""Choosing a layout for every catalog model, and applying it to the model's SQL and to its data."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import model_text
 from ledgerloom.functions.expressions import first_that_holds
+from ledgerloom.operators.columns import union_all
 from ledgerloom.plans.catalog.documents import catalog_documents, unreadable
 from ledgerloom.plans.layout.models import model_index
 from ledgerloom.plans.layout.requests import best_requests, parse_requests
 from ledgerloom.sources.files import write_tree
+from ledgerloom.sources.stored import Layout, StoredTable
 from ledgerloom.workspace import materialize, side_by_side, store
 
 log = logging.getLogger(__name__)
@@ -50,6 +54,11 @@ def layout_plan(models: DataFrame, index: DataFrame, requests: DataFrame) -> Dat
     )
 
 
+def catalogued_names(entries: DataFrame) -> DataFrame:
+    """Each ``model`` that catalog entries name, once, as its SQL file would be named."""
+    return entries.selectExpr("lower(trim(model)) AS model").where("model != ''").distinct()
+
+
 def plan_summary(plan: DataFrame) -> DataFrame:
     return plan.selectExpr(
         "count(*) AS models", "count(row_id) AS models_with_request", "count(new_text) AS models_updated"
@@ -63,8 +72,7 @@ def assign_layouts(project_files: DataFrame, sheet_rows: DataFrame, out: str) ->
         lambda: materialize(scanned),
         lambda: materialize(model_index(project_files).select("model", "sql_path", "sql_text")),
     )
-    names = documents.selectExpr("explode(names) AS name").selectExpr("lower(trim(name)) AS model")
-    models = names.where("model != ''").distinct()
+    models = catalogued_names(documents.selectExpr("explode(names) AS model"))
     plan = store(layout_plan(models, index, parse_requests(sheet_rows)), f"{out}/plan")
     side_by_side(
         lambda: store(plan_summary(plan), f"{out}/summary"),
@@ -79,3 +87,26 @@ def write_updated_models(plan: DataFrame, out: str) -> DataFrame:
     written = write_tree(updated.selectExpr("sql_path AS file_path", "new_text AS text"), f"{out}/models")
     log.info("wrote %d models to %s", written, out)
     return updated
+
+
+def store_as_planned(plan: DataFrame, tables: Mapping[str, DataFrame], out: str, grain: str = "day") -> DataFrame:
+    """Store each table at ``out/<model>`` in the layout that the plan gives its model, replacing what is there.
+
+    A table without a chosen request is stored without layout. Gives each stored partition as read back;
+    null times form one partition, as does a whole unpartitioned table.
+    """
+    tables = {name.lower(): rows for name, rows in tables.items()}
+    own = plan.where(F.col("model").isin(list(tables))).select("model", "status", "partition_column", "cluster_columns")
+    partition = f"partition_{grain}"
+    layouts = {model: Layout(clusters or (), column, grain, partition) for model, _, column, clusters in own.collect()}
+
+    def write(model: str, layout: Layout) -> DataFrame:
+        table = StoredTable(plan.sparkSession, f"{out}/{model}", layout)
+        table.replace(tables[model])
+        day, at = (F.col(partition), F.col(layout.partition_by)) if layout.partition_by else (F.lit(None), F.lit(None))
+        return table.read().select(F.lit(model), day.cast("date"), at.cast("timestamp_ntz"))
+
+    stored = side_by_side(*(partial(write, model, layouts.get(model, Layout())) for model in tables))
+    figures = F.count("*").alias("row_count"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    partitions = union_all(rows.toDF("model", partition, "at") for rows in stored).groupBy("model", partition)
+    return own.join(partitions.agg(*figures), "model", "right")

@@ -32,7 +32,7 @@ def model_index(project_files: DataFrame) -> DataFrame:
 def source_usage(index: DataFrame, declared_tables: DataFrame) -> DataFrame:
     """Each outside table that a model reads, with the place that the declarations give it. Names ignore case.
 
-    The status is resolved, undeclared, or conflicting if declarations disagree; only the first has a place.
+    The status is ok, undeclared, or conflicting if declarations disagree; only the first has a place.
     """
     key = F.expr("struct(lower(source_name), lower(table_name)) AS source_key")
     place = "struct(database_name, schema_name)"
@@ -44,7 +44,7 @@ def source_usage(index: DataFrame, declared_tables: DataFrame) -> DataFrame:
         "model",
         "source_name",
         "table_name",
-        "nvl2(declarations, nvl2(place, 'resolved', 'conflicting'), 'undeclared') AS status",
+        "nvl2(declarations, nvl2(place, 'ok', 'conflicting'), 'undeclared') AS status",
         "place.*",
     )
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.catalog.documents import catalog_documents, source_tables
+from ledgerloom.plans.catalog.project import Project
 from ledgerloom.plans.layout.assign import assign_layouts, write_updated_models
+from ledgerloom.plans.layout.migration import migrate_project
 from ledgerloom.plans.layout.models import migration_waves, model_index, source_usage
 from ledgerloom.plans.layout.requests import candidates, parse_requests
 from ledgerloom.sources.tables import Sources
@@ -48,3 +50,10 @@ def layout_rewrite_sql(spark: SparkSession, data_dir: str, out: str | None = Non
     """Write and list each model's SQL with the missing partition and cluster settings added."""
     sources, out = Sources(spark, data_dir), out or new_folder(spark, "layout")
     return write_updated_models(assign_layouts(sources["project_files"], sources["sheet_rows"], out), out)
+
+
+def project_migration_run(
+    spark: SparkSession, data_dir: str, environment: str = "prod", out: str | None = None
+) -> DataFrame:
+    """Write the project with its catalog synced and its layouts added; tell which models are ready to move."""
+    return migrate_project(Project.from_tables(spark, data_dir), environment, out or new_folder(spark, "migration"))

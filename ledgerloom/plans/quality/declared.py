@@ -1,57 +1,100 @@
 """Running the tests and freshness limits that catalog documents declare on the tables they describe.
 
-Only the distinct declarations of the tables at hand are collected, to be built into one query.
+Only the distinct declarations of the tables at hand are collected.
 """
 
+import re
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.checks import Check, Freshness, NotNull, SteadyVolume, Unique, run_checks
-from ledgerloom.operators.columns import union_all
+from ledgerloom.functions.expressions import sql_time
+from ledgerloom.operators import checks
+from ledgerloom.operators.checks import QUERY_ERRORS, Freshness, NotNull, Outcome, SteadyVolume, Unique
 from ledgerloom.plans.catalog.documents import models, source_tables, tests
+from ledgerloom.sources.tables import SourceError
+from ledgerloom.workspace import side_by_side
 
-_RUNNABLE = """IF(column_name IS NULL, substring_index(test_name, '.', -1) = 'volume_anomalies',
-                  test_name IN ('not_null', 'unique'))"""
+_COLUMN_TESTS = {kind.name: kind for kind in (NotNull, Unique)}
 
+# Row filters often come from warehouses that have this function.
+_TIMESTAMP_SUB = """CREATE OR REPLACE TEMPORARY FUNCTION timestamp_sub(at TIMESTAMP_NTZ, span INTERVAL DAY TO SECOND)
+                    RETURNS TIMESTAMP_NTZ RETURN at - span"""
 
-def run_declared_tests(documents: DataFrame, tables: Mapping[str, DataFrame], loaded_at: str) -> DataFrame:
-    """The outcome of each test declared for a model in ``tables``; a kind of test not known here is skipped.
+_QUOTED = r"""(?P<quote>['"`])(?:\\.|[^\\])*?(?P=quote)"""
+_QUOTED_OR_CLOCK = re.compile(rf"(?is){_QUOTED}|\bcurrent_(?:timestamp|(?P<day>date))\b(?:\s*\(\s*\))?|\bnow\s*\(\s*\)")
 
-    Row filters are read as Spark SQL. Volumes are counted by the column ``loaded_at``.
+
+def run_declared_checks(
+    documents: DataFrame, tables: Mapping[str, DataFrame], run_time: datetime, loaded_at: str
+) -> DataFrame:
+    """The outcome of each test and freshness limit declared for one of ``tables``, whose names ignore case.
+
+    Row filters are Spark SQL, with ``TIMESTAMP_SUB`` added and the clock set to ``run_time``. Volumes are
+    counted by a test's ``timestamp_column``, or else by ``loaded_at``. A check of an unknown kind, or on a
+    table that cannot be read, is an error like any other that cannot run.
     """
-    tables = {name.lower(): rows for name, rows in tables.items()}
-    declared = _about(tests(models(documents)), "model", tables)
-    outcomes = [
-        declared.where(f"NOT {_RUNNABLE}").selectExpr(
-            "model",
-            "coalesce(column_name, '') AS column_name",
-            "test_name AS test",
-            "bigint(NULL) AS failures",
-            "'skipped' AS status",
-        )
-    ]
-    for model, column, name, row_filter in declared.where(_RUNNABLE).collect():
-        kind: type[Check] = {"not_null": NotNull, "unique": Unique}.get(name, SteadyVolume)
-        outcomes.append(run_checks(model, tables[model], [kind(column or loaded_at, row_filter or "true")]))
-    return union_all(outcomes)
-
-
-def check_declared_freshness(
-    documents: DataFrame, tables: Mapping[str, DataFrame], run_time: datetime
-) -> DataFrame | None:
-    """The freshness of each of ``tables`` that is declared as a source with a load time; None if none is."""
-    tables = {name.lower(): rows for name, rows in tables.items()}
-    declared = source_tables(documents, environment="").drop("source_name", "database_name", "schema_name")
-    reports = []
-    for table, loaded_at, *limits in _about(declared, "table_name", tables).dropna(subset="loaded_at_field").collect():
-        rule = Freshness(loaded_at, *(timedelta.max if limit is None else timedelta(seconds=limit) for limit in limits))
-        reports.append(rule.report(table, tables[table], run_time))
-    return union_all(reports) if reports else None
-
-
-def _about(declarations: DataFrame, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    named = declarations.drop("file_path").withColumn(name, F.lower(name))
-    return named.where(F.col(name).isin(list(tables))).distinct()
+    spark, names = documents.sparkSession, {name.lower(): name for name in tables}
+    spark.sql(_TIMESTAMP_SUB)
+    limits = source_tables(documents, environment="").where("loaded_at_field IS NOT NULL").selectExpr(
+        "table_name AS model",
+        "loaded_at_field AS column_name",
+        "'freshness' AS test_name",
+        "array(warn_after_seconds, error_after_seconds) AS limits",
+    )
+    declared = tests(models(documents)).drop("file_path").unionByName(limits, allowMissingColumns=True)
+    own = F.struct("column_name", "test_name", "row_filter", "timestamp_column", "limits")
+    per_table = declared.groupBy(F.lower("model").alias("name")).agg(F.sort_array(F.collect_set(own)))
+    runs = (
+        partial(_check_table, tables, names[name], declarations, run_time, loaded_at)
+        for name, declarations in per_table.where(F.col("name").isin(list(names))).collect()
+    )
+    return checks.as_report(spark, chain(*side_by_side(*runs))).withColumnRenamed("model", "table_name")
+
+
+def at_time(row_filter: str, run_time: datetime) -> str:
+    """The filter with every reading of the clock, outside quotes, replaced by the run time."""
+
+    def fixed(found: re.Match) -> str:
+        if found["quote"]:
+            return found[0]
+        return f"date({sql_time(run_time)})" if found["day"] else sql_time(run_time)
+
+    return _QUOTED_OR_CLOCK.sub(fixed, row_filter)
+
+
+def _check_table(
+    tables: Mapping[str, DataFrame], name: str, declarations: list[Row], run_time: datetime, loaded_at: str
+) -> list[Outcome]:
+    def error(declared: Row, cause: Exception | str) -> Outcome:
+        return Outcome.error(name, declared.column_name or "", declared.test_name.rpartition(".")[2], cause)
+
+    try:
+        rows = tables[name]
+    except SourceError as cause:
+        return [error(declared, cause) for declared in declarations]
+    outcomes, runnable = [], []
+    for declared in declarations:
+        where = at_time(declared.row_filter or "true", run_time)
+        if declared.limits:
+            outcomes.append(_freshness(name, rows, declared, run_time))
+        elif declared.column_name and declared.test_name in _COLUMN_TESTS:
+            runnable.append(_COLUMN_TESTS[declared.test_name](declared.column_name, where))
+        elif not declared.column_name and declared.test_name.rpartition(".")[2] == SteadyVolume.name:
+            runnable.append(SteadyVolume(declared.timestamp_column or loaded_at, where))
+        else:
+            outcomes.append(error(declared, "unknown kind of test"))
+    return outcomes + checks.run_checks(name, rows, runnable)
+
+
+def _freshness(name: str, rows: DataFrame, declared: Row, run_time: datetime) -> Outcome:
+    limits = (timedelta.max if seconds is None else timedelta(seconds=seconds) for seconds in declared.limits)
+    try:
+        status = Freshness(declared.column_name, *limits).report(name, rows, run_time).first().status
+    except (*QUERY_ERRORS, OverflowError) as cause:
+        return Outcome.error(name, declared.column_name, declared.test_name, cause)
+    return Outcome(name, declared.column_name, declared.test_name, None, status)

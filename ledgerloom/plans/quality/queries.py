@@ -1,7 +1,8 @@
-"""Data-quality queries over a folder of source tables."""
+"""Data-quality queries over a folder of source tables. Reports go to a new folder unless given ``out``."""
 
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,18 @@ from ledgerloom.operators.checks import SteadyVolume, duplicates, null_counts
 from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.graph import chain_roots
 from ledgerloom.operators.parity import compare_tables
+from ledgerloom.plans.catalog.documents import single_document
 from ledgerloom.plans.ledger.current import cleared, latest
 from ledgerloom.plans.ledger.queries import classify_cleared_full, classify_cleared_incremental
 from ledgerloom.plans.quality import audits, suite
+from ledgerloom.plans.quality.declared import run_declared_checks
 from ledgerloom.plans.run_times import INCREMENTAL_RUN_TIMES, RUN_TIME
+from ledgerloom.sources.files import read_text
 from ledgerloom.sources.tables import Sources
 from ledgerloom.workspace import materialize, new_folder, store
 
+EXAMPLE_CHECKS = Path(__file__).with_name("example_checks.yml")
+
 PARITY_COLUMNS = (
     "loaded_at", "amount", "description", "direction", "plan_name", "merchant_country",
     "card_activation_date", "house_revenue", "is_turnover", "actual_cashback",
@@ -64,7 +70,9 @@ def source_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RU
     return suite.freshness_report(Sources(spark, data_dir), run_time)
 
 
-def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def declared_test_suite(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, out: str | None = None
+) -> DataFrame:
     """Run every declared test on the rows that a full build would store, and store the report.
 
     The tested columns all come straight from the ledger, so the models' lookups are left out.
@@ -91,7 +99,20 @@ def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime =
         "published": classified,
         "service_transactions": sources["service_transactions"],
     }
-    return store(suite.suite_report(models, run_time), new_folder(spark, "test-results"))
+    return store(suite.suite_report(models, run_time), out or new_folder(spark, "test-results")).drop("reason")
+
+
+def declared_checks_run(
+    spark: SparkSession,
+    data_dir: str,
+    document: str | Path = EXAMPLE_CHECKS,
+    run_time: datetime = RUN_TIME,
+    out: str | None = None,
+) -> DataFrame:
+    """Run the tests and freshness limits that a YAML file declares for the source tables, and store the report."""
+    documents = single_document(spark, read_text(spark, document))
+    report = run_declared_checks(documents, Sources(spark, data_dir), run_time, "transaction_loaded_at")
+    return store(report, out or new_folder(spark, "test-results"))
 
 
 def build_parity(spark: SparkSession, data_dir: str, columns: Sequence[str] = PARITY_COLUMNS) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.expressions import sql_time
-from ledgerloom.operators.checks import Check, Freshness, NotNull, SteadyVolume, Unique, run_checks
+from ledgerloom.operators.checks import Check, Freshness, NotNull, SteadyVolume, Unique, as_report, run_checks
 from ledgerloom.operators.columns import union_all
 from ledgerloom.sources.tables import Sources
+from ledgerloom.workspace import side_by_side
 
 # Null checks look at recent rows only, so that an old, known gap does not fail every run.
 RECENT = timedelta(days=3)
@@ -59,7 +62,8 @@ def declared_checks(run_time: datetime) -> dict[str, list[Check]]:
 def suite_report(models: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
     """The outcome of every declared test of the given models."""
     checks = declared_checks(run_time)
-    return union_all(run_checks(model, rows, checks[model]) for model, rows in models.items())
+    outcomes = side_by_side(*(partial(run_checks, model, rows, checks[model]) for model, rows in models.items()))
+    return as_report(SparkSession.active(), chain(*outcomes))
 
 
 def freshness_report(sources: Sources, run_time: datetime) -> DataFrame:

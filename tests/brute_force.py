@@ -129,7 +129,7 @@ class BruteForce:
         for row in self._sql("model_texts"):
             for source, table in set(map(ast.literal_eval, re.findall(r"{{\s*source(\(.*?\))\s*}}", row["sql_text"]))):
                 found = list(places[source.lower(), table.lower()])
-                status = {0: "undeclared", 1: "resolved"}.get(len(found), "conflicting")
+                status = {0: "undeclared", 1: "ok"}.get(len(found), "conflicting")
                 yield row["model"], source, table, status, *(found[0] if len(found) == 1 else (None, None))
 
     def declared_tests(self):
@@ -234,3 +234,30 @@ class BruteForce:
 
     def layout_rewrite_sql(self):
         return ((*row[:2], *row[7:]) for row in self._layouts() if row[2] == "updated")
+
+    def project_migration_run(self):
+        inputs = {row["model"]: row["upstream_models"] for row in self._sql("model_sql_index")}
+        layouts, entries = {row[0]: row[2] for row in self.layout_assign()}, defaultdict(list)
+        for _, _, model, *outcome in self.catalog_skip_report():
+            entries[model.lower()].append(outcome)
+        unresolved = {row[0] for row in self.model_source_usage() if row[3] != "ok"}
+        waves, problems = self._sql("model_migration_waves"), {}
+        for row in waves:
+            model = row["model"]
+            holds = {
+                "undocumented": not entries[model],
+                "not_synced": any(outcome != "synced" for outcome, *_ in entries[model]),
+                "ambiguous_layout": layouts.get(model) == "ambiguous",
+                "missing_input": row["missing_inputs"] > 0,
+                "unresolved_source": model in unresolved,
+                "loop": row["wave"] is None,
+            }
+            problems[model] = [name for name in holds if holds[name]]
+        for row in waves:
+            model, reached = row["model"], [row["model"]]
+            for node in reached:
+                reached += [other for other in inputs[node] if other in inputs and other not in reached]
+            blocker = None if problems[model] else min(filter(problems.get, reached), default=None)
+            status = "blocked" if problems[model] else "waiting" if blocker is not None else "ready"
+            changes = sum(added + updated for _, added, updated in entries[model])
+            yield model, row["wave"], changes, layouts.get(model), problems[model], status, blocker

@@ -33,7 +33,7 @@ QUERIES = [
 
 JOBS_OF_SEVERAL_RUNS = [
     ledger.enrich_ledger_incremental, ledger.classify_cleared_incremental, ledger.enrich_ledger_backfill,
-    ledger.ledger_refresh_run, quality.build_parity,
+    ledger.ledger_refresh_run, ledger.ledger_full_rebuild, quality.build_parity,
     streams.stream_enrich_upsert, streams.stream_classify_cleared, streams.stream_account_balances,
     streams.stream_hourly_load_checks, streams.stream_daily_net_amounts, streams.stream_clearing_match,
 ]
@@ -47,3 +47,9 @@ def test_query_matches_its_sql(spark, data_dir, query):
 @pytest.mark.parametrize("job", JOBS_OF_SEVERAL_RUNS)
 def test_job_ends_with_the_table_that_its_sql_states(spark, awkward, job):
     assert_matches_sql(job(spark, awkward), statement(job.__name__), awkward)
+
+
+def test_example_checks_match_their_sql(spark, data_dir):
+    report = quality.declared_checks_run(spark, data_dir)
+    assert_matches_sql(report.drop("reason"), statement("example_check_outcomes"), data_dir)
+    assert [row.column_name for row in report.where("reason IS NOT NULL").collect()] == ["legacy_id"]

@@ -192,6 +192,20 @@ def test_rewritten_models_need_nothing_more(spark, data_dir, expected, tmp_path)
     assert not updated_again & {(row[0], row[3]) for row in plan}
 
 
+def test_a_migration_judges_every_model_and_writes_the_whole_project(spark, data_dir, expected, tmp_path):
+    assert_same_rows(layout.project_migration_run(spark, data_dir, out=str(tmp_path)), expected.project_migration_run())
+    written, synced = files_under(tmp_path / "project"), list(expected.catalog_sync())
+    texts = {path: text for path, text in expected.texts.items() if text is not None}
+    for path in {change[0] for change in expected.catalog_change_log()}:
+        models = named(yaml.safe_load(written.pop(path)), "models")
+        assert [facts for model in models for facts in column_facts(model)] == [r[4:] for r in synced if r[0] == path]
+        del texts[path]
+    assert written == texts | {path: text for _, path, _, text in expected.layout_rewrite_sql()}
+    lost = expected.texts.keys() - texts.keys() | set(expected.paths) - expected.documents.keys()
+    lost -= {change[0] for change in expected.catalog_change_log()}
+    assert tuples(spark.read.parquet(str(tmp_path / "unreadable_files"))) == [(path,) for path in sorted(lost)]
+
+
 def test_a_folder_tree_reads_like_the_table_of_its_files(spark, awkward, tmp_path):
     table = Project.from_tables(spark, awkward).files.where("file_text IS NOT NULL")
     write_tree(table.withColumnRenamed("file_text", "text"), tmp_path)

@@ -46,13 +46,18 @@ def test_refreshes_start_empty_catch_up_and_can_be_repeated(spark, tmp_path):
         ("3", datetime(2025, 1, 7)),
     ]
     failed = StoredTable(spark, f"{warehouse.root}/test_results").read().where("status != 'pass'")
-    assert tuples(failed) == [("published", "txn_ref", "not_null", 1, "fail")]
+    assert tuples(failed) == [("published", "txn_ref", "not_null", 1, "fail", None)]
     assert StoredTable(spark, f"{warehouse.root}/source_freshness").read().where("status = 'error'").count() == 3
 
     run("refresh", *places, "--run-time", "2025-01-08", "--backfill")
     published = warehouse.published.read().selectExpr("cleared_transaction_id", "day(inserted_at)")
     assert tuples(published) == [("1", 4), ("2", 8), ("3", 7)]
 
+    run("refresh", *places, "--run-time", "2025-01-09", "--rebuild")
+    run("refresh", *places, "--run-time", "2025-01-10", "--stop-after", "published")
+    published = warehouse.published.read().selectExpr("cleared_transaction_id", "day(inserted_at)")
+    assert tuples(published) == [("2", 9), ("3", 9)]
+
 
 def test_refresh_names_every_missing_source_and_writes_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path / "lake")
@@ -83,14 +88,33 @@ def test_catalog_and_layout_work_on_a_folder_tree(spark, tmp_path):
     run("catalog", "generate-from-ddl", *inputs, "--out", tmp_path / "b")
     assert list(files_under(tmp_path / "b/documents")) == ["D/S/schema.yml"]
 
-    run("layout", *project, "--requests", tmp_path / "requests.csv", "--out", tmp_path / "c")
+    requests, rows = ("--requests", tmp_path / "requests.csv"), f"{tmp_path}/orders"
+    spark.sql("SELECT 7 AS id, DATE '2025-03-09' AS due_date").write.parquet(rows)
+    run("layout", *project, *requests, "--table", f"Orders={rows}", "--grain", "month", "--out", tmp_path / "c")
+    assert [path.name for path in tmp_path.glob("c/tables/orders/*/part*")] == ["partition_month=2025-03-01"]
     block = "{{ config(\n    partition_by = {'field': 'due_date', 'data_type': 'DATE'}\n) }}"
     assert files_under(tmp_path / "c/models") == {"sales/Orders.sql": f"{block} select id, due_date"}
 
+    (tmp_path / "project/notes.md").write_text("kept")
+    run("migrate", *project, *inputs, *requests, "--policy", "secret=p/1", "--env", "dev", "--out", tmp_path / "d")
+    changed = files_under(tmp_path / "a/documents") | files_under(tmp_path / "c/models")
+    assert files_under(tmp_path / "d/project") == changed | {"notes.md": "kept"}
+
+    shared = ("--rows", rows, "--document", tmp_path / "d/project/sales/schema.yml", "--out", tmp_path / "e")
+    with pytest.raises(SystemExit, match="documents no column of order$"):
+        run("share", *shared, "--model", "order", "--grant", "all=")
+    run("share", *shared, "--model", "ORDERS", "--grant", "all=", "--grant", "few=p/0,p/1")
+    assert tuples(spark.read.parquet(f"{tmp_path}/e").selectExpr("audience", "id", "day(due_date)")) == [
+        ("all", None, 9),
+        ("few", 7, 9),
+    ]
+
 
 def test_declared_tests_and_freshness_run_on_tables(spark, tmp_path):
     column = {"name": "ledger_id", "tests": ["unique", {"unique": {"where": "status = 'CLEARED'"}}, "is_prime"]}
     other = {"name": "mcc", "tests": [{"not_null": {"where": "no such ( filter"}}]}
+    recent = "synced_at > TIMESTAMP_SUB(CURRENT_TIMESTAMP(), INTERVAL 32 DAY) AND 'now()' LIKE 'n%'"
+    other["tests"] += [{"not_null": {"where": recent}}, {"unique": {"where": "current_date = DATE '2025-02-03'"}}]
     source = {"name": "bank", "loaded_at_field": "synced_at", "tables": [{"name": "LEDGER"}, {"name": "absent"}]}
     document = {
         "models": [{"name": "Ledger", "tests": ["monitor.volume_anomalies"], "columns": [column, other]}],
@@ -102,15 +126,16 @@ def test_declared_tests_and_freshness_run_on_tables(spark, tmp_path):
     table = ("--table", f"ledger={tmp_path}/lake/ledger_transactions.parquet", "--loaded-at", "synced_at")
     run("check", "--project", tmp_path / "project", *table, "--run-time", "2025-02-03", "--out", tmp_path / "out")
 
-    assert tuples(spark.read.parquet(str(tmp_path / "out/test_results")).drop("model")) == [
+    assert tuples(spark.read.parquet(str(tmp_path / "out")).drop("table_name", "reason")) == [
         ("", "volume_anomalies", 0, "pass"),
-        ("ledger_id", "is_prime", None, "skipped"),
+        ("ledger_id", "is_prime", None, "error"),
         ("ledger_id", "unique", 0, "pass"),
         ("ledger_id", "unique", 1, "fail"),
+        ("mcc", "not_null", 1, "fail"),
         ("mcc", "not_null", None, "error"),
+        ("mcc", "unique", 0, "pass"),
+        ("synced_at", "freshness", None, "warn"),
     ]
-    freshness = spark.read.parquet(str(tmp_path / "out/source_freshness"))
-    assert tuples(freshness) == [("ledger", datetime(2025, 1, 3), 31 * 86400, "warn")]
 
 
 def test_stream_and_query(spark, tmp_path):
@@ -125,3 +150,15 @@ def test_stream_and_query(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(1, "Other")]
     with pytest.raises(SystemExit, match="exists already"):
         run("query", "cashback", "--sources", data_dir, "--out", tmp_path / "result")
+
+
+def test_queries_take_their_own_options(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "lake", ledger_transactions=[version(1, "CLEARED", 3, 3) | {"mcc": "5812"}])
+    (tmp_path / "rules.csv").write_text("flag,priority,mode,term,value\nfood,1,mcc,5812,9\n")
+    rules = ("--sources", data_dir, "--rules", tmp_path / "rules.csv")
+    run("query", "custom_rule_pack", *rules, "--out", tmp_path / "flags")
+    assert tuples(spark.read.parquet(str(tmp_path / "flags"))) == [(1, "food", 1, 9)]
+    with pytest.raises(SystemExit, match="cashback takes no --rules"):
+        run("query", "cashback", *rules)
+    run("query", "partitioned_clustered_write", "--sources", data_dir, "--products", tmp_path / "table")
+    assert StoredTable(spark, tmp_path / "table").read().count() == 1

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom import workspace
 from ledgerloom.operators import graph
 from ledgerloom.operators.checks import Freshness, NotNull, SteadyVolume, Unique, run_checks
 from ledgerloom.operators.ordered import with_greatest_before, with_position, with_previous_row
@@ -15,7 +16,7 @@ from ledgerloom.operators.parity import compare_tables
 from ledgerloom.operators.periods import period_at
 from ledgerloom.operators.spelling import near_pairs
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_moved, tuples
 
 
 @pytest.mark.parametrize("list_limit", [0, 20, 1000])
@@ -78,8 +79,8 @@ def test_positions_cross_blocks(series, key):
 @pytest.fixture
 def passes(monkeypatch):
     """Grows by one item for every table that a graph operator stores."""
-    stored, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    stored, materialize = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     return stored
 
 
@@ -124,6 +125,17 @@ def test_nearest_origins(spark, network, passes):
     assert len(passes) < 20
 
 
+def test_least_origins(spark, network):
+    labels = {1: "d", 2: "c", 5: "b", 30: "a", 79: "e", 401: "0"}
+    least = dict(labels)
+    for node in [*network, *network]:
+        if offers := [least[each] for each in (node, *network[node]) if each in least]:
+            least[node] = min(offers)
+    rows = [(node, inputs, labels.get(node)) for node, inputs in network.items()]
+    found = graph.least_origins(spark.createDataFrame(rows, "node int, inputs array<int>, origin string"))
+    assert_same_rows(found, list(least.items()))
+
+
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
 def test_near_pairs_miss_nothing(spark, max_distance):
     chance = random.Random(4)
@@ -134,22 +146,34 @@ def test_near_pairs_miss_nothing(spark, max_distance):
     assert_same_rows(found.distinct(), [pair for pair in pairs if pair[2] <= max_distance])
 
 
-def test_a_check_that_cannot_run_stops_no_other(spark):
-    rows = spark.createDataFrame([(1, 1), (1, 2), (None, 3), (None, 4)], "id int, age int")
-    report = run_checks("m", rows, [NotNull("gone"), NotNull("id", "age > 3"), Unique("id"), Unique("age")])
-    assert tuples(report.drop("model")) == [
+def test_a_check_that_cannot_run_or_breaks_on_a_row_stops_no_other(spark):
+    values = [(1, 1, "7"), (1, 2, "n/a"), (None, 3, "7"), (None, 4, "n/a")]
+    rows = spark.createDataFrame(values, "id int, age int, mcc string")
+    broken = [NotNull("gone"), NotNull("age", "mcc = 7"), Unique("mcc", "mcc = 7")]
+    outcomes = sorted(run_checks("m", rows, [*broken, NotNull("id", "age > 3"), Unique("id"), Unique("age")]))
+    assert [outcome[1:5] for outcome in outcomes] == [
+        ("age", "not_null", None, "error"),
         ("age", "unique", 0, "pass"),
         ("gone", "not_null", None, "error"),
         ("id", "not_null", 1, "fail"),
         ("id", "unique", 1, "fail"),
+        ("mcc", "unique", None, "error"),
     ]
+    assert "n/a" in outcomes[0].reason and outcomes[1].reason is None and "gone" in outcomes[2].reason
+
+
+def test_null_and_volume_checks_share_one_pass(spark):
+    rows = spark.range(1000).selectExpr("nullif(id % 10, 0) AS a", "id AS b", "DATE '2025-01-01' + int(b % 20) AS at")
+    with rows_moved(spark) as moved:
+        outcomes = run_checks("m", rows, [NotNull("a"), NotNull("a", "b < 50"), NotNull("b"), SteadyVolume("at")])
+    assert [outcome.failures for outcome in outcomes] == [100, 5, 0, 0] and moved.read == 1000
 
 
 def test_a_day_without_loads_is_an_anomaly_unless_the_baseline_is_flat(spark):
     def anomalies(volumes: list[int]) -> list[tuple]:
         loads = [(datetime(2025, 1, day),) for day, volume in enumerate(volumes, 1) for _ in range(volume)]
         rows = spark.createDataFrame(loads, "loaded timestamp_ntz")
-        return tuples(SteadyVolume("loaded").failures(rows).select("load_day", "row_count"))
+        return tuples(SteadyVolume("loaded").scores(rows).where("is_anomaly").select("load_day", "row_count"))
 
     assert anomalies([20, 21, 20, 19, 20, 21, 20, 0, 20]) == [(date(2025, 1, 8), 0)]
     assert anomalies([20, 20, 20, 20, 20, 20, 20, 0, 20]) == []
