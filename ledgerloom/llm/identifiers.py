@@ -20,9 +20,10 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})?"
 
 # Candidates: six or more digits in groups, or a token with a telltale character, such as a handle or a code.
+# A dozen digits in one run are a number of their own, and join no group.
 _TOKEN_PART = r"[\p{L}\p{N}_@]"
 _TOKEN_TAIL = rf"(?:[.-]?{_TOKEN_PART}++)*+"
-_GROUPED_DIGITS = r"[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){5,}+"
+_GROUPED_DIGITS = r"[0-9]{12,}+|[+(]?[0-9](?:(?!\x20[0-9]{12})[\x20().-]{0,2}+[0-9]){5,}+"
 _TELLTALE_TOKEN = rf"(?<!{_TOKEN_PART}[.-])(?:\p{{L}}++[.-]?+)*+{TELLTALE}"
 _CANDIDATE = rf"(?<!{_TOKEN_PART})(?:{_GROUPED_DIGITS}|{_TELLTALE_TOKEN}){_TOKEN_TAIL}"
 _CANDIDATE_LENGTHS = (6, 128)
@@ -70,9 +71,8 @@ FORMS = (
 KINDS = tuple(form.kind for form in FORMS)
 
 
-def _as_spans(found: Column, kind: str | None) -> Column:
-    label = F.lit(kind).cast("string").alias("kind")
-    return F.transform(found, lambda match: F.struct(match.start.alias("start"), match.end.alias("end"), label))
+def _as_span(match: Column, kind: Column) -> Column:
+    return F.struct(match.start.alias("start"), match.end.alias("end"), kind.alias("kind"))
 
 
 def recognized_spans(text: Column) -> Column:
@@ -80,16 +80,25 @@ def recognized_spans(text: Column) -> Column:
 
     def of_form(form: Form) -> Column:
         valid = F.filter(matches(text, form.pattern), lambda match: form.is_valid(match.value))
-        return F.when(text.contains(form.hint), _as_spans(valid, form.kind)).otherwise(F.array())
+        spans = F.transform(valid, lambda match: _as_span(match, F.lit(form.kind)))
+        return F.when(text.contains(form.hint), spans).otherwise(F.array())
 
     return F.when(text.rlike(TELLTALE), in_order(F.concat(*map(of_form, FORMS)))).otherwise(F.array())
 
 
 def candidate_spans(text: Column, recognized: Column) -> Column:
-    """The spans, with a null kind, that look like some identifier and lie outside the ``recognized`` ones."""
+    """The spans that look like some identifier and lie outside the ``recognized`` ones.
+
+    Their kind is null, unless one is valid by itself and only a neighbouring number spoilt its match.
+    """
+
+    def kind_of(value: Column) -> Column:
+        return F.coalesce(*(F.when(value.rlike(f"^{it.pattern}$") & it.is_valid(value), it.kind) for it in FORMS))
+
     rest = replace_spans(text, recognized, lambda span, hidden: F.repeat(F.lit("\n"), hidden))
     found = let(rest, lambda masked: matches(masked, _CANDIDATE))
-    return _as_spans(F.filter(found, lambda match: (match.end - match.start).between(*_CANDIDATE_LENGTHS)), None)
+    likely = F.filter(found, lambda match: (match.end - match.start).between(*_CANDIDATE_LENGTHS))
+    return F.transform(likely, lambda match: _as_span(match, kind_of(match.value)))
 
 
 def in_order(spans: Column) -> Column:

@@ -70,7 +70,7 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap
 def _with_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap, carried: Column) -> DataFrame:
     """Recognized spans are found again in place, so only the discoveries have to be joined to the documents."""
     mentions = materialize(find_mentions(docs))
-    candidates = mentions.where("kind IS NULL").select("key", "start", "end", "instance")
+    candidates = mentions.where("is_candidate").select("key", "start", "end", "instance")
     named = lookup(candidates, discover(docs, mentions, seeds, settings), ["instance"], "inner")
     discovered = named.groupBy("key").agg(F.collect_set(F.struct("start", "end", "kind")).alias("discovered"))
     scanned = docs.select(document_key().alias("key"), let(whole_text(), recognized_spans).alias("recognized"), carried)
@@ -96,7 +96,11 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         return span.withField("instance", words(span.start, span.end)).withField("patterns", let(sides, patterns))
 
     def mentions(text: Column) -> Column:
-        spans = let(recognized_spans(text), lambda sure: F.concat(sure, candidate_spans(text, sure)))
+        def all_spans(sure: Column) -> Column:
+            both = F.concat(sure, candidate_spans(text, sure))
+            return F.transform(both, lambda span, i: span.withField("is_candidate", i >= F.size(sure)))
+
+        spans = let(recognized_spans(text), all_spans)
         return let(in_blocks(text), lambda blocks: F.transform(spans, lambda span: described(span, blocks)))
 
     telling = docs.where(F.col("text").rlike(TELLTALE)).select(document_key().alias("key"), whole_text().alias("text"))
@@ -106,18 +110,18 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 def discover(
     docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """The candidates that are identifiers: ``instance``, ``kind`` and ``confidence``; given seeds have 1.
+    """The candidates that are identifiers: ``instance``, ``kind`` and ``confidence``; seeds have 1.
 
     Between equally supported kinds, the last by name wins.
     """
-    sure = mentions.where("kind IS NOT NULL").select("instance", "kind")
-    given = sure.limit(0) if seeds is None else seeds.select(F.lower("value").alias("instance"), "kind").dropna()
-    given = given.groupBy("instance").agg(F.max("kind").alias("kind"))
-    certain = sure.unionByName(given).groupBy("instance").agg(F.max("kind").alias("seed"))
-    graph = lookup(_specific_edges(docs, mentions, settings), certain, ["instance"])
+    sure = mentions.where("kind IS NOT NULL").select("instance", "kind", "is_candidate")
+    if seeds is not None:
+        sure = sure.union(seeds.select(F.lower("value"), "kind", F.lit(True)).dropna())
+    certain = sure.groupBy("instance").agg(F.max("kind").alias("seed"), F.max("is_candidate").alias("is_candidate"))
+    graph = lookup(_specific_edges(docs, mentions, settings), certain.drop("is_candidate"), ["instance"])
     graph, open_edges = materialize_counting(graph, "seed IS NULL")
 
-    given = given.withColumn("confidence", F.lit(1.0))
+    given = certain.where("is_candidate").selectExpr("instance", "seed AS kind", "1D AS confidence")
     found, size = given.limit(0), 0
     for _ in range(settings.max_passes if open_edges else 0):
         vouched = lookup(graph.where("seed IS NULL"), _confident_patterns(graph, found, settings), _PATTERN, "inner")

@@ -103,6 +103,12 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert discoveries(spark, texts, seeds=seeds) == {*known, ("ZX-99812", "customer")}
 
 
+def test_identifiers_that_run_together_are_still_found(spark):
+    phone, card, other_card = "+1 (202) 555-0143", "4111111111111111", "5555555555554444"
+    texts = [f"{phone} {card}", f"10.0.0.1 {other_card} 2031", "1234567890123456 1234567890123457"]
+    assert discoveries(spark, texts) == {(phone, "phone"), (card, "card"), (other_card, "card")}
+
+
 def test_overlapping_spans_leave_nothing_behind(spark):
     texts = ["a 4111111111111111@example.org b", "\U0001f600 +1 202.55.50.143 b", "1.2.3.4"]
     redacted = redact(documents(spark, texts)).select("doc_id", "text")
