@@ -8,6 +8,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,10 @@ CAPACITY = 2048
 
 _MAX_REMEMBERED_BYTES = 32 * MEGABYTE
 
+# As a special token, this keeps apart the chunks of one call. No chunk holds it, since it has a cut inside.
+_DIVIDER = "\x7f \x7f"
+_CHUNKS_PER_CALL = 256
+
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of all documents, with their ids and their places."""
@@ -78,6 +83,7 @@ class _ChunkEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.add_special_tokens([_DIVIDER])
         self._chunks, self._ids = [], []
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -92,8 +98,12 @@ class _ChunkEncoder:
         return chunks.expand(ids.take(np.argsort(np.concatenate([seen, unseen]))))
 
     def _learn(self, chunks: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        ids = pa.array((encode(chunk, add_special_tokens=False).ids for chunk in strings(chunks)), ID_LISTS)
+        joined = [_DIVIDER.join(group) + _DIVIDER for group in batched(strings(chunks), _CHUNKS_PER_CALL)]
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in joined)
+        stream = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        dividers = np.flatnonzero(stream == self._tokenizer.token_to_id(_DIVIDER))
+        bounds = np.append(0, dividers - np.arange(len(dividers))).astype(np.int32)
+        ids = pa.ListArray.from_arrays(bounds, np.delete(stream, dividers))
         if len(ids) and sum(page.nbytes for page in (*self._chunks, *self._ids, chunks, ids)) <= _MAX_REMEMBERED_BYTES:
             self._chunks.append(chunks)
             self._ids.append(ids)

@@ -29,7 +29,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "word",
     "Two Words",
-    "12345 67.8 !!!",
+    "12345 67.8 !!! \x7f \x7f\x7f \x7f ",
     "no\xa0break\u2003em\u3000wide\x85next\x1cfile\x00nul \u2028 line",
     "ΟΔΟΣ İstanbul STRAßE e\u0301 \U0001f600\U0001f600 漢字かな한글 привет",
     "it's  we'LL \n\n  <|endoftext|>  x<|startoftext|>\r\n\ttab \xa0 \n",
