@@ -5,9 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import tune
+
+# A batch of texts on its way to Python is copied several times outside the heap, so batches are kept small.
+TEXT_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
+    return tune(spark, TEXT_TUNING).read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
