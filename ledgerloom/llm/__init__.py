@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, scrubbing, tokenizing, packing.
 
-Operators take a DataFrame with ``doc_id`` and ``text`` and read no other column unless they say so.
+Operators take a DataFrame with an integer ``doc_id`` and ``text``, and read no other column unless they say so.
 Those that describe documents return ``doc_id`` and columns of their own, one row per input row.
 Those that filter or rewrite documents return the input's columns, whatever these are called.
 """

@@ -43,7 +43,8 @@ class Ring:
     bucket_limit: int = 1024
 
     def __post_init__(self):
-        if self.distance < 0 or self.bucket_limit < 2**self.segments:
+        # A crowded bucket must have free bits enough for any two neighbouring segments to hold one.
+        if self.distance < 0 or self.bucket_limit < 2 ** (self.distance + 1):
             raise ValueError(f"distance {self.distance} is negative or needs a greater bucket_limit")
 
     @property

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.quality_rules import (
     Policy,
     Rule,
@@ -43,6 +44,8 @@ def test_counts_and_fixed_rules_on_the_corpus(spark, usual, corpus_texts):
     expected = [(doc_id, *plain_counts(text), fails_fixed_rules(text)) for doc_id, text in corpus_texts.items()]
     assert bag(verdicts.select("doc_id", *COUNTS, "base_failed")) == bag(expected)
     assert verdicts.where("kept AND base_failed").isEmpty()
+    by_cutoffs = verdicts.where("NOT kept AND NOT base_failed").join(read_table(spark, usual, "labels"), "doc_id")
+    assert set(bag(by_cutoffs.select("quality"))) == {(0,)}
 
 
 def test_overlapping_repeats_are_counted_once(spark):

@@ -92,7 +92,7 @@ def test_every_close_pair_survives_some_probe(distance):
             )
 
 
-@pytest.mark.parametrize("ring", [Ring(0), Ring(1), Ring(2), Ring(2, bucket_limit=32), Ring(3)], ids=repr)
+@pytest.mark.parametrize("ring", [Ring(0), Ring(1), Ring(2), Ring(2, bucket_limit=32), Ring(3), Ring(6)], ids=repr)
 def test_links_span_the_groups_of_all_pairs(spark, ring):
     """Most fingerprints agree on their upper 48 bits, so that a low limit forces buckets to be split."""
     choose = random.Random(1)
