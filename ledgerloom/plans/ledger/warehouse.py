@@ -18,7 +18,7 @@ from ledgerloom.plans.ledger.current import latest
 from ledgerloom.plans.ledger.enrich import enrich, enrich_batch
 from ledgerloom.plans.ledger.lookups import CARD, sources_for_batch
 from ledgerloom.sources.stored import KeyedTable, Layout
-from ledgerloom.sources.tables import Sources
+from ledgerloom.sources.tables import Sources, rows_after
 from ledgerloom.workspace import materialize
 
 # How long after a card debit its clearing record is still looked for.
@@ -51,7 +51,7 @@ class Warehouse:
         if (mark := self.enriched.high_water_mark()) is None:
             self.rebuild_enriched(run_time)
         else:
-            new_rows = self.sources["ledger_transactions"].where(f"transaction_loaded_at > {sql_time(mark)}")
+            new_rows = rows_after(self.sources["ledger_transactions"], "transaction_loaded_at", mark)
             self.enriched.upsert(enrich_batch(new_rows, self.sources, run_time))
 
     def update_classified(self, run_time: datetime) -> None:

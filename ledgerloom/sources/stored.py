@@ -29,6 +29,9 @@ GRAINS = ("day", "week", "month", "quarter", "year")
 _NOTE = "_written.json"
 _STARTED = "_started"
 
+# Spark skips Parquet row groups by dates but not by zoneless times, so marked tables also store the day, hidden.
+_MARK_DAY = "_mark_day"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -119,8 +122,13 @@ class StoredTable:
             raise ValueError(f"{self._folder.path} holds upserts; open it as a KeyedTable")
         return self._rows(writes[0])
 
-    def _rows(self, write: _Write) -> DataFrame:
-        return self.spark.read.schema(write.schema).parquet(f"{self._folder.path}/{write.name}")
+    def _rows(self, write: _Write, since: datetime | None = None) -> DataFrame:
+        path = f"{self._folder.path}/{write.name}"
+        if since is None:
+            return self.spark.read.schema(write.schema).parquet(path)
+        rows = self.spark.read.schema(StructType(list(write.schema)).add(_MARK_DAY, "date")).parquet(path)
+        moment = sql_time(since)
+        return rows.where(f"{_MARK_DAY} >= date({moment}) AND {self.marked_by} > {moment}").drop(_MARK_DAY)
 
     def _writes_started(self) -> int:
         """Numbers are claimed without gaps, so doubling and then halving finds the last."""
@@ -157,12 +165,14 @@ class StoredTable:
             return
         name = _name(self._writes_started() + 1)
         self._folder.write_note(f"{_STARTED}/{name}", "")
-        rows, seen = self.layout.arrange(rows, across_files=keep == 0), Observation()
+        rows = self.layout.arrange(rows, across_files=keep == 0)
+        schema, seen = rows.schema, Observation()
         if self.marked_by:
+            rows = rows.withColumn(_MARK_DAY, F.col(self.marked_by).cast("date"))
             rows = rows.observe(seen, F.max(self.marked_by).cast("string").alias("mark"))
         rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=self.layout.folders)
         note = {
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "follows": live[keep - 1].name if keep else None,
             "batch": batch,
             "mark": seen.get["mark"] if self.marked_by else None,
@@ -229,7 +239,7 @@ class KeyedTable(StoredTable):
         if moment is None:
             return self.read()
         writes = self._required_writes()
-        parts = [rows.where(f"{self.marked_by} > {sql_time(moment)}") for rows in self._conformed(writes)]
+        parts = self._conformed(writes, moment)
         recent = [rows for write, rows in zip(writes, parts) if write.reaches_beyond(in_utc(moment))] or parts[-1:]
         return self._winners(self._stacked(recent)) if len(recent) > 1 else recent[0]
 
@@ -260,10 +270,10 @@ class KeyedTable(StoredTable):
         changed = self._winners(self._stacked(contenders)) if len(contenders) > 1 else contenders[0]
         return self._by_keys(bulk, touched, "left_anti").unionByName(changed)
 
-    def _conformed(self, writes: list[_Write]) -> list[DataFrame]:
+    def _conformed(self, writes: list[_Write], since: datetime | None = None) -> list[DataFrame]:
         """Each write's rows, taken through every later change of columns."""
         return [
-            reduce(conform, (later.schema for later in writes[index + 1 :]), self._rows(write))
+            reduce(conform, (later.schema for later in writes[index + 1 :]), self._rows(write, since))
             for index, write in enumerate(writes)
         ]
 

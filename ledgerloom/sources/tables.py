@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Iterator, Mapping
 from copy import copy
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.expressions import sql_list, sql_time
 from ledgerloom.session import tune
 from ledgerloom.sources.schemas import TABLES, declared_schema
 from ledgerloom.workspace import side_by_side
@@ -69,6 +71,23 @@ class Sources(Mapping[str, DataFrame]):
         return f"source {table} lacks columns: {', '.join(missing)}" if missing else None
 
 
+def rows_after(rows: DataFrame, column: str, moment: datetime, max_files: int = 10_000) -> DataFrame:
+    """The rows of a source whose time is strictly after ``moment``, read only from the files that hold any.
+
+    Spark cannot skip Parquet data by a zoneless time, so a scan of that one column finds the files first.
+    If there are over ``max_files``, or the source is not made of files, all of it is read.
+    """
+    newer = rows.where(f"{column} > {sql_time(moment)}")
+    try:
+        paths = newer.select("_metadata.file_path")
+    except AnalysisException:
+        return newer
+    files = [path for (path,) in paths.distinct().limit(max_files + 1).collect()]
+    if len(files) > max_files:
+        return newer
+    return newer.where(f"_metadata.file_path IN {sql_list(files)}" if files else "false")
+
+
 @dataclass(frozen=True)
 class Environment:
     """Where one deployment reads and writes. ``{env}`` in any path stands for ``name``."""

@@ -77,7 +77,8 @@ def test_nothing_is_broadcast_regardless_of_size_and_no_row_meets_python(spark,
     assert not re.search("Broadcast|Cartesian|Python|MapInArrow", final_plan(query(spark, awkward)))
 
 
-def test_the_high_water_mark_reaches_the_files_of_an_upserted_table(spark, tmp_path):
+def test_the_high_water_mark_reaches_the_files_of_an_upserted_table(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
     table = KeyedTable(spark, tmp_path, ["id"], marked_by="at")
     for day in (1, 2):
         table.upsert(spark.createDataFrame([(day, datetime(2025, 1, day))], "id int, at timestamp_ntz"))

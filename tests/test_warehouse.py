@@ -7,9 +7,10 @@ import pytest
 
 from ledgerloom.plain_sql import statement
 from ledgerloom.plans.ledger import queries
-from ledgerloom.plans.ledger.warehouse import Warehouse
+from ledgerloom.plans.ledger.warehouse import CLEARING_LOOK_BACK, Warehouse
 from ledgerloom.plans.run_times import RUN_TIME
-from ledgerloom.sources.tables import SourceError, Sources
+from ledgerloom.sources.tables import SourceError, Sources, rows_after
+from ledgerloom.workspace import store
 from tests.support import assert_matches_sql, rows_moved, tuples, write_tables
 
 
@@ -58,6 +59,25 @@ def test_a_batch_shuffles_no_more_on_ten_times_the_history(spark, configure, tmp
     assert shuffled[1] < 1.25 * shuffled[0]
 
 
+def test_the_look_back_reads_only_the_end_of_the_bulk(spark, configure, usual, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    warehouse = Warehouse(Sources(spark, usual), str(tmp_path))
+    warehouse.update_enriched(RUN_TIME)
+    with rows_moved(spark) as moved:
+        recent = warehouse.enriched.read_since(RUN_TIME - CLEARING_LOOK_BACK).count()
+    assert 0 < recent <= moved.read < warehouse.enriched.read().count() / 4
+
+
+def test_new_source_rows_are_read_from_their_own_files(spark, tmp_path):
+    loads = spark.range(0, 1000, 1, 10).selectExpr("id", "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, id) AS at")
+    stored, mark = store(loads, f"{tmp_path}/a b%41é"), datetime(2025, 1, 1) + timedelta(hours=949)
+    for rows, max_files, scanned in (stored, 1, 100), (stored, 0, 1000), (loads, 1, 1000):
+        newer = rows_after(rows, "at", mark, max_files)
+        with rows_moved(spark) as moved:
+            assert [number for number, _ in tuples(newer)] == list(range(950, 1000))
+        assert moved.read == scanned
+
+
 def test_a_rebuild_equals_the_full_models_in_every_column(spark, awkward, tmp_path):
     outdated = Warehouse(Sources(spark, awkward), str(tmp_path), queries.EARLIER_TARIFF)
     outdated.as_of(datetime(2025, 6, 1)).rebuild(datetime(2025, 6, 1))
