@@ -2,42 +2,48 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
-from typing import NamedTuple
+from operator import add, itemgetter
 
 from xxhash import xxh3_64_digest
 
 _MARKERS = re.compile(r" {0,3}(?:>[ \t]*+)++")
 _ATTRIBUTION = re.compile(r"(?:wrote|writes|said|schrieb|a écrit|escribió)\s*:\s*$")
 _FENCE = re.compile(r" {0,3}(?:```[^`]*|~~~[^~]*)$")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])|\n\s*\n")
+# Starting with one set of characters lets the search skip all others in a tight loop.
+_SENTENCE_END = re.compile(r"([.!?。！？\n](?:(?<=[.!?])\s|(?<=[。！？])|(?<=\n)\s*\n))")
 
+# The number of characters of each passage, by its hash.
+Passages = dict[int, int]
 
-class Passage(NamedTuple):
-    """Level 0 is the author's own text, 1 what they quote, 2 what that quoted, and so on."""
 
-    level: int
-    hash: int
-    size: int
+def hash_passages(block: str) -> Passages:
+    """The lines and sentences of a stretch of text, without regard to case, spacing and Unicode form.
+
+    Lines survive being quoted in part, and sentences survive being wrapped anew.
+    """
+    pieces = [*_SENTENCE_END.split(block), ""]
+    parts = {*block.split("\n"), *map(add, pieces[::2], pieces[1::2])}
+    normal = (" ".join(unicodedata.normalize("NFKC", part).casefold().split()) for part in parts)
+    return {int.from_bytes(xxh3_64_digest(part.encode()), signed=True): len(part) for part in normal if part}
 
 
-def parse_message(text: str) -> tuple[str, list[Passage]]:
-    """The text without quotes and their attribution lines, and the distinct passages of all levels.
+def parse_message(text: str, passages_of: Callable[[str], Passages] = hash_passages) -> tuple[str, dict[int, Passages]]:
+    """The text without quotes and their attribution lines, and the passages of each level that has any.
 
-    Both lines and sentences are passages: lines survive quoting in part, and sentences survive being wrapped
-    anew. They are compared without regard to case, spacing and Unicode form. A text without quotes is unchanged.
+    Level 0 is the author's own text, 1 what they quote, 2 what that quoted, and so on. A text without quotes
+    is unchanged. ``passages_of`` may remember blocks, since a conversation quotes the same ones again and again.
     """
     lines = _without_attributions(list(_levelled_lines(text)))
-    blocks = [(level, "\n".join(line for _, line in block)) for level, block in groupby(lines, lambda line: line[0])]
-    passages = {}
+    blocks = [(level, "\n".join(map(itemgetter(1), block))) for level, block in groupby(lines, itemgetter(0))]
+    by_level = {}
     for level, block in blocks:
-        for part in {*block.split("\n"), *_SENTENCE_END.split(block)}:
-            if normal := " ".join(unicodedata.normalize("NFKC", part).casefold().split()):
-                passages[level, int.from_bytes(xxh3_64_digest(normal.encode()), signed=True)] = len(normal)
+        if passages := passages_of(block.strip()):
+            by_level.setdefault(level, {}).update(passages)
     if any(level for level, _ in blocks):
         text = "\n\n".join(block.strip("\r\n") for level, block in blocks if not level and block.strip())
-    return text, [Passage(level, value, size) for (level, value), size in sorted(passages.items())]
+    return text, by_level
 
 
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:

@@ -2,28 +2,31 @@
 
 Quoted passages are joined by hash to the latest earlier message that has them as its own text, and a
 message replies to the source of its outermost quote. The replies form a tree, which is read depth first.
-No step gathers a conversation or pairs up the holders of a common passage, so either may be of any size.
+
+Quotes link only within a conversation, so one shuffle by conversation brings both sides of that join to the
+same task, and passages never leave it. Conversations are measured first, and those that are too large for
+a task get the same result from the distributed joins of ``long_threads``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batches import slices, strings
 from ledgerloom.llm.corpus import whole_text
-from ledgerloom.llm.quotes import parse_message
-from ledgerloom.operators.graph import chain_roots
+from ledgerloom.llm.long_threads import thread_across_tasks
+from ledgerloom.llm.quotes import hash_passages, parse_message
 from ledgerloom.operators.lookup import lookup
-from ledgerloom.operators.ordered import with_greatest_before, with_position, with_previous_row
-from ledgerloom.workspace import materialize
-
-_PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("size", pa.int32())]))
+from ledgerloom.workspace import materialize_counting
 
 
-def thread_conversations(messages: DataFrame) -> DataFrame:
+def thread_conversations(messages: DataFrame, task_messages: int = 4096, task_bytes: int = 4 << 20) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text``, one row per message with its text free of quotes.
 
     ``position`` counts from 0 in reply order: a message is followed by its replies, earliest first, each with
@@ -34,79 +37,96 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     Sources are sought within the conversation; quotes from elsewhere are removed but link nothing. Null
     texts are empty, null ids form one conversation, and null turns come first. Repeated rows count once.
     Different messages with one turn all stay, ordered by role and a hash of the text.
+
+    A conversation of over ``task_messages`` rows or ``task_bytes`` of text is shared among tasks. These
+    bounds change the plan, never the result.
     """
-    parsed = materialize(_parse(_numbered(messages)))
-    turns = parsed.select("message", "turn")
-    sources = lookup(_sources(parsed), turns.toDF("source", "source_turn"), ["source"])
-    quoted = sources.groupBy("message").agg(
-        F.sort_array(F.collect_list(F.struct("level", "source", "source_turn"))).alias("quoted")
-    )
-    in_sequence = with_previous_row(
-        parsed.select(F.struct("conv_id").alias("thread"), "message", "turn"), ["thread"], ["message"], turns.columns
+    rows = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
+    keyed = rows.withColumn("thread", F.struct("conv_id"))
+    is_long = (F.count("*") > task_messages) | (F.sum(F.octet_length("text")) > task_bytes)
+    long, n_long = materialize_counting(keyed.groupBy("thread").agg(is_long.alias("is_long")).where("is_long"))
+    if not n_long:
+        return _thread_within_tasks(rows)
+    short_rows, long_rows = (lookup(keyed, long, ["thread"], how).drop("thread") for how in ("left_anti", "left_semi"))
+    return _thread_within_tasks(short_rows).unionByName(thread_across_tasks(long_rows))
+
+
+def _thread_within_tasks(messages: DataFrame) -> DataFrame:
+    order, own = ["turn", "role", "digest"], F.struct("turn", "role", "text")
+    in_sequence = (
+        messages.withColumn("digest", F.xxhash64("text"))
+        .withColumn("previous", F.lag(own).over(Window.partitionBy("conv_id").orderBy(*order)))
+        .where(~F.col("previous").eqNullSafe(own))
+        .sortWithinPartitions("conv_id", *order)
+        .select(*messages.columns, F.isnull("previous").alias("opens"))
     )
-    replies = materialize(
-        in_sequence.join(quoted, "message", "left").selectExpr(
-            "message",
-            "IF(quoted IS NULL, previous.message, quoted[0].source) AS parent",
-            "IF(quoted IS NULL, previous.turn, quoted[0].source_turn) AS reply_to",
-            "coalesce(quoted.source_turn, array()) AS quoted_turns",
-        )
+    result = messages.selectExpr(
+        "conv_id", "0L AS position", "turn", "role", "text", "IF(false, turn, NULL) AS reply_to", "0L AS depth",
+        "array(IF(false, turn, NULL)) AS quoted_turns",
     )
-    placed = replies.join(_depth_first(replies.select("message", "parent")), "message")
-    return parsed.join(placed, "message").select(
-        "conv_id", "position", "turn", "role", "text", "reply_to", "depth", "quoted_turns"
+    return in_sequence.mapInArrow(lambda batches: map(_threaded, _whole_conversations(batches)), result.schema)
+
+
+def _whole_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that are cut only where a conversation ``opens``."""
+    held = []
+    for batch in slices(batches):
+        if held and len(openers := np.flatnonzero(batch["opens"])):
+            yield pa.concat_batches([*held, batch.slice(0, openers[-1])])
+            held, batch = [], batch.slice(openers[-1])
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _threaded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts, found = strings(batch["text"]), []
+    for start, end in pairwise([*np.flatnonzero(batch["opens"]).tolist(), len(batch)]):
+        own_texts, sources = zip(*_linked(enumerate(texts[start:end], start)))
+        parents = [None, *(quoted[0] if quoted else before for before, quoted in enumerate(sources[1:], start))]
+        found += zip(own_texts, sources, parents, *_depth_first([parent - start for parent in parents[1:]]))
+    own_texts, sources, parents, positions, depths = zip(*found)
+    sources = pa.array(sources, pa.list_(pa.int64()))
+    return pa.record_batch(
+        {
+            "conv_id": batch["conv_id"],
+            "position": pa.array(positions),
+            "turn": batch["turn"],
+            "role": batch["role"],
+            "text": pa.array(own_texts),
+            "reply_to": batch["turn"].take(pa.array(parents, pa.int64())),
+            "depth": pa.array(depths),
+            "quoted_turns": pa.ListArray.from_arrays(sources.offsets, batch["turn"].take(sources.values)),
+        }
     )
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """The distinct messages, with a ``message`` number that rises through each conversation."""
-    order = ["conv_id", "turn", "role", "digest"]
-    rows = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
-    ranged = rows.withColumn("digest", F.xxhash64("text")).repartitionByRange(*order).distinct()
-    return ranged.sortWithinPartitions(*order).select(*rows.columns, F.monotonically_increasing_id().alias("message"))
-
-
-def _parse(messages: DataFrame) -> DataFrame:
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            own_texts, passages = zip(*map(parse_message, strings(batch["text"])))
-            cleaned = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(own_texts))
-            yield cleaned.append_column("passages", pa.array(passages, _PASSAGES))
-
-    added = StructType.fromDDL("passages array<struct<level:int,hash:long,size:int>>")
-    return messages.mapInArrow(parse, StructType([*messages.schema, *added]))
-
-
-def _sources(parsed: DataFrame) -> DataFrame:
-    """Per ``message`` and quote ``level``, the ``source`` message, by an as-of join of quotes to originals."""
-    passages = parsed.select("conv_id", "message", F.inline("passages")).selectExpr(
-        "struct(conv_id, hash) AS passage", "message", "-level AS own_last", "level", "size"
-    )
-    original = F.when(F.col("level") == 0, F.col("message"))
-    traced = with_greatest_before(passages, ["passage"], ["message", "own_last"], original, "source")
-    votes = traced.where("level > 0 AND source IS NOT NULL").groupBy("message", "level", "source").sum("size")
-    return votes.groupBy("message", "level").agg(F.max_by("source", F.struct("sum(size)", "source")).alias("source"))
-
-
-def _depth_first(tree: DataFrame) -> DataFrame:
-    """The ``position`` and ``depth`` of each ``message``, from its step in a walk around its tree.
-
-    The walk enters message m at node 2m and leaves it at node 2m + 1. Each node knows the one before it,
-    so steps are counted by pointer jumping, in log2(n) passes whatever the shape of the tree.
-    """
-    answers, openers = tree.where("parent IS NOT NULL"), tree.where("parent IS NULL")
-    last_answers = answers.groupBy("parent").agg(F.max("message")).toDF("message", "last_answer")
-    entering = with_previous_row(answers, ["parent"], ["message"], ["message"]).selectExpr(
-        "2 * message AS node", "coalesce(2 * previous.message + 1, 2 * parent) AS parent"
-    )
-    leaving = answers.join(last_answers, "message", "left").selectExpr(
-        "2 * message + 1 AS node", "coalesce(2 * last_answer + 1, 2 * message) AS parent"
-    )
-    walk = openers.selectExpr("2 * message AS node", "parent").unionByName(entering).unionByName(leaving)
-    entered = chain_roots(materialize(walk)).where("node % 2 = 0")
-    steps = entered.selectExpr("node DIV 2 AS message", "root", "depth AS step")
-    # Before a message, the walk has entered `position` others and left all of them but its ancestors.
-    placed = with_position(steps, ["root"], ["step"], "position").selectExpr(
-        "message", "position", "2 * position - step AS depth"
-    )
-    return placed.unionByName(openers.selectExpr("message", "0L AS position", "0L AS depth"))
+def _linked(conversation: Iterable[tuple[int, str]]) -> Iterator[tuple[str, list[int]]]:
+    """For each numbered message in turn, its own text and the source of each quote level that has one."""
+    originals, passages_of = {}, cache(hash_passages)
+    for message, text in conversation:
+        own_text, by_level = parse_message(text, passages_of)
+        own_passages, sources = by_level.pop(0, ()), []
+        for level in sorted(by_level):
+            votes = Counter()
+            for passage in by_level[level].keys() & originals.keys():
+                votes[originals[passage]] += by_level[level][passage]
+            if votes:
+                sources.append(max(votes, key=lambda source: (votes[source], source)))
+        originals |= dict.fromkeys(own_passages, message)
+        yield own_text, sources
+
+
+def _depth_first(parents: Sequence[int]) -> tuple[list[int], list[int]]:
+    """The positions and depths of messages 0, 1, 2 and so on, given the earlier one that each from 1 answers."""
+    replies = list(enumerate(parents, 1))
+    branch_sizes = [1] * (len(replies) + 1)
+    for message, parent in reversed(replies):
+        branch_sizes[parent] += branch_sizes[message]
+    positions, depths, next_free = [0], [0], [1]
+    for message, parent in replies:
+        positions.append(next_free[parent])
+        depths.append(depths[parent] + 1)
+        next_free.append(positions[message] + 1)
+        next_free[parent] += branch_sizes[message]
+    return positions, depths

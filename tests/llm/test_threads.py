@@ -8,6 +8,7 @@ import pytest
 from ledgerloom.llm.quotes import parse_message
 from ledgerloom.llm.threads import thread_conversations
 from tests.llm.samples import bag, prose
+from tests.support import final_plan
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 
@@ -16,8 +17,13 @@ def quoted(text: str) -> str:
     return textwrap.indent(text, "> ", lambda line: True)
 
 
-def threaded(spark, rows: list[tuple], *columns: str) -> list[tuple]:
-    found = thread_conversations(spark.createDataFrame(rows, MESSAGES)).orderBy("conv_id", "position")
+@pytest.fixture(params=[{}, {"task_messages": 1}], ids=["within tasks", "across tasks"])
+def bounds(request) -> dict:
+    return request.param
+
+
+def threaded(spark, rows: list[tuple], *columns: str, **bounds: int) -> list[tuple]:
+    found = thread_conversations(spark.createDataFrame(rows, MESSAGES), **bounds).orderBy("conv_id", "position")
     return list(map(tuple, found.select(*columns).collect()))
 
 
@@ -36,10 +42,10 @@ def threaded(spark, rows: list[tuple], *columns: str) -> list[tuple]:
 )
 def test_quotes_are_told_from_own_text(text, own, levels):
     found, passages = parse_message(text)
-    assert (found, {passage.level for passage in passages}) == (own, levels)
+    assert (found, set(passages)) == (own, levels)
 
 
-def test_replies_follow_what_they_quote(spark):
+def test_replies_follow_what_they_quote(spark, bounds):
     question = "Which build failed last night? I cannot find its log anywhere."
     rewrapped = quoted(textwrap.fill(question.upper(), 18))
     texts = [
@@ -53,7 +59,7 @@ def test_replies_follow_what_they_quote(spark):
     ]
     rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
     rows.append((2, 0, "user", "A line that nobody here wrote."))
-    assert threaded(spark, rows, "position", "turn", "reply_to", "depth", "quoted_turns", "text") == [
+    assert threaded(spark, rows, "position", "turn", "reply_to", "depth", "quoted_turns", "text", **bounds) == [
         (0, 0, None, 0, [], question),
         (1, 1, 0, 1, [0], "The nightly one.\nThanks."),
         (2, 3, 1, 2, [1, 0], "It passes now."),
@@ -65,7 +71,7 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
-def test_large_random_trees_are_read_depth_first(spark):
+def test_large_random_trees_are_read_depth_first(spark, bounds):
     """One conversation holds most rows, every message ends alike, and many answer the opener."""
     choose, rows, expected = random.Random(0), [], []
     for conv_id, size in enumerate([900, 1, 2, 40]):
@@ -80,10 +86,11 @@ def test_large_random_trees_are_read_depth_first(spark):
             waiting += [(child, depth + 1) for child in reversed(range(size)) if parents[child] == turn]
             position += 1
     choose.shuffle(rows)
-    assert threaded(spark, rows, "conv_id", "position", "turn", "reply_to", "depth", "text") == expected
+    columns = "conv_id", "position", "turn", "reply_to", "depth", "text"
+    assert threaded(spark, rows, *columns, **bounds) == expected
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, bounds):
     long_text = prose(0, 50_000)
     rows = [
         (None, 1, None, "> no id\nanswer"),
@@ -94,7 +101,7 @@ def test_odd_rows(spark):
         (1, 1, "user", quoted(long_text)),
     ]
     messages = spark.createDataFrame(rows, MESSAGES).selectExpr("*", "1 AS message", "2 AS position", "3 AS digest")
-    assert bag(thread_conversations(messages).select("conv_id", "position", "role", "text", "depth")) == bag(
+    assert bag(thread_conversations(messages, **bounds).select("conv_id", "position", "role", "text", "depth")) == bag(
         [
             (None, 0, "user", "no id", 0),
             (None, 1, None, "answer", 1),
@@ -107,3 +114,30 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert threaded(spark, [], "text") == []
+
+
+def test_task_bounds_and_batch_sizes_change_no_result(spark, configure):
+    """Few distinct lines, so that sources tie; with null and repeated ids, turns and rows."""
+    choose = random.Random(1)
+    lines = ["Yes.", "No!!", "Yes. No!!", "Maybe so.", "", "Kim wrote:", "```"]
+
+    def text() -> str:
+        return "\n".join(">" * choose.choice([0, 0, 1, 1, 2, 3]) + line for line in choose.choices(lines, k=5))
+
+    ids, turns = [None, *range(40)], [None, *range(8)]
+    rows = [(choose.choice(ids), choose.choice(turns), choose.choice(["user", None]), text()) for _ in range(400)]
+    rows += rows[:50]
+    across = threaded(spark, rows, "*", task_bytes=0)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert threaded(spark, rows, "*") == across
+    assert len(across) == len(set(rows)) and any(len(row[-1]) > 1 for row in across)
+
+
+def test_short_conversations_are_shuffled_once(spark):
+    messages = spark.range(600).selectExpr(
+        "string(id % 100) AS conv_id", "timestamp_seconds(id) AS turn", "'user' AS role", "'> Hi\\nHi' AS text"
+    )
+    found = thread_conversations(messages)
+    plan = final_plan(found)
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+    assert found.where("depth = position AND reply_to = turn - INTERVAL 100 SECONDS").count() == 500
