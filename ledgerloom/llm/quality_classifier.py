@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from ledgerloom.llm.batches import owners, runs, slices, strings, to_bytes
 from ledgerloom.llm.corpus import id_and_text, quality_marks, whole_text
+from ledgerloom.operators.versions import first_per_key
 from ledgerloom.workspace import materialize_counting
 
 ACCEPT_FROM = 0.5
@@ -66,17 +67,18 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """The weights, one per hashed feature, learnt from the documents that ``labels`` gives a ``quality``.
 
     They do not depend on how the input is partitioned. Without labelled documents all are zero, and
-    every score is 0.5. A repeated document row is a repeated example.
+    every score is 0.5. Rows that share an id are one example, that with the least text hash, so no
+    number of copies can exceed ``max_examples`` or crowd a shard.
     """
     sample = quality_marks(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     sample, size = materialize_counting(sample)
     shards = max(math.ceil(size / training.shard_examples), 1)
+    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
     examples = (
-        id_and_text(docs)
-        .join(F.broadcast(sample), "doc_id")
+        first_per_key(labelled, ["doc_id"], ["draw"])
         .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
         .repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", F.xxhash64("doc_id", "text"))
+        .sortWithinPartitions("shard", "draw")
         .persist()
     )
     state = Ftrl(training, *np.zeros((2, 1 << training.feature_bits)))

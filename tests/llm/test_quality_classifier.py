@@ -9,6 +9,7 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.corpus import in_fold, read_table
 from ledgerloom.llm.quality_classifier import Ftrl, Training, keep_accepted, score_documents, sparse_features, train
 from tests.llm.samples import ODD_TEXTS, bag, documents, odd_rows, prose
+from tests.support import rows_moved
 
 
 def test_held_out_accuracy(spark, usual):
@@ -42,6 +43,17 @@ def test_example_bound_limits_what_is_fitted(spark):
     assert whole - few == 22
 
 
+def test_copies_of_a_labelled_row_are_one_example_and_are_thinned_before_the_shuffle(spark):
+    def rows(count: int):
+        ids = spark.range(count, numPartitions=4).selectExpr("least(id, 25) AS doc_id")
+        return ids.selectExpr("doc_id", "concat('word', char(97 + doc_id)) AS text", "doc_id % 2 AS quality")
+
+    with rows_moved(spark) as moved:
+        weights = train(rows(30_000), rows(26), Training(epochs=1))
+    assert np.array_equal(weights, train(rows(26), rows(26), Training(epochs=1)))
+    assert moved.shuffled < 300
+
+
 def test_updates_follow_the_published_rule():
     rates, choose = Training(alpha=0.3, beta=1, l1=0.2, l2=0.5), np.random.default_rng(0)
     state, z, n = Ftrl(rates, np.zeros(6), np.zeros(6)), [0.0] * 6, [0.0] * 6
