@@ -46,6 +46,9 @@ class Tariff:
 CASHBACK_PLAN = "Plus_with_cashback"
 ON_CASHBACK_PLAN = f"(plan_name <=> {sql_text(CASHBACK_PLAN)})"
 
+# The ledger columns that revenue depends on, besides a transaction's kind and amount.
+CHANNEL_COLUMNS = ("local_instrument", "card_auth_type")
+
 _WITHDRAWAL = of_type("CASH_WITHDRAWAL")
 _TRANSFER = of_type(*SCHEME_TYPES, "DIRECT_DEBIT", "DIRECT_DEBIT_REFUND", "DIRECT_DEBIT_REFUND_REVERSAL")
 

@@ -12,6 +12,15 @@ def latest(ledger: DataFrame) -> DataFrame:
     return first_per_key(ledger, ["ledger_id"], [F.desc("transaction_loaded_at")])
 
 
+def latest_shared(ledger: DataFrame, *columns: str) -> DataFrame:
+    """Like ``latest``, in just these columns besides id and load time, for a plan that reads it in several branches.
+
+    Ordering by all of them keeps Spark from pruning each branch differently, so they share one scan and shuffle.
+    """
+    narrow = ledger.select("ledger_id", "transaction_loaded_at", *columns)
+    return first_per_key(narrow, ["ledger_id"], [F.desc("transaction_loaded_at"), *columns])
+
+
 def cleared(ledger: DataFrame) -> DataFrame:
     """The transactions whose latest version is cleared and issued by the bank itself."""
     return latest(ledger).where(CLEARED)

@@ -6,11 +6,12 @@ Each lookup side is first reduced to one row per key, so no step drops or multip
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.kinds import CARD_DEBIT, PURCHASE
+from ledgerloom.functions.kinds import CARD_DEBIT, CLEARED, PURCHASE
 from ledgerloom.functions.times import epoch_micros
 from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.operators.periods import period_at
 from ledgerloom.operators.versions import first_per_key
+from ledgerloom.plans.ledger.current import latest_shared
 from ledgerloom.sources.tables import Sources
 
 # The lookup tables that transactions refer to directly: their key in the ledger, and in the table.
@@ -134,6 +135,13 @@ def with_clearing(rows: DataFrame, transactions: DataFrame, card_clearings: Data
     return lookup(rows, records, ["transaction_reference"])
 
 
+def cleared_with_clearing(sources: Sources, *columns: str) -> DataFrame:
+    """The cleared transactions' kind, amount, these ``columns`` and clearing record, from one pass over the ledger."""
+    needed = ("status", "issuer", "txn_type", "credit_debit_indicator", "amount_amount", "transaction_reference")
+    current = latest_shared(sources["ledger_transactions"], *needed, *columns)
+    return with_clearing(current.where(CLEARED), current, sources["card_clearings"])
+
+
 def first_purchases(transactions: DataFrame, card_column: str, name: str) -> DataFrame:
     """When each card of each account was first used to buy something, as the column ``name``."""
     by_card = transactions.where(PURCHASE).groupBy("account_id", card_column)

@@ -19,7 +19,7 @@ from ledgerloom.operators.rules import apply_rules, parse_rules
 from ledgerloom.plans.ledger import lookups
 from ledgerloom.plans.ledger.classify import classify_ledger, publish, with_flags, with_turnover
 from ledgerloom.plans.ledger.columns import MAIN_CLASSIFIED, MAIN_ENRICHED
-from ledgerloom.plans.ledger.current import cleared, latest
+from ledgerloom.plans.ledger.current import cleared, latest, latest_shared
 from ledgerloom.plans.ledger.enrich import enrich
 from ledgerloom.plans.ledger.refresh import refresh, summary
 from ledgerloom.plans.ledger.warehouse import Warehouse
@@ -27,7 +27,7 @@ from ledgerloom.plans.run_times import INCREMENTAL_RUN_TIMES, REBUILD_TIME, RUN_
 from ledgerloom.sources.files import read_text
 from ledgerloom.sources.stored import Layout, StoredTable
 from ledgerloom.sources.tables import Environment, Sources
-from ledgerloom.workspace import materialize, new_folder
+from ledgerloom.workspace import new_folder
 
 EXAMPLE_RULES = Path(__file__).with_name("example_rules.csv")
 
@@ -35,8 +35,7 @@ EXAMPLE_RULES = Path(__file__).with_name("example_rules.csv")
 EARLIER_TARIFF = Tariff(payout_exclusions=())
 
 _CARD_USE = (
-    "ledger_id", "status", "issuer", "txn_type", "credit_debit_indicator", "booking_date_time", *lookups.CARD,
-    "card_serial_no",
+    "status", "issuer", "txn_type", "credit_debit_indicator", "booking_date_time", *lookups.CARD, "card_serial_no",
 )
 
 
@@ -132,9 +131,7 @@ def exchange_and_category_lookup(spark: SparkSession, data_dir: str) -> DataFram
 
 def card_network_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card network's merchant details, wallet and interchange fee for each cleared transaction."""
-    sources = Sources(spark, data_dir)
-    current = latest(sources["ledger_transactions"])
-    return lookups.with_clearing(current.where(kinds.CLEARED), current, sources["card_clearings"]).select(
+    return lookups.cleared_with_clearing(Sources(spark, data_dir)).select(
         "ledger_id",
         "merchant_country",
         "merchant_number",
@@ -154,8 +151,7 @@ def plan_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cleared transaction, its card's first purchase time, recorded activation and status."""
     sources = Sources(spark, data_dir)
-    current = latest(sources["ledger_transactions"])
-    current = materialize(current.select(*_CARD_USE))
+    current = latest_shared(sources["ledger_transactions"], *_CARD_USE)
     rows = lookups.with_card_and_account(current.where(kinds.CLEARED), current, sources["accounts"])
     return rows.select("ledger_id", "card_activation_date", "actual_card_activation_date", "card_status")
 
@@ -168,9 +164,7 @@ def transaction_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the bank earns on each cleared transaction, and under which revenue category."""
-    sources = Sources(spark, data_dir)
-    current = latest(sources["ledger_transactions"])
-    return lookups.with_clearing(current.where(kinds.CLEARED), current, sources["card_clearings"]).select(
+    return lookups.cleared_with_clearing(Sources(spark, data_dir), *pricing.CHANNEL_COLUMNS).select(
         "ledger_id",
         pricing.house_revenue().cast("double").alias("house_revenue"),
         pricing.revenue_category().alias("revenue_category"),

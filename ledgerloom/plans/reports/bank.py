@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import kinds, pricing
 from ledgerloom.functions.times import month_of
-from ledgerloom.plans.ledger.lookups import with_clearing, with_plan
+from ledgerloom.plans.ledger.lookups import cleared_with_clearing, with_plan
 from ledgerloom.sources.tables import Sources
 
 # 2^15 registers give a standard error of 0.6 percent in at most 32 KB per sketch.
@@ -15,13 +15,15 @@ _SKETCH_BITS = 15
 _PERCENTILE_ACCURACY = 5000
 
 
-def revenue_by_plan(current: DataFrame, sources: Sources) -> DataFrame:
+def revenue_by_plan(sources: Sources) -> DataFrame:
     """Revenue and cashback per month, plan, revenue category and currency.
 
-    ``current`` holds every transaction's latest version. Only cleared ones count, but any card
-    debit can bring in an interchange fee. Sums are exact until their final conversion.
+    Only cleared transactions count, but any card debit can bring in an interchange fee. Sums are
+    exact until their final conversion.
     """
-    rows = with_clearing(current.where(kinds.CLEARED), current, sources["card_clearings"])
+    rows = cleared_with_clearing(
+        sources, *pricing.CHANNEL_COLUMNS, "mcc", "company_id", "value_date_time", "amount_currency"
+    )
     return (
         with_plan(rows, sources["company_plans"])
         .withColumns(

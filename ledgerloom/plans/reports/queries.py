@@ -45,8 +45,7 @@ def card_activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank's revenue and cashback cost per month, subscription plan, revenue category and currency."""
-    sources = Sources(spark, data_dir)
-    return bank.revenue_by_plan(latest(sources["ledger_transactions"]), sources)
+    return bank.revenue_by_plan(Sources(spark, data_dir))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.plans.layout import queries as layout
 from ledgerloom.plans.ledger import queries as ledger
 from ledgerloom.plans.quality import queries as quality
+from ledgerloom.plans.reports import queries as reports
 from ledgerloom.sources.stored import KeyedTable
 from tests.support import assert_same_rows, final_plan, tuples
 
@@ -86,6 +87,16 @@ def test_the_high_water_mark_reaches_the_files_of_an_upserted_table(spark, confi
     assert final_plan(table.read_since(datetime(2025, 1, 1))).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [ledger.card_network_lookup, ledger.card_activation, ledger.transaction_revenue, reports.revenue_by_plan_month],
+)
+def test_branches_over_current_rows_share_one_scan_and_shuffle(spark, configure, usual, query):
+    configure(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "5000"})
+    plan = final_plan(query(spark, usual))
+    assert plan.count("ledger_transactions.parquet") == 1 and "ReusedExchange" in plan
+
+
 def test_a_full_classification_deduplicates_the_ledger_once_for_all_lookups(spark, configure, usual):
     """Besides this one scan of the ledger, there is that which stores its narrow current rows."""
     configure(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "5000"})
