@@ -28,6 +28,13 @@ _TELLTALE_TOKEN = rf"(?<!{_TOKEN_PART}[.-])(?:\p{{L}}++[.-]?+)*+{TELLTALE}"
 _CANDIDATE = rf"(?<!{_TOKEN_PART})(?:{_GROUPED_DIGITS}|{_TELLTALE_TOKEN}){_TOKEN_TAIL}"
 _CANDIDATE_LENGTHS = (6, 128)
 
+SECRET = "secret"
+
+# In lower case: the published forms of cloud, code-hosting, chat and payment keys, and the names of credentials.
+_ISSUED_KEY = r"^(?:a[ks]ia[a-z0-9]{16}|gh[pousr]_[a-z0-9]{36,}|xox[abprs]-[a-z0-9-]{20,}|[rs]k_live_[a-z0-9]{20,})$"
+_CREDENTIAL_NAME = r"""(?:password|passwd|secret|token|(?:api|access|secret)[ _-]?key)["']? ?[=:] ?["']?$"""
+_UNWORDLIKE = r"(?=[a-z]*[0-9])[a-z0-9]{12}"
+
 
 @dataclass(frozen=True)
 class Form:
@@ -101,6 +108,14 @@ def candidate_spans(text: Column, recognized: Column) -> Column:
     return F.transform(likely, lambda match: _as_span(match, kind_of(match.value)))
 
 
+def is_secret(value: Column, before: Column) -> Column:
+    """Whether a candidate is surely a credential, given it and the text before it in lower case.
+
+    A value that is only assigned to a credential's name must also look random, so ``token = next_token`` is none.
+    """
+    return value.rlike(_ISSUED_KEY) | (before.rlike(_CREDENTIAL_NAME) & value.rlike(_UNWORDLIKE))
+
+
 def in_order(spans: Column) -> Column:
     """By start, then by kind as ``FORMS`` lists them."""
 

@@ -1,7 +1,7 @@
 """Finding personal data by bootstrapping from identifiers whose form is certain. Built-in functions only.
 
-Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The one or two words
-before and after each mention of a seed or a candidate are its *patterns*, which makes a graph between
+Valid e-mail addresses, IP addresses, card numbers, phone numbers and credentials are the seeds. The one or two
+words before and after each mention of a seed or a candidate are its *patterns*, which makes a graph between
 patterns and instances. Patterns are scored by the instances they hold, confident patterns vouch for
 their unknown instances, and those lend weight to further patterns. So "call me on", learnt from
 international numbers, finds national ones, and these in turn teach "mobile:".
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import document_key, whole_text
 from ledgerloom.llm.expressions import let
-from ledgerloom.llm.identifiers import TELLTALE, candidate_spans, in_order, recognized_spans
+from ledgerloom.llm.identifiers import SECRET, TELLTALE, candidate_spans, in_order, is_secret, recognized_spans
 from ledgerloom.llm.spans import excerpt, in_blocks, replace_spans
 from ledgerloom.operators.lookup import key_filter, lookup
 from ledgerloom.workspace import materialize, materialize_counting
@@ -89,11 +89,17 @@ def find_mentions(docs: DataFrame) -> DataFrame:
             cues = ((side, F.regexp_extract(context[side], pattern, 1)) for side, pattern in _CUES)
             return F.array(*(F.struct(F.lit(side).alias("side"), cue.alias("cue")) for side, cue in cues))
 
-        sides = F.struct(
+        def in_context(context: Column) -> Column:
+            kind = F.coalesce(span.kind, F.when(is_secret(context.instance, context.before), SECRET))
+            named = span.withField("kind", kind).withField("instance", context.instance)
+            return named.withField("patterns", patterns(context))
+
+        parts = F.struct(
             words(span.start - _CONTEXT_CHARACTERS, span.start).alias("before"),
+            words(span.start, span.end).alias("instance"),
             words(span.end, span.end + _CONTEXT_CHARACTERS).alias("after"),
         )
-        return span.withField("instance", words(span.start, span.end)).withField("patterns", let(sides, patterns))
+        return let(parts, in_context)
 
     def mentions(text: Column) -> Column:
         def all_spans(sure: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Every address, number and name in these tests is made up."""
+"""Every address, number, name and credential in these tests is made up."""
 
 import random
 import re
@@ -17,6 +17,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+ASSIGNED_TOKEN = re.compile('token = "[0-9a-f]{40}"', re.IGNORECASE)
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -35,6 +36,10 @@ def plain_spans(text: str | None) -> list[tuple]:
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
+def is_private(text: str) -> bool:
+    return bool(plain_spans(text) or ASSIGNED_TOKEN.search(text))
+
+
 def discoveries(spark, texts: list[str], **options) -> set[tuple[str, str]]:
     """The values and kinds found beyond the recognized ones."""
     rows = find_personal_data(documents(spark, texts), **options).collect()
@@ -103,6 +108,33 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert discoveries(spark, texts, seeds=seeds) == {*known, ("ZX-99812", "customer")}
 
 
+def made_up_keys(count: int, length: int) -> list[str]:
+    return [sha256(bytes([length, number])).hexdigest()[:length] for number in range(count)]
+
+
+def test_credentials_are_seeds_and_plain_values_are_not(spark):
+    first, second, third, digest = made_up_keys(4, 20)
+    issued = f"ghp_{made_up_keys(1, 36)[0]}"
+    named = [f"password={first}", f'TOKEN = "{second.upper()}"!!', f'{{"api_key": "{third}"}}', issued]
+    harmless = ["token = next_token", "password: 123456", f"commit {digest}", "the secret is out since 2019"]
+    expected = {(value, "secret") for value in (first, second.upper(), third, issued)}
+    assert discoveries(spark, amid_prose(named + harmless)) == expected
+
+
+def test_credentials_teach_the_other_words_that_introduce_them(spark):
+    *known, unseen = made_up_keys(7, 24)
+    phrases = [f"token: {key}" for key in known] + [f"Authorization: Bearer {key}" for key in (*known, unseen)]
+    assert discoveries(spark, amid_prose(phrases)) == {(key, "secret") for key in (*known, unseen)}
+    assert (unseen, "secret") not in discoveries(spark, amid_prose(phrases), settings=Bootstrap(max_passes=0))
+
+
+def test_corpus_loses_its_credentials_and_clean_texts_stay(corpus, corpus_texts):
+    redacted = dict(redact(corpus).select("doc_id", "text").collect())
+    private = {doc_id for doc_id, text in corpus_texts.items() if is_private(text)}
+    assert any(map(ASSIGNED_TOKEN.search, corpus_texts.values())) and not any(map(is_private, redacted.values()))
+    assert {doc_id for doc_id, text in corpus_texts.items() if redacted[doc_id] != text} == private
+
+
 def test_identifiers_that_run_together_are_still_found(spark):
     phone, card, other_card = "+1 (202) 555-0143", "4111111111111111", "5555555555554444"
     texts = [f"{phone} {card}", f"10.0.0.1 {other_card} 2031", "1234567890123456 1234567890123457"]

@@ -5,7 +5,7 @@ import corpus_pipeline
 from ledgerloom.llm.corpus import read_table, tokenizer_path
 from ledgerloom.llm.queries import PACKING_TOKENIZER
 from tests.llm.samples import bag, prose
-from tests.llm.test_personal_data import plain_spans
+from tests.llm.test_personal_data import is_private
 from tests.llm.test_quality_rules import fails_fixed_rules
 from tests.llm.test_simhash import plain_result
 
@@ -34,8 +34,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, usual, corpus,
     assert distinct.keys() == {first for *_, first in plain_result(list(passing.items()))} < passing.keys()
 
     changed = {doc_id for doc_id, text in distinct.items() if redacted[doc_id] != text}
-    assert changed == {doc_id for doc_id, text in distinct.items() if plain_spans(text)} != set()
-    assert not any(map(plain_spans, redacted.values()))
+    assert changed == {doc_id for doc_id, text in distinct.items() if is_private(text)} != set()
+    assert not any(map(is_private, redacted.values()))
 
     assert unpacked_texts(packed) == redacted
 
