@@ -1,7 +1,8 @@
 """Choosing one row among the versions of a key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,3 +15,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.select("*", place.alias("_place")).where("_place = 1").drop("_place")
+
+
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Keep one copy of each flat row per Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no partial step and sends all copies of a row to one task. This is that step.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -16,6 +16,7 @@ from ledgerloom.functions.balances import cleared_balance
 from ledgerloom.functions.money import total
 from ledgerloom.functions.times import epoch_micros, hour_of
 from ledgerloom.operators.lookup import key_filter, lookup
+from ledgerloom.operators.versions import thin_repeats
 from ledgerloom.plans.ledger.classify import with_turnover
 from ledgerloom.plans.ledger.current import latest
 from ledgerloom.plans.ledger.enrich import enrich_batch
@@ -89,7 +90,8 @@ def track_balances(ledger: DataFrame, folder: str) -> StreamJob:
 def watch_loads(ledger: DataFrame, folder: str) -> StreamJob:
     """Keep, per hour of load time, the rows delivered, repeated, without reference and over a day late.
 
-    A repeat may come at any time, so the state holds the key of every version seen.
+    A repeat may come at any time, so the state holds the key of every version seen. Repeats are thinned
+    before they are shuffled to it, so a version that is delivered over and over crowds no task.
     """
     deliveries = ledger.selectExpr(
         "transaction_loaded_at",
@@ -97,7 +99,8 @@ def watch_loads(ledger: DataFrame, folder: str) -> StreamJob:
         "transaction_reference IS NULL AS lacks_reference",
         "synced_at > transaction_loaded_at + INTERVAL 24 HOURS AS is_late",
     )
-    versions = ledger.select(*_VERSION).dropDuplicates().selectExpr("transaction_loaded_at", "false AS is_delivery")
+    first_seen = thin_repeats(ledger.select(*_VERSION)).dropDuplicates()
+    versions = first_seen.selectExpr("transaction_loaded_at", "false AS is_delivery")
     hourly = (
         deliveries.unionByName(versions, allowMissingColumns=True)
         .groupBy(hour_of("transaction_loaded_at").alias("hour_start"))

@@ -71,6 +71,15 @@ def test_disorder_restart_and_replay_change_nothing(spark, awkward, tmp_path, bu
     assert_result(job(), name, awkward)
 
 
+def test_copies_of_one_version_are_thinned_before_they_reach_the_state(spark, usual, tmp_path):
+    rows = halves(usual)[0].select(jobs.LOAD_COLUMNS)
+    deliver(rows.take([0] * 50_000), tmp_path / "in")
+    job = jobs.watch_loads(read_feed(spark, "ledger_transactions", str(tmp_path / "in")), str(tmp_path / "job"))
+    (versions,) = (state for state in catch_up(job).stateOperators if state.operatorName == "dedupe")
+    assert versions.customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.read_result().select("delivered_rows", "repeated_rows").collect() == [(50_000, 49_999)]
+
+
 def test_totals_survive_a_failure_between_their_two_writes(spark, awkward, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("lost")
