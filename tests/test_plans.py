@@ -50,6 +50,16 @@ def test_only_a_batch_within_the_bound_thins_a_lookup_table(spark):
     assert key_filter(batch, ["key"], max_hashes=9)(table, "id") is table
 
 
+def test_what_a_key_filter_broadcasts_does_not_grow_with_the_batch(spark):
+    batch, table = spark.range(300_000).selectExpr("id * 2 AS key"), spark.range(20_000)
+    thinned = key_filter(batch, ["key"])(table, "id")
+    kept = {key for (key,) in tuples(thinned)}
+    assert kept >= set(range(0, 20_000, 2)) and len(kept) < 10_100
+    leaves = thinned._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    assert leaves.last().nodeName() == "BroadcastQueryStage"
+    assert int(str(leaves.last().getRuntimeStatistics().rowCount().get())) <= 2**16
+
+
 def test_a_narrow_query_reads_few_columns_and_thins_versions_before_its_one_shuffle(spark, configure, usual):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     plan = final_plan(ledger.cleared_balance(spark, usual))
