@@ -13,7 +13,7 @@ from ledgerloom.plain_sql import statement
 from ledgerloom.plans.ledger.queries import partitioned_clustered_write
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.stored import KeyedTable, Layout, StoredTable
-from tests.support import assert_matches_sql, assert_same_rows, rows_moved, tuples
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows_moved, tuples
 
 SCHEMA = "id int, version int, text string"
 MARKED_SCHEMA = "id int, at timestamp_ntz, text string"
@@ -42,6 +42,16 @@ def test_small_upserts_are_merged_without_rewriting_the_bulk(spark, tmp_path):
     assert [int(folder[-10:]) for folder in table.superseded_folders()] == [2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("newest_by, version_of_null", [([], 4), (["version"], 5)])
+def test_the_keys_of_large_upserts_are_not_broadcast(spark, tmp_path, newest_by, version_of_null):
+    table = KeyedTable(spark, tmp_path, ["id"], newest_by=newest_by)
+    table.upsert(spark.createDataFrame([(None, 5), (1, 5), (-1, 0)], "id long, version int"))
+    table.upsert(spark.range(1_000_002).selectExpr("nullif(id, 0) AS id", "IF(id = 0, 4, 6) AS version"))
+    counts = table.read().groupBy("version").count()
+    assert "Broadcast" not in final_plan(counts)
+    assert tuples(counts) == [(0, 1), (version_of_null, 1), (6, 1_000_001)]
+
+
 def test_a_replayed_batch_is_ignored_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.upsert(spark.createDataFrame([(1, 1, "first")], SCHEMA), batch=0)
