@@ -32,6 +32,9 @@ _CONTENTS = f"""
 # An item of a document's model list that marks where further models are to be streamed in.
 MORE_MODELS = "__more_models__"
 
+# As Python objects, a document and its edits take many times the size of their text.
+_DOCUMENTS_AT_ONCE = 32
+
 
 def read_documents(files: DataFrame) -> DataFrame:
     """Each file's ``status`` (ok, no_models or unreadable), ``models`` and ``sources``.
@@ -63,7 +66,9 @@ def _map_rows(rows: DataFrame, convert: Callable[..., dict], schema: str) -> Dat
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([convert(**row) for row in batch.to_pylist()], arrow_schema)
+            for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                documents = batch.slice(start, _DOCUMENTS_AT_ONCE).to_pylist()
+                yield pa.RecordBatch.from_pylist([convert(**row) for row in documents], arrow_schema)
 
     return rows.mapInArrow(convert_batches, schema)
 
