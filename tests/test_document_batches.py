@@ -2,6 +2,8 @@
 
 import tracemalloc
 
+import pyarrow as pa
+
 from ledgerloom.sources.catalog_yaml import _map_rows
 from tests.support import tuples
 
@@ -17,3 +19,12 @@ def test_converted_documents_do_not_pile_up(spark):
     converted = _map_rows(spark.range(0, 1000, 1, 1), convert, "id long, held long, text string")
     ids, held = zip(*tuples(converted.select("id", "held")))
     assert ids == tuple(range(1000)) and max(held[100:]) - min(held[100:]) < 5_000_000
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 400, 1, 1).selectExpr("rpad(string(id), 50000) AS file_text")
+    assert max(size for (size,) in tuples(texts.mapInArrow(sizes, "size long"))) < 5_000_000
