@@ -165,7 +165,7 @@ def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = _file_system(root_uri)
-    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    pieces = ((path.as_py(), text.as_py()) for batch in batches for path, text in zip(*batch.columns))
     written = 0
     for file_path, texts in groupby(pieces, key=itemgetter(0)):
         target = posixpath.normpath(f"{root}/{file_path}")

@@ -5,6 +5,7 @@ import tracemalloc
 import pyarrow as pa
 
 from ledgerloom.sources.catalog_yaml import _map_rows
+from ledgerloom.sources.files import _write_files
 from tests.support import tuples
 
 
@@ -28,3 +29,14 @@ def test_long_texts_reach_python_in_small_batches(spark):
 
     texts = spark.range(0, 400, 1, 1).selectExpr("rpad(string(id), 50000) AS file_text")
     assert max(size for (size,) in tuples(texts.mapInArrow(sizes, "size long"))) < 5_000_000
+
+
+def test_files_are_written_one_text_at_a_time(tmp_path):
+    batch = pa.record_batch({"file_path": [f"{n}.sql" for n in range(100)], "text": ["x" * 100_000] * 100})
+    tracemalloc.start()
+    try:
+        (written,) = _write_files(tmp_path.as_uri(), iter([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert written.to_pydict() == {"files": [100]} and peak < 2_000_000
