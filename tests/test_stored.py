@@ -142,3 +142,11 @@ def test_monthly_partitions_hold_every_cleared_transaction(spark, data_dir):
     partitions = partitioned_clustered_write(spark, data_dir)
     assert partitions.where("file_count < 1").isEmpty()
     assert_matches_sql(partitions.drop("file_count"), statement("booking_month_totals"), data_dir)
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_has_chosen(spark, configure, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(0, 10, 1, 1))
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    table.replace(spark.range(0, 10, 1, 1))
+    assert [path.suffixes[-2] for path in sorted(tmp_path.glob("*/*.parquet"))] == [".zstd", ".gz"]
