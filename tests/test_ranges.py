@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranges import RANGE, Ranges
+from ledgerloom.plans.ledger.queries import partitioned_clustered_write
 from ledgerloom.plans.ledger.warehouse import CLASSIFIED_LAYOUT, ENRICHED_LAYOUT, Warehouse
 from ledgerloom.plans.run_times import RUN_TIME
 from ledgerloom.sources.stored import Layout
@@ -76,3 +77,9 @@ def test_a_full_build_clusters_both_tables_in_one_wide_shuffle_each(spark, lake,
         )
         rows = [row for file in files for row in file]
         assert len(files) > 3 and len(rows) == 400 and rows == sorted(rows)
+
+
+def test_a_partitioned_write_shuffles_wide_rows_once(spark, lake, wide_shuffles):
+    partitions = partitioned_clustered_write(spark, lake)
+    assert wide_shuffles == [1]
+    assert tuples(partitions.selectExpr("count(*)", "sum(row_count)")) == [(2, 400)]
