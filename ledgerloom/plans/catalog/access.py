@@ -46,11 +46,18 @@ def deliver_to_audiences(
 ) -> dict[str, DataFrame]:
     """Write each audience's table to ``out/audience=<name>``, and give them as read back.
 
-    No withheld value reaches an audience's files, so access can be granted by folder. ``rows`` are read
-    once per audience, and should be a stored table.
+    No withheld value reaches an audience's files, so access can be granted by folder. If one audience may
+    read everything, ``rows`` are computed once, into its table, and the others are copied from that.
+    Otherwise they are read once per audience, and should be a stored table.
     """
-    writes = (
-        partial(store, withhold(rows, policies, granted), f"{out}/audience={quote(audience, safe='')}")
-        for audience, granted in grants.items()
-    )
-    return dict(zip(grants, side_by_side(*writes)))
+
+    def deliver(table: DataFrame, audience: str) -> DataFrame:
+        return store(withhold(table, policies, grants[audience]), f"{out}/audience={quote(audience, safe='')}")
+
+    every_policy = set().union(*policies.values())
+    unrestricted = [audience for audience, granted in grants.items() if every_policy.issubset(granted)]
+    delivered = {audience: deliver(rows, audience) for audience in unrestricted[:1]}
+    whole = next(iter(delivered.values()), rows)
+    others = [audience for audience in grants if audience not in delivered]
+    delivered.update(zip(others, side_by_side(*(partial(deliver, whole, audience) for audience in others))))
+    return {audience: delivered[audience] for audience in grants}
