@@ -79,6 +79,24 @@ def test_a_full_build_clusters_both_tables_in_one_wide_shuffle_each(spark, lake,
         assert len(files) > 3 and len(rows) == 400 and rows == sorted(rows)
 
 
+def test_a_rebuild_moves_the_texts_of_its_wide_rows_as_one(spark, configure, lake, monkeypatch, tmp_path):
+    def shuffled_texts(node) -> list[int]:
+        children = node.children()
+        own = [node.schema().catalogString().count(":string")] if node.nodeName() == "Exchange" else []
+        own = own if node.output().size() > 30 else []
+        return own + [count for index in range(children.size()) for count in shuffled_texts(children.apply(index))]
+
+    def watched(layout, rows, **options):
+        counts.extend(shuffled_texts(rows._jdf.queryExecution().executedPlan()))
+        return arrange(layout, rows, **options)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    arrange, counts = Layout.arrange, []
+    monkeypatch.setattr(Layout, "arrange", watched)
+    Warehouse(Sources(spark, lake), str(tmp_path)).rebuild(RUN_TIME)
+    assert counts == [1, 1]
+
+
 def test_a_partitioned_write_shuffles_wide_rows_once(spark, lake, wide_shuffles):
     partitions = partitioned_clustered_write(spark, lake)
     assert wide_shuffles == [1]
