@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.strict_json import parse_object
-from ledgerloom.session import tune
+from ledgerloom.session import parquet_codec, tune
 from ledgerloom.sources.schemas import TABLES, declared_schema
 
 
@@ -32,5 +32,5 @@ def ingest(lines: DataFrame, table: str, out: str) -> DataFrame:
     Gives the rows of both as read back. The first can serve as the location of the source table.
     """
     parsed = parse_lines(lines, table)
-    parsed.write.parquet(out, partitionBy="outcome")
+    parsed.write.parquet(out, partitionBy="outcome", compression=parquet_codec(lines.sparkSession))
     return lines.sparkSession.read.schema(parsed.schema).parquet(out)
