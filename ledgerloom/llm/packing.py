@@ -4,6 +4,7 @@
 each sequence. Token ids travel as binary: little-endian unsigned 32-bit integers.
 """
 
+import codecs
 import json
 import math
 from collections import defaultdict
@@ -20,8 +21,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.batches import MEGABYTE, from_bytes, owners, runs, slices, strings
-from ledgerloom.llm.chunks import ID_LISTS, cut_into_chunks, word_pattern
+from ledgerloom.llm.chunks import ID_LISTS, SPACED_WORDS, Chunks, cut_into_chunks, word_pattern
 from ledgerloom.llm.corpus import id_and_text
+from ledgerloom.llm.vocabulary import BYTE_LETTERS, SETTLED_CHARACTERS
 
 CAPACITY = 2048
 
@@ -31,6 +33,11 @@ _MAX_REMEMBERED_BYTES = 32 * MEGABYTE
 _DIVIDER = "\x7f \x7f"
 _CHUNKS_PER_CALL = 256
 
+# No settled character is NUL, so it can mark the ends of words. The model sees it as byte FF, which UTF-8 never uses.
+_WORD_END = "\x00"
+_BARRIER = BYTE_LETTERS[0xFF]
+_MODEL_LETTERS = _BARRIER + BYTE_LETTERS[1:]
+
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of all documents, with their ids and their places."""
@@ -50,10 +57,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     Rows with a null or repeated id are documents like any other.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    word_pattern(json.loads(definition))
+    by_words = _can_join_words(json.loads(definition))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ChunkEncoder(definition)
+        encoder = _ChunkEncoder(definition, by_words)
         for batch in slices(batches, 2 * MEGABYTE):
             encoded = encoder.encode(batch["text"])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
@@ -77,38 +84,94 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
 
 class _ChunkEncoder:
-    """Tokenizes texts, asking the library only about chunks that it does not remember."""
+    """Tokenizes texts, asking the library only about chunks that it does not remember.
+
+    The library spends more on splitting off a word than on merging it. So ``by_words`` cuts usual chunks into single
+    words first, which recur more often and which the library's model can merge many to a string. Chunks with an added
+    token or a character that is not settled stay whole, and go through all steps of the library.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_words: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._tokenizer.add_special_tokens([_DIVIDER])
+        self._model, self._by_words = Tokenizer(self._tokenizer.model), by_words
         self._chunks, self._ids = [], []
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """What is remembered stays in the pages it came in, so it is never copied or hashed into a table."""
         chunks = cut_into_chunks(texts)
-        places = pc.index_in(pa.chunked_array(self._chunks, pa.string()), chunks.distinct)
+        if not self._by_words:
+            return chunks.expand(self._recall(chunks.distinct))
+        words = _cut_into_words(chunks.distinct, self._unusual(chunks.distinct))
+        return chunks.expand(words.expand(self._recall(words.distinct)))
+
+    def _recall(self, chunks: pa.Array) -> pa.ListArray:
+        """What is remembered stays in the pages it came in, so it is never copied or hashed into a table."""
+        places = pc.index_in(pa.chunked_array(self._chunks, pa.string()), chunks)
         remembered = pa.chunked_array(self._ids, ID_LISTS).filter(places.is_valid())
         seen = places.drop_null().to_numpy()
-        unseen = np.delete(np.arange(len(chunks.distinct)), seen)
-        fresh = self._learn(chunks.distinct.take(unseen))
-        ids = pa.concat_arrays([*remembered.chunks, fresh])
-        return chunks.expand(ids.take(np.argsort(np.concatenate([seen, unseen]))))
+        unseen = np.delete(np.arange(len(chunks)), seen)
+        ids = pa.concat_arrays([*remembered.chunks, self._learn(chunks.take(unseen))])
+        return ids.take(np.argsort(np.concatenate([seen, unseen])))
 
     def _learn(self, chunks: pa.Array) -> pa.ListArray:
-        joined = [_DIVIDER.join(group) + _DIVIDER for group in batched(strings(chunks), _CHUNKS_PER_CALL)]
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in joined)
-        stream = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        dividers = np.flatnonzero(stream == self._tokenizer.token_to_id(_DIVIDER))
-        bounds = np.append(0, dividers - np.arange(len(dividers))).astype(np.int32)
-        ids = pa.ListArray.from_arrays(bounds, np.delete(stream, dividers))
+        ids = self._word_ids(chunks) if self._by_words else self._chunk_ids(chunks)
         if len(ids) and sum(page.nbytes for page in (*self._chunks, *self._ids, chunks, ids)) <= _MAX_REMEMBERED_BYTES:
             self._chunks.append(chunks)
             self._ids.append(ids)
         return ids
 
+    def _chunk_ids(self, chunks: pa.Array) -> pa.ListArray:
+        return _ids_between(self._tokenizer, _joined(chunks, _DIVIDER), _DIVIDER)
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        unusual = self._unusual(words)
+        joined = _joined(words.filter(~unusual), _WORD_END)
+        spelt = (codecs.charmap_decode(text.encode(), "strict", _MODEL_LETTERS)[0] for text in joined)
+        ids = pa.concat_arrays([_ids_between(self._model, spelt, _BARRIER), self._chunk_ids(words.filter(unusual))])
+        return ids.take(np.where(unusual, np.sum(~unusual) + np.cumsum(unusual), np.cumsum(~unusual)) - 1)
+
+    def _unusual(self, chunks: pa.Array) -> np.ndarray:
+        unusual = pc.match_substring_regex(chunks, f"[^{SETTLED_CHARACTERS}]")
+        for token in self._added:
+            unusual = pc.or_(unusual, pc.match_substring(chunks, token))
+        return np.asarray(unusual)
+
+
+def _can_join_words(spec: dict) -> bool:
+    """Whether words keep their ids when merged as one string. Raises ``ValueError`` if chunking could change them."""
+    model = spec["model"]
+    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if word_pattern(spec) != SPACED_WORDS or model.get("type") != "BPE" or any(map(model.get, variations)):
+        return False
+    return model["vocab"].keys() >= set(BYTE_LETTERS) and sum(_BARRIER in token for token in model["vocab"]) == 1
+
+
+def _cut_into_words(chunks: pa.Array, spared: np.ndarray) -> Chunks:
+    """The words of each chunk, by ``SPACED_WORDS``. A ``spared`` chunk counts as one word."""
+    several = pc.if_else(pc.or_(spared, pc.match_substring_regex(chunks, r"^ ?\p{L}+$")), None, chunks)
+    # Arrow's patterns cannot look ahead, so the last blank before a word is first parted from those before it.
+    parted = pc.replace_substring_regex(several, r"(\s)(\s\S)", rf"\1{_WORD_END}\2")
+    marked = pc.replace_substring_regex(parted, SPACED_WORDS.replace(r"\s+(?!\S)|", ""), rf"\0{_WORD_END}")
+    words = pc.split_pattern(pc.coalesce(pc.replace_substring(marked, _WORD_END, _DIVIDER), chunks), _DIVIDER)
+    coded = words.values.dictionary_encode()
+    return Chunks(coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy())
+
+
+def _joined(chunks: pa.Array, divider: str) -> Iterator[str]:
+    return (divider.join(group) + divider for group in batched(strings(chunks), _CHUNKS_PER_CALL))
+
+
+def _ids_between(tokenizer: Tokenizer, texts: Iterable[str], divider: str) -> pa.ListArray:
+    """The ids of each stretch of the texts that the token ``divider`` ends."""
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    stream = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+    dividers = np.flatnonzero(stream == tokenizer.token_to_id(divider))
+    bounds = np.append(0, dividers - np.arange(len(dividers))).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.delete(stream, dividers))
+
 
 class OpenBins:
     """At most ``limit`` open bins. Bit f of a bitset tells whether one of them has exactly f places free."""

@@ -27,6 +27,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 _BYTE_OF = _byte_alphabet()
+BYTE_LETTERS = "".join(sorted(_BYTE_OF, key=_BYTE_OF.get))
 
 
 class Vocabulary:
